@@ -1,0 +1,3 @@
+"""SQL statements of expected results, keyed by job name (filled in below)."""
+
+ORACLE_SQL: dict[str, str] = {}
