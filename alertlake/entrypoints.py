@@ -564,3 +564,427 @@ def stream_curate(spark, folder):
         spark, folder, crimes(spark, folder), clean.path, log, work_dir(spark, "checkpoint"), TODAY,
         raw_reader=lambda: raw_alerts(spark, folder), file_glob="raw_alerts.parquet")
     return clean.read()
+
+
+# ---- expected results as SQL ----------------------------------------------------------------
+# DuckDB statements over the input tables (registered as views under their names)
+# that state what each deterministic job returns with the defaults above. Tests
+# compare every job with its statement.
+
+def _ts(c: str) -> str:
+    """Feed event time text as wall-clock time."""
+    return (f"(CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?')"
+            f" THEN TRY_CAST({c} AS TIMESTAMP) END)")
+
+
+def _day(c: str) -> str:
+    """First 10 characters of the feed time text as a date."""
+    return (f"(CASE WHEN regexp_full_match(substr({c}, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')"
+            f" THEN TRY_CAST(substr({c}, 1, 10) AS DATE) END)")
+
+
+def _num(c: str) -> str:
+    d = f"TRY_CAST(trim({c}) AS DOUBLE)"
+    return f"(CASE WHEN isfinite({d}) THEN {d} END)"
+
+
+def _int(c: str) -> str:
+    d = _num(c)
+    return f"(CASE WHEN {d} > -2147483649 AND {d} < 2147483648 THEN CAST(trunc({d}) AS BIGINT) END)"
+
+
+_KEPT = ["date", "block", "zip_code", "ward", "community_area", "area", "district", "unique_id", "month",
+         "day_of_week", "hour", "incident_type_description", "rounds", "illinois_house_district",
+         "illinois_senate_district", "latitude", "longitude"]
+_COMPLETE = " AND ".join(f"{c} IS NOT NULL" for c in _KEPT)
+_NOW_SQL = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+_RAW_COLS = ", ".join(RAW_SCHEMA.fieldNames())
+_CLEAN_COLS = ", ".join(CLEAN_SCHEMA.fieldNames())
+
+NORMALIZED_FEED_SQL = f"""
+SELECT {_ts('date')} AS timestamp, {_day('date')} AS event_date, block, {_int('zip_code')} AS zip_code,
+       {_int('ward')} AS ward, community_area, area, {_int('district')} AS district, unique_id,
+       {_int('month')} AS month, {_int('day_of_week')} AS day_of_week, {_int('hour')} AS hour,
+       incident_type_description, {_int('rounds')} AS rounds,
+       {_int('illinois_house_district')} AS illinois_house_district,
+       {_int('illinois_senate_district')} AS illinois_senate_district,
+       {_num('latitude')} AS latitude, {_num('longitude')} AS longitude, {_NOW_SQL} AS server_timestamp
+FROM feed_records WHERE {_COMPLETE}"""
+
+_WATERMARK = "(SELECT COALESCE(MAX(event_date), DATE '2017-01-01') FROM raw_alerts)"
+_START = ("(SELECT CASE WHEN COUNT(*) = 0 THEN DATE '2017-01-13' ELSE MAX(last_cutoff) END FROM run_log)")
+_END = "(SELECT CAST(MAX(date) AS DATE) FROM crimes)"
+
+
+def _enrich_sql(start: str, end: str) -> str:
+    """The enrichment written as join first, then group, then dedup."""
+    raw_keys = ", ".join(f"m.{c}" for c in RAW_SCHEMA.fieldNames())
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in RAW_SCHEMA.fieldNames()
+                      if c not in ("unique_id", "server_timestamp"))
+    return f"""
+WITH counts AS (
+  SELECT CAST(date AS DATE) AS date,
+         CASE WHEN primary_type = 'HOMICIDE' THEN hour(date) END AS event_hour,
+         CASE WHEN primary_type = 'HOMICIDE' THEN regexp_replace(substr(block, 6), '^\\s+', '') END AS block,
+         CASE WHEN primary_type = 'HOMICIDE' THEN district END AS district,
+         CASE WHEN primary_type = 'HOMICIDE' THEN ward END AS ward,
+         SUM(CASE WHEN primary_type = 'HOMICIDE' THEN 1 ELSE 0 END) AS homicides
+  FROM crimes WHERE CAST(date AS DATE) >= {start}
+  GROUP BY 1, 2, 3, 4, 5
+), main AS (
+  SELECT *, substr(block, 6) AS street FROM raw_alerts WHERE event_date BETWEEN {start} AND {end}
+), gross AS (
+  SELECT {raw_keys}, MAX(t.block) AS matched_street,
+         CASE WHEN MIN(t.homicides) IS NULL THEN 0 ELSE MAX(t.homicides) END AS homicides
+  FROM main m LEFT JOIN counts t
+    ON m.event_date = t.date AND m.street = t.block AND m.district = t.district AND m.ward = t.ward
+  GROUP BY {raw_keys}
+), dedup AS (
+  SELECT * FROM gross
+  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST, {order}) = 1
+)
+SELECT unique_id AS event_id, timestamp AS event_time, event_date,
+       CAST(year(event_date) AS BIGINT) AS event_year, month AS event_month,
+       CAST(day(event_date) AS BIGINT) AS event_day_of_month, day_of_week AS event_day_of_week,
+       CASE WHEN day_of_week IN (1, 2, 3, 4, 5) THEN 'weekday' ELSE 'weekend' END AS day_type,
+       hour AS hour_of_day,
+       CASE WHEN hour IN (4, 5, 6, 7) THEN 'early morning'
+            WHEN hour IN (8, 9, 11, 19) THEN 'morning'
+            WHEN hour IN (12, 13, 14, 15) THEN 'afternoon'
+            WHEN hour IN (16, 17, 18) THEN 'late afternoon'
+            WHEN hour IN (20, 21, 22, 23) THEN 'evening'
+            ELSE 'late night' END AS hour_category,
+       incident_type_description AS event_type, rounds AS rounds_fired, community_area AS neighbourhood,
+       CASE WHEN matched_street IS NULL THEN block ELSE matched_street END AS block,
+       ward, district, illinois_house_district, illinois_senate_district, zip_code, latitude, longitude,
+       CAST(homicides AS BIGINT) AS homicides, homicides > 0 AS is_homicide
+FROM dedup"""
+
+
+ENRICHED_WINDOW_SQL = _enrich_sql(_START, _END)
+
+CORRECTED_ENRICHED_WINDOW_SQL = f"""
+WITH counts AS (
+  SELECT CAST(date AS DATE) AS date, regexp_replace(substr(block, 6), '^\\s+', '') AS street, district, ward,
+         COUNT(*) AS homicides
+  FROM crimes WHERE primary_type = 'HOMICIDE' AND CAST(date AS DATE) >= {_START}
+  GROUP BY 1, 2, 3, 4
+), dedup AS (
+  SELECT * FROM raw_alerts WHERE event_date BETWEEN {_START} AND {_END}
+  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST,
+    {", ".join(f"{c} ASC NULLS LAST" for c in RAW_SCHEMA.fieldNames() if c not in ("unique_id", "server_timestamp"))}) = 1
+)
+SELECT unique_id AS event_id, timestamp AS event_time, event_date,
+       CAST(year(event_date) AS BIGINT) AS event_year, month AS event_month,
+       CAST(day(event_date) AS BIGINT) AS event_day_of_month, day_of_week AS event_day_of_week,
+       CASE WHEN day_of_week IN (1, 2, 3, 4, 5) THEN 'weekday' ELSE 'weekend' END AS day_type,
+       hour AS hour_of_day,
+       CASE WHEN hour IN (4, 5, 6, 7) THEN 'early morning'
+            WHEN hour IN (8, 9, 10, 11) THEN 'morning'
+            WHEN hour IN (12, 13, 14, 15) THEN 'afternoon'
+            WHEN hour IN (16, 17, 18, 19) THEN 'late afternoon'
+            WHEN hour IN (20, 21, 22, 23) THEN 'evening'
+            ELSE 'late night' END AS hour_category,
+       incident_type_description AS event_type, rounds AS rounds_fired, community_area AS neighbourhood,
+       a.block, a.ward, a.district, illinois_house_district, illinois_senate_district, zip_code, latitude, longitude,
+       CAST(COALESCE(c.homicides, 0) AS BIGINT) AS homicides, COALESCE(c.homicides, 0) > 0 AS is_homicide
+FROM dedup a LEFT JOIN counts c
+  ON a.event_date = c.date AND regexp_replace(substr(a.block, 6), '^\\s+', '') = c.street
+ AND a.district = c.district AND a.ward = c.ward"""
+
+HOURLY_HOMICIDE_COUNTS_SQL = f"""
+SELECT CAST(date AS DATE) AS date,
+       CAST(CASE WHEN primary_type = 'HOMICIDE' THEN hour(date) END AS BIGINT) AS event_hour,
+       CASE WHEN primary_type = 'HOMICIDE' THEN regexp_replace(substr(block, 6), '^\\s+', '') END AS block,
+       CASE WHEN primary_type = 'HOMICIDE' THEN district END AS district,
+       CASE WHEN primary_type = 'HOMICIDE' THEN ward END AS ward,
+       CAST(SUM(CASE WHEN primary_type = 'HOMICIDE' THEN 1 ELSE 0 END) AS BIGINT) AS homicides
+FROM crimes WHERE CAST(date AS DATE) >= DATE '2017-01-13'
+GROUP BY 1, 2, 3, 4, 5"""
+
+LATEST_ROW_PER_ALERT_SQL = f"""
+SELECT {_RAW_COLS} FROM raw_alerts
+QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST,
+  {", ".join(f"{c} ASC NULLS LAST" for c in RAW_SCHEMA.fieldNames() if c not in ("unique_id", "server_timestamp"))}) = 1"""
+
+_MERGE_SOURCE = _enrich_sql("DATE '2024-03-01'", "DATE '2024-04-30'")
+_IN_WINDOW = "event_date BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'"
+
+MATCHED_UPDATE_SQL = f"""
+WITH s AS ({_MERGE_SOURCE}), t AS (SELECT event_id FROM alert_history WHERE {_IN_WINDOW})
+SELECT s.* FROM t JOIN s USING (event_id)"""
+
+UNMATCHED_INSERT_SQL = f"""
+WITH s AS ({_MERGE_SOURCE})
+SELECT * FROM s WHERE event_id NOT IN (SELECT event_id FROM alert_history WHERE {_IN_WINDOW})"""
+
+UPSERTED_CLEAN_SQL = f"""
+WITH s AS ({_MERGE_SOURCE}),
+t AS (SELECT {_CLEAN_COLS} FROM alert_history)
+SELECT t.* FROM t WHERE NOT ({_IN_WINDOW}) OR event_date IS NULL
+UNION ALL
+SELECT t.* FROM t WHERE {_IN_WINDOW} AND event_id NOT IN (SELECT event_id FROM s)
+UNION ALL
+SELECT s.* FROM t JOIN s USING (event_id) WHERE t.{_IN_WINDOW}
+UNION ALL
+SELECT s.* FROM s WHERE event_id NOT IN (SELECT event_id FROM t WHERE {_IN_WINDOW})"""
+
+
+def _curated_sql(start: str, end: str) -> str:
+    window = f"event_date BETWEEN {start} AND {end}"
+    return f"""
+WITH s AS ({_enrich_sql(start, end)}),
+t AS (SELECT {_CLEAN_COLS} FROM alert_history)
+SELECT t.* FROM t WHERE NOT ({window}) OR event_date IS NULL
+UNION ALL
+SELECT t.* FROM t WHERE {window} AND event_id NOT IN (SELECT event_id FROM s)
+UNION ALL
+SELECT s.* FROM t JOIN s USING (event_id) WHERE t.{window}
+UNION ALL
+SELECT s.* FROM s WHERE event_id NOT IN (SELECT event_id FROM t WHERE {window})"""
+
+
+CURATED_CLEAN_SQL = _curated_sql(_START, _END)
+BACKFILLED_CLEAN_SQL = _curated_sql("DATE '2024-01-01'", "DATE '2024-03-31'")
+FIRST_CURATE_SQL = _enrich_sql("DATE '2017-01-13'", _END)
+STREAM_CURATED_CLEAN_SQL = _curated_sql(
+    f"LEAST({_START}, (SELECT MIN(event_date) FROM raw_alerts))", _END)
+
+INGESTED_RAW_SQL = f"""
+SELECT {_RAW_COLS} FROM raw_alerts
+UNION ALL
+SELECT * FROM ({NORMALIZED_FEED_SQL}) WHERE timestamp > CAST({_WATERMARK} AS TIMESTAMP)"""
+
+_FEED_COLS = ", ".join(FEED_COLUMNS)
+
+RECORDS_AFTER_WATERMARK_SQL = f"""
+SELECT * FROM feed_records WHERE {_ts('date')} > CAST({_WATERMARK} AS TIMESTAMP)"""
+
+REORDERED_FEED_SQL = f"""
+SELECT date, substr(date, 1, 10) AS event_date, {", ".join(FEED_COLUMNS[1:])} FROM feed_records"""
+
+KEPT_FEED_SQL = f"""
+SELECT date, substr(date, 1, 10) AS event_date, {", ".join(_KEPT[1:])} FROM feed_records"""
+
+COMPLETE_FEED_SQL = f"""
+SELECT date, substr(date, 1, 10) AS event_date, {", ".join(_KEPT[1:])} FROM feed_records WHERE {_COMPLETE}"""
+
+CLEAN_NAMES_SQL = """
+SELECT unique_id AS event_id, timestamp AS event_time, event_date, month AS event_month,
+       day_of_week AS event_day_of_week, hour AS hour_of_day, incident_type_description AS event_type,
+       rounds AS rounds_fired, community_area AS neighbourhood, block, ward, district,
+       illinois_house_district, illinois_senate_district, zip_code, latitude, longitude
+FROM raw_alerts"""
+
+CRIMES_FROM_START_SQL = "SELECT * FROM crimes WHERE CAST(date AS DATE) >= DATE '2024-01-01'"
+
+RAW_IN_WINDOW_SQL = f"""
+SELECT {_RAW_COLS} FROM raw_alerts WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"""
+
+MASKED_CRIMES_SQL = """
+SELECT id, CAST(date AS DATE) AS date,
+       CASE WHEN primary_type = 'HOMICIDE' THEN CAST(hour(date) AS BIGINT) END AS event_hour,
+       CASE WHEN primary_type = 'HOMICIDE' THEN regexp_replace(substr(block, 6), '^\\s+', '') END AS block,
+       CASE WHEN primary_type = 'HOMICIDE' THEN district END AS district,
+       CASE WHEN primary_type = 'HOMICIDE' THEN ward END AS ward,
+       COALESCE(primary_type = 'HOMICIDE', false) AS homicide
+FROM crimes"""
+
+RAW_WITHOUT_AREA_SQL = f"""
+SELECT {", ".join(c for c in RAW_SCHEMA.fieldNames() if c != "area")} FROM raw_alerts"""
+
+CRIMES_SQL = f"SELECT {', '.join(CRIMES_SCHEMA.fieldNames())} FROM crimes"
+
+HOURLY_FANOUT_SQL = f"""
+WITH counts AS ({HOURLY_HOMICIDE_COUNTS_SQL})
+SELECT r.unique_id, r.event_date, substr(r.block, 6) AS street, r.district, r.ward, r.server_timestamp,
+       c.event_hour, c.homicides
+FROM raw_alerts r LEFT JOIN counts c
+  ON r.event_date = c.date AND substr(r.block, 6) = c.block AND r.district = c.district AND r.ward = c.ward"""
+
+COLLAPSED_FANOUT_SQL = f"""
+WITH counts AS ({HOURLY_HOMICIDE_COUNTS_SQL})
+SELECT {", ".join(f"r.{c}" for c in RAW_SCHEMA.fieldNames())},
+       CAST(CASE WHEN MIN(c.homicides) IS NULL THEN 0 ELSE MAX(c.homicides) END AS BIGINT) AS homicides
+FROM raw_alerts r LEFT JOIN counts c
+  ON r.event_date = c.date AND substr(r.block, 6) = c.block AND r.district = c.district AND r.ward = c.ward
+GROUP BY {", ".join(f"r.{c}" for c in RAW_SCHEMA.fieldNames())}"""
+
+DISTINCT_RAW_SQL = f"SELECT DISTINCT {_RAW_COLS} FROM raw_alerts"
+
+RUN_LOG_ROWS_SQL = "SELECT CAST(COUNT(*) AS BIGINT) AS n FROM run_log"
+
+LATEST_DAYS_SQL = """
+SELECT (SELECT MAX(event_date) FROM raw_alerts) AS max_event_date,
+       (SELECT CAST(MAX(date) AS DATE) FROM crimes) AS max_crime_date"""
+
+MISSED_RECORDS_SQL = f"""
+WITH f AS (
+  SELECT *, ({_COMPLETE}) AS complete,
+         ({_COMPLETE}) AND COALESCE({_ts('date')} > CAST({_WATERMARK} AS TIMESTAMP), false) AS later
+  FROM feed_records
+), g AS (
+  SELECT unique_id, CAST(COUNT(*) AS BIGINT) AS records, MIN(landed_at) AS first_landed,
+         MIN(CASE WHEN complete THEN {_day('date')} END) AS event_date,
+         bool_or(complete) AS any_complete, bool_or(later) AS any_later
+  FROM f GROUP BY unique_id
+)
+SELECT unique_id, records, first_landed, event_date FROM g
+WHERE any_complete AND NOT any_later
+  AND unique_id NOT IN (SELECT unique_id FROM raw_alerts WHERE unique_id IS NOT NULL)"""
+
+RELOADED_IDS_SQL = f"""
+WITH v AS (
+  SELECT unique_id, COUNT(*) AS n FROM raw_alerts
+  GROUP BY {", ".join(c for c in RAW_SCHEMA.fieldNames() if c != "server_timestamp")}
+)
+SELECT r.unique_id, CAST(COUNT(*) AS BIGINT) AS loads,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM v WHERE v.unique_id IS NOT DISTINCT FROM r.unique_id) AS versions,
+       MIN(server_timestamp) AS first_load, MAX(server_timestamp) AS last_load,
+       COALESCE(MIN(rounds) <> MAX(rounds), false) AS rounds_changed
+FROM raw_alerts r GROUP BY r.unique_id HAVING COUNT(*) >= 2"""
+
+REPAIRED_CLEAN_SQL = f"""
+SELECT {_CLEAN_COLS} FROM alert_history
+QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_date DESC NULLS LAST,
+  {", ".join(f"{c} ASC NULLS LAST" for c in CLEAN_SCHEMA.fieldNames() if c not in ("event_id", "event_date"))}) = 1"""
+
+MONTHLY_DISTRICT_SQL = """
+SELECT event_year, event_month, district, CAST(COUNT(DISTINCT event_id) AS BIGINT) AS alerts,
+       CAST(COUNT(*) AS BIGINT) AS rows, CAST(COALESCE(SUM(rounds_fired), 0) AS BIGINT) AS rounds_total,
+       CAST(COUNT(DISTINCT CASE WHEN is_homicide THEN event_id END) AS BIGINT) AS homicide_alerts
+FROM alert_history GROUP BY 1, 2, 3"""
+
+TOP_BLOCKS_SQL = """
+WITH g AS (
+  SELECT event_year, block, CAST(COUNT(DISTINCT event_id) AS BIGINT) AS alerts
+  FROM alert_history WHERE event_year IS NOT NULL AND block IS NOT NULL GROUP BY 1, 2
+)
+SELECT * FROM (SELECT *, CAST(rank() OVER (PARTITION BY event_year ORDER BY alerts DESC) AS BIGINT) AS rank FROM g)
+WHERE rank <= 10"""
+
+DAY_HOUR_PROFILE_SQL = """
+SELECT day_type, hour_category, CAST(COUNT(DISTINCT event_id) AS BIGINT) AS alerts,
+       CAST(COUNT(DISTINCT CASE WHEN is_homicide THEN event_id END) AS BIGINT) AS homicide_alerts,
+       AVG(rounds_fired) AS mean_rounds
+FROM alert_history GROUP BY 1, 2"""
+
+LATEST_CRIME_VERSIONS_SQL = f"""
+SELECT {", ".join(CRIMES_SCHEMA.fieldNames())} FROM crimes
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_on DESC NULLS LAST,
+  {", ".join(f"{c} ASC NULLS LAST" for c in CRIMES_SCHEMA.fieldNames() if c != "updated_on")}) = 1"""
+
+LANDING_AUDIT_SQL = f"""
+SELECT landed_file, CAST(COUNT(*) AS BIGINT) AS records, CAST(COUNT(DISTINCT unique_id) AS BIGINT) AS alerts,
+       CAST(COUNT(*) FILTER (WHERE {_COMPLETE}) AS BIGINT) AS complete,
+       CAST(COUNT(*) FILTER (WHERE {_ts('date')} IS NULL) AS BIGINT) AS unreadable_dates,
+       MIN({_day('date')}) AS first_event_date, MAX({_day('date')}) AS last_event_date,
+       MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed
+FROM feed_records GROUP BY landed_file"""
+
+QUARANTINED_RECORDS_SQL = f"""
+SELECT unique_id, landed_file, landed_at,
+       list_filter([{", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in _KEPT)}], lambda x: x IS NOT NULL) AS missing
+FROM feed_records WHERE NOT ({_COMPLETE})"""
+
+UNPROCESSED_LATE_SQL = f"""
+SELECT unique_id, MIN(CASE WHEN event_date < {_START} THEN event_date END) AS first_date,
+       CAST(COUNT(*) AS BIGINT) AS loads
+FROM raw_alerts
+WHERE unique_id NOT IN (SELECT event_id FROM alert_history)
+GROUP BY unique_id
+HAVING MIN(CASE WHEN event_date < {_START} THEN event_date END) IS NOT NULL"""
+
+IDS_ACROSS_DAYS_SQL = """
+SELECT event_id, CAST(COUNT(DISTINCT event_date) AS BIGINT) AS days,
+       list_sort(list_distinct(list(event_date))) AS dates, MAX(event_date) AS latest
+FROM alert_history WHERE event_date IS NOT NULL GROUP BY event_id HAVING COUNT(DISTINCT event_date) >= 2"""
+
+STREET_KEYS_SQL = "SELECT unique_id, block, substr(block, 6) AS street FROM raw_alerts"
+CRIME_STREET_KEYS_SQL = "SELECT id, block, regexp_replace(substr(block, 6), '^\\s+', '') AS street FROM crimes"
+
+FORMATTED_DAYS_SQL = """
+SELECT last_cutoff, strftime(last_cutoff, '%Y-%m-%d') AS day_text,
+       strftime(last_cutoff, '%Y-%m-%d') || 'T00:00:00.000' AS fetch_bound,
+       'Pipeline has successfully executed, most recent data inserted is from ' || strftime(last_cutoff, '%Y-%m-%d') AS message
+FROM run_log WHERE last_cutoff IS NOT NULL"""
+
+DAY_FROM_PREFIX_SQL = f"SELECT unique_id, date, {_day('date')} AS event_date FROM feed_records"
+
+PARTITION_IDS_SQL = """
+SELECT DISTINCT COALESCE(strftime(event_date, '%Y%m%d'), '__NULL__') AS partition_id, event_date AS day
+FROM raw_alerts"""
+
+CRIME_DAYS_SQL = "SELECT id, date, CAST(date AS DATE) AS day FROM crimes"
+
+CRIME_DATE_PARTS_SQL = """
+SELECT id, CAST(hour(date) AS BIGINT) AS event_hour, CAST(year(date) AS BIGINT) AS event_year,
+       CAST(day(date) AS BIGINT) AS event_day_of_month FROM crimes"""
+
+WALLCLOCK_SQL = f"SELECT unique_id, date, {_ts('date')} AS timestamp FROM feed_records"
+LENIENT_ROUNDS_SQL = f"SELECT unique_id, rounds AS rounds_text, {_int('rounds')} AS rounds FROM feed_records"
+LENIENT_COORDINATES_SQL = (f"SELECT unique_id, {_num('latitude')} AS latitude, {_num('longitude')} AS longitude "
+                           "FROM feed_records")
+
+AUDIT_STAMP_SQL = f"""
+SELECT unique_id, {_NOW_SQL} AS server_timestamp, DATE '2025-01-01' AS run_date
+FROM feed_records WHERE {_COMPLETE}"""
+
+DAY_TYPES_SQL = """
+SELECT unique_id, day_of_week, CASE WHEN day_of_week IN (1, 2, 3, 4, 5) THEN 'weekday' ELSE 'weekend' END AS day_type
+FROM raw_alerts"""
+
+HOUR_CATEGORIES_SQL = """
+SELECT unique_id, hour,
+       CASE WHEN hour IN (4, 5, 6, 7) THEN 'early morning'
+            WHEN hour IN (8, 9, 11, 19) THEN 'morning'
+            WHEN hour IN (12, 13, 14, 15) THEN 'afternoon'
+            WHEN hour IN (16, 17, 18) THEN 'late afternoon'
+            WHEN hour IN (20, 21, 22, 23) THEN 'evening'
+            ELSE 'late night' END AS hour_category
+FROM raw_alerts"""
+
+MATCHED_BLOCKS_SQL = f"""
+WITH counts AS (SELECT DISTINCT date, block, district, ward FROM ({HOURLY_HOMICIDE_COUNTS_SQL}) WHERE block IS NOT NULL)
+SELECT r.unique_id, r.block, CASE WHEN c.block IS NULL THEN r.block ELSE c.block END AS block_out
+FROM raw_alerts r LEFT JOIN counts c
+  ON r.event_date = c.date AND substr(r.block, 6) = c.block AND r.district = c.district AND r.ward = c.ward"""
+
+POSITIVE_FLAGS_SQL = "SELECT event_id, homicides, COALESCE(homicides > 0, false) AS flag FROM alert_history"
+
+POINTS_SQL = """
+SELECT unique_id, CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL
+       THEN {'longitude': longitude, 'latitude': latitude} END AS point FROM raw_alerts"""
+
+FIRST_COORDINATE_SQL = """
+SELECT unique_id, TRY_CAST(json_extract(CASE WHEN json_valid(extra_20) THEN extra_20 END, '$.coordinates[0]') AS DOUBLE)
+       AS longitude FROM feed_records"""
+
+WATERMARK_SQL = f"SELECT {_WATERMARK} AS watermark"
+
+WINDOW_SQL = f"SELECT {_START} AS start_date, {_END} AS end_date"
+
+APPENDED_RUN_LOG_SQL = f"""
+SELECT last_run, last_cutoff FROM run_log
+UNION ALL SELECT DATE '2025-01-01', {_END} WHERE {_END} IS NOT NULL"""
+
+RUN_LOG_SQL = "SELECT last_run, last_cutoff FROM run_log"
+
+DAY_PARTITIONS_SQL = "SELECT DISTINCT event_date FROM raw_alerts WHERE event_date IS NOT NULL"
+
+HISTORY_CONFORMED_SQL = f"SELECT {_CLEAN_COLS} FROM alert_history"
+
+NEW_RAW_TABLE_SQL = NORMALIZED_FEED_SQL
+
+APPENDED_RAW_SQL = f"SELECT {_RAW_COLS} FROM raw_alerts UNION ALL {NORMALIZED_FEED_SQL}"
+
+RAW_TABLE_SQL = f"SELECT {_RAW_COLS} FROM raw_alerts"
+
+PAGE_RECORDS_SQL = f"""
+WITH p AS (SELECT page_id, body FROM feed_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+r AS (SELECT page_id, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS rec FROM p)
+SELECT {", ".join(f"json_extract_string(rec, '$.{c}') AS {c}" for c in FEED_COLUMNS)}, page_id FROM r"""
+
+INGESTED_PAGES_SQL = f"""
+WITH feed_records AS ({PAGE_RECORDS_SQL})
+SELECT {_RAW_COLS} FROM raw_alerts UNION ALL {NORMALIZED_FEED_SQL}"""

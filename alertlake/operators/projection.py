@@ -52,10 +52,14 @@ def missing_fields(cols: Sequence[str]) -> Column:
 
 
 def rename_to_clean(df: DataFrame, renames: dict[str, str] = CLEAN_RENAMES,
-                    leave_out: Sequence[str] = ("area", "server_timestamp")) -> DataFrame:
-    """Select raw alert columns under their curated names."""
-    return df.select(*[F.col(c).alias(renames.get(c, c)) for c in df.columns
-                       if c not in leave_out])
+                    leave_out: Sequence[str] = ("area", "server_timestamp"),
+                    order: Sequence[str] | None = None) -> DataFrame:
+    """Select raw alert columns under their curated names, in ``order`` (by
+    default the clean table's column order)."""
+    from alertlake.schemas import CLEAN_COLUMNS
+    order = list(order) if order is not None else CLEAN_COLUMNS
+    cols = {renames.get(c, c): F.col(c).alias(renames.get(c, c)) for c in df.columns if c not in leave_out}
+    return df.select(*[cols[n] for n in order if n in cols])
 
 
 def select_except(df: DataFrame, name: str) -> DataFrame:
