@@ -70,7 +70,8 @@ def curate_window(spark, folder) -> tuple[dt.date | None, dt.date | None]:
 def _copy_table(df: DataFrame, spark: SparkSession, name: str, schema, partition_by="event_date") -> Table:
     """A writable, day-partitioned copy of an input table in a fresh work folder."""
     t = Table(spark, work_dir(spark, name), schema, partition_by)
-    t.append(df.select(*schema.fieldNames()))
+    (df.select(*schema.fieldNames()).hint("rebalance", partition_by)
+       .write.partitionBy(partition_by).parquet(t.path))
     return t
 
 

@@ -1,43 +1,54 @@
 """Thin access to the Hadoop FileSystem of the session, for listing partition
-folders and moving committed files. Works for any Hadoop-compatible store."""
+folders and moving committed files. Works for any Hadoop-compatible store.
+
+Each listing is one call into the JVM that returns every child path at once,
+so listing a table with thousands of day partitions stays cheap."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+_STATUS = re.compile(r"path=([^;]*); isDirectory=(true|false)")
+
 
 class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self._conf)
-
-    def _p(self, path: str):
-        return self._jvm.org.apache.hadoop.fs.Path(path)
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._ArrayUtils = jvm.org.apache.commons.lang3.ArrayUtils
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(path).getFileSystem(conf)
 
     def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._p(path)))
+        return bool(self._fs.exists(self._Path(path)))
 
-    def list_dirs(self, path: str) -> list[str]:
-        """Names of the sub-folders of ``path`` (empty if it does not exist)."""
-        if not self.exists(path):
+    def children(self, path: str) -> list[tuple[str, bool]]:
+        """(name, is_directory) of each child of ``path``; empty if missing.
+
+        The listing comes back as one text (one JVM call), parsed here."""
+        p = self._Path(path)
+        if not self._fs.exists(p):
             return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._p(path)) if s.isDirectory()]
+        text = self._ArrayUtils.toString(self._fs.listStatus(p))
+        return [(m.group(1).rstrip("/").rsplit("/", 1)[-1], m.group(2) == "true")
+                for m in _STATUS.finditer(text)]
+
+    def list_dirs(self, path: str) -> list[str]:
+        return [n for n, d in self.children(path) if d]
 
     def list_files(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(self._p(path)) if s.isFile()]
+        return [n for n, d in self.children(path) if not d]
 
     def mkdirs(self, path: str) -> None:
-        self._fs.mkdirs(self._p(path))
+        self._fs.mkdirs(self._Path(path))
 
     def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._p(src), self._p(dst)))
+        return bool(self._fs.rename(self._Path(src), self._Path(dst)))
 
     def delete(self, path: str) -> bool:
-        return bool(self._fs.delete(self._p(path), True))
+        return bool(self._fs.delete(self._Path(path), True))
 
     def touch(self, path: str) -> None:
-        self._fs.create(self._p(path), True).close()
+        self._fs.create(self._Path(path), True).close()

@@ -123,16 +123,22 @@ class Table:
         return attempt
 
     def _move_staged_files(self, attempt: str) -> None:
+        """Move a staged batch's files into the table. A partition the table does
+        not have yet moves as one folder; otherwise file by file. Files already
+        moved by an interrupted attempt are simply no longer in staging."""
         self.create()
-        for name in self.fs.list_files(attempt):
-            if not name.startswith(("_", ".")):
+        existing = set(self.partition_dirs()) if self.partition_by else set()
+        for name, is_dir in self.fs.children(attempt):
+            if name.startswith(("_", ".")):
+                continue
+            if not is_dir:
+                self.fs.rename(f"{attempt}/{name}", f"{self.path}/{name}")
+            elif name not in existing:
                 self.fs.rename(f"{attempt}/{name}", f"{self.path}/{name}")
-        for part in self.fs.list_dirs(attempt):
-            target = f"{self.path}/{part}"
-            self.fs.mkdirs(target)
-            for name in self.fs.list_files(f"{attempt}/{part}"):
-                if not name.startswith(("_", ".")):
-                    self.fs.rename(f"{attempt}/{part}/{name}", f"{target}/{name}")
+            else:
+                for file in self.fs.list_files(f"{attempt}/{name}"):
+                    if not file.startswith(("_", ".")):
+                        self.fs.rename(f"{attempt}/{name}/{file}", f"{self.path}/{name}/{file}")
 
     def finish(self, run_key: str) -> None:
         """Drop the staging folder of a run once everything after it is done."""
