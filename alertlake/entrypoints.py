@@ -67,7 +67,7 @@ def curate_window(spark, folder) -> tuple[dt.date | None, dt.date | None]:
     return state.batch_window(run_log(spark, folder), crimes(spark, folder))
 
 
-def _copy_table(df: DataFrame, spark: SparkSession, name: str, schema, partition_by="event_date") -> Table:
+def writable_copy(df: DataFrame, spark: SparkSession, name: str, schema, partition_by="event_date") -> Table:
     """A writable, day-partitioned copy of an input table in a fresh work folder."""
     t = Table(spark, work_dir(spark, name), schema, partition_by)
     (df.select(*schema.fieldNames()).hint("rebalance", partition_by)
@@ -75,7 +75,7 @@ def _copy_table(df: DataFrame, spark: SparkSession, name: str, schema, partition
     return t
 
 
-def _copy_run_log(spark, folder) -> str:
+def copy_run_log(spark, folder) -> str:
     path = work_dir(spark, "run_log")
     run_log(spark, folder).coalesce(1).write.parquet(path)
     return path
@@ -141,43 +141,25 @@ def enrich_events_corrected(spark, folder):
 
 
 def ingest_incremental(spark, folder):
-    raw = _copy_table(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
     ingest.ingest_incremental(spark, feed_records(spark, folder), raw.path, NOW)
     return raw.read()
 
 
-def ingest_restart(spark, folder):
-    """Ingest stopped after staging its batch and publishing part of it, then rerun."""
-    raw = _copy_table(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
-    feed = feed_records(spark, folder)
-    wm, _ = state.partition_watermark(raw)
-    key = ingest.run_key("ingest", NOW)
-    batch = normalize.normalize_feed(ingest.new_records(feed, wm), NOW)
-    attempt = raw.stage(batch, key, tag=f"w={wm.isoformat()}-")
-    parts = raw.fs.list_dirs(attempt)
-    if parts:
-        first = parts[0]
-        raw.fs.mkdirs(f"{raw.path}/{first}")
-        for name in raw.fs.list_files(f"{attempt}/{first}"):
-            raw.fs.rename(f"{attempt}/{first}/{name}", f"{raw.path}/{first}/{name}")
-    ingest.ingest_incremental(spark, feed, raw.path, NOW)
-    return raw.read()
-
-
 def ingest_json_pages(spark, folder):
-    raw = _copy_table(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
     ingest.ingest_pages(spark, table(spark, folder, "feed_pages"), raw.path, NOW,
                         work_dir(spark, "quarantine"))
     return raw.read()
 
 
-def _curate_target(spark, folder):
-    clean = _copy_table(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
-    return clean, _copy_run_log(spark, folder)
+def curate_target(spark, folder):
+    clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
+    return clean, copy_run_log(spark, folder)
 
 
 def curate_incremental(spark, folder):
-    clean, log = _curate_target(spark, folder)
+    clean, log = curate_target(spark, folder)
     curate_plan.curate_incremental(spark, raw_alerts(spark, folder), crimes(spark, folder),
                                    clean.path, log, TODAY)
     return clean.read()
@@ -192,32 +174,12 @@ def curate_first_run(spark, folder):
 
 
 def backfill_window(spark, folder):
-    clean, log = _curate_target(spark, folder)
+    clean, log = curate_target(spark, folder)
     curate_plan.backfill_window(spark, raw_alerts(spark, folder), crimes(spark, folder),
                                 clean.path, log, *BACKFILL_WINDOW, TODAY)
     return clean.read()
 
 
-def curate_restart(spark, folder):
-    """Curate stopped after staging its window and publishing part of it, then rerun."""
-    clean, log = _curate_target(spark, folder)
-    raw, cr = raw_alerts(spark, folder), crimes(spark, folder)
-    start, end = state.batch_window(curate_plan.read_run_log(spark, log), cr)
-    if start is not None and end is not None:
-        key = f"curate-{start.isoformat()}-{end.isoformat()}-{TODAY.isoformat()}"
-        source = enrich.enrich_events(raw, cr, start, end)
-        merged = merge.merged_window(clean.read(), source, "event_id", "event_date", start, end)
-        attempt = clean.stage(merged, key)
-        days = sorted(clean.fs.list_dirs(attempt))[:1]
-        if days:
-            part = clean.read_staged(attempt).where(
-                F.col("event_date") == F.lit(dt.date.fromisoformat(days[0].split("=", 1)[1])))
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("event_date").parquet(clean.path))
-    curate_plan.curate_incremental(spark, raw, cr, clean.path, log, TODAY)
-    return clean.read()
-
-
 # ---- aggregations, joins and dedup -------------------------------------------------
 
 def agg_conditional_count(spark, folder):
@@ -300,7 +262,7 @@ def merge_unmatched_insert(spark, folder):
 
 def merge_upsert(spark, folder):
     start, end = MERGE_WINDOW
-    clean = _copy_table(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
+    clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
     source = enrich.enrich_events(raw_alerts(spark, folder), crimes(spark, folder), start, end)
     curate_plan.upsert_window(spark, clean.path, source, start, end, "merge-upsert")
     clean.finish("merge-upsert")
@@ -319,7 +281,7 @@ def raw_reload_report(spark, folder):
 
 
 def repair_duplicate_ids(spark, folder):
-    clean = _copy_table(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
+    clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
     reports.repair_table(clean)
     return clean.read()
 
@@ -368,16 +330,6 @@ def duplicate_ids_across_days(spark, folder):
     return reports.duplicate_ids_across_days(alert_history(spark, folder))
 
 
-def compact_raw_partitions(spark, folder):
-    raw = Table(spark, work_dir(spark, "raw_alerts"), RAW_SCHEMA, "event_date")
-    src = raw_alerts(spark, folder)
-    # Land the table as repeated small appends, the way daily loads fragment it.
-    for part in range(3):
-        raw.append(src.where(F.abs(F.hash("unique_id", "server_timestamp")) % 3 == part))
-    raw.compact(min_files=2)
-    return raw.read()
-
-
 # ---- scalar functions ----------------------------------------------------------------------
 
 def str_substring(spark, folder):
@@ -476,7 +428,7 @@ def batch_window(spark, folder):
 
 
 def run_log_append(spark, folder):
-    log = _copy_run_log(spark, folder)
+    log = copy_run_log(spark, folder)
     _, end = curate_window(spark, folder)
     if end is not None:
         state.record_run(spark, log, TODAY, end)
@@ -526,7 +478,7 @@ def write_if_empty(spark, folder):
 
 
 def write_append(spark, folder):
-    raw = _copy_table(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
     raw.append(normalize.normalize_feed(feed_records(spark, folder), NOW))
     return raw.read()
 
@@ -537,7 +489,7 @@ def load_csv_strict(spark, folder):
 
 
 def load_csv_append(spark, folder):
-    raw = _copy_table(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
     ingest.load_csv_append(spark, table(spark, folder, "load_files"), raw.path,
                            work_dir(spark, "refused_files"))
     return raw.read()
@@ -546,21 +498,21 @@ def load_csv_append(spark, folder):
 # ---- streaming ---------------------------------------------------------------------------------
 
 def stream_ingest(spark, folder):
-    raw = _copy_table(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
     stream_ingest_mod.stream_ingest(spark, folder, raw.path, work_dir(spark, "checkpoint"),
                                     file_glob="feed_records.parquet")
     return raw.read()
 
 
 def stream_ingest_pages(spark, folder):
-    raw = _copy_table(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
     stream_ingest_mod.stream_ingest_pages(spark, folder, raw.path, work_dir(spark, "checkpoint"),
                                           work_dir(spark, "quarantine"), file_glob="feed_pages.parquet")
     return raw.read()
 
 
 def stream_curate(spark, folder):
-    clean, log = _curate_target(spark, folder)
+    clean, log = curate_target(spark, folder)
     stream_curate_mod.stream_curate(
         spark, folder, crimes(spark, folder), clean.path, log, work_dir(spark, "checkpoint"), TODAY,
         raw_reader=lambda: raw_alerts(spark, folder), file_glob="raw_alerts.parquet")
@@ -979,8 +931,6 @@ NEW_RAW_TABLE_SQL = NORMALIZED_FEED_SQL
 
 APPENDED_RAW_SQL = f"SELECT {_RAW_COLS} FROM raw_alerts UNION ALL {NORMALIZED_FEED_SQL}"
 
-RAW_TABLE_SQL = f"SELECT {_RAW_COLS} FROM raw_alerts"
-
 PAGE_RECORDS_SQL = f"""
 WITH p AS (SELECT page_id, body FROM feed_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
 r AS (SELECT page_id, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS rec FROM p)

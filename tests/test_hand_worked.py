@@ -228,3 +228,45 @@ def test_ingest_restart_equals_one_run(spark, scratch_dir):
     later = ingest.ingest_incremental(spark, feed, clean_path, T(2024, 2, 2, tzinfo=UTC))
     assert later.watermark == D(2024, 1, 5)
     assert ingest.raw_table(spark, clean_path).read().count() == 6
+
+
+def test_curate_restart_equals_one_run(spark, scratch_dir, enrichment_inputs):
+    raw, crimes, log = enrichment_inputs
+    today = D(2024, 2, 1)
+    runs = {}
+    for name in ("once", "restart"):
+        clean_path = os.path.join(scratch_dir, name, "clean")
+        log_path = os.path.join(scratch_dir, name, "log")
+        log.write.parquet(log_path)
+        if name == "restart":
+            # Stop after staging the window and publishing its first day only.
+            start, end = state.batch_window(curate.read_run_log(spark, log_path), crimes)
+            key = f"curate-{start.isoformat()}-{end.isoformat()}-{today.isoformat()}"
+            table = curate.clean_table(spark, clean_path)
+            attempt = table.stage(enrich.enrich_events(raw, crimes, start, end), key)
+            first = D.fromisoformat(sorted(table.fs.list_dirs(attempt))[0].split("=", 1)[1])
+            (table.read_staged(attempt).where(F.col("event_date") == F.lit(first))
+                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("event_date").parquet(clean_path))
+        result = curate.curate_incremental(spark, raw, crimes, clean_path, log_path, today)
+        assert result.written
+        runs[name] = (sorted(map(tuple, curate.clean_table(spark, clean_path).read().collect())),
+                      sorted(map(tuple, curate.read_run_log(spark, log_path).collect())))
+    assert runs["restart"] == runs["once"]
+    assert len(runs["once"][1]) == 2
+
+
+def test_compaction_keeps_rows_and_partitions(spark, scratch_dir, enrichment_inputs):
+    raw, _, _ = enrichment_inputs
+    path = os.path.join(scratch_dir, "raw")
+    table = ingest.raw_table(spark, path)
+    for _ in range(3):
+        table.append(raw)
+    before = sorted(map(tuple, table.read().collect()))
+    assert len(before) == 3 * raw.count()
+    done = ingest.compact_raw_table(spark, path)
+    assert len(done) == len(table.partition_dirs())
+    for name in table.partition_dirs():
+        files = [f for f in table.fs.list_files(f"{path}/{name}") if not f.startswith(("_", "."))]
+        assert len(files) == 1
+    assert sorted(map(tuple, table.read().collect())) == before

@@ -67,13 +67,10 @@ PAIRS = {
     "run_log_append": ep.APPENDED_RUN_LOG_SQL,
     "write_if_empty": ep.NEW_RAW_TABLE_SQL,
     "write_append": ep.APPENDED_RAW_SQL,
-    "compact_raw_partitions": ep.RAW_TABLE_SQL,
     "ingest_incremental": ep.INGESTED_RAW_SQL,
-    "ingest_restart": ep.INGESTED_RAW_SQL,
     "ingest_json_pages": ep.INGESTED_PAGES_SQL,
     "merge_upsert": ep.UPSERTED_CLEAN_SQL,
     "curate_incremental": ep.CURATED_CLEAN_SQL,
-    "curate_restart": ep.CURATED_CLEAN_SQL,
     "curate_first_run": ep.FIRST_CURATE_SQL,
     "backfill_window": ep.BACKFILLED_CLEAN_SQL,
     "stream_curate": ep.STREAM_CURATED_CLEAN_SQL,
