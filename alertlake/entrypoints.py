@@ -231,9 +231,9 @@ def agg_count(spark, folder):
 
 
 def agg_max_date(spark, folder):
-    a = raw_alerts(spark, folder).agg(F.max("event_date").alias("max_event_date"))
-    b = crimes(spark, folder).agg(F.max("date").cast("date").alias("max_crime_date"))
-    return a.crossJoin(b)
+    return aggregates.max_of_each(
+        (raw_alerts(spark, folder), F.col("event_date"), "max_event_date"),
+        (crimes(spark, folder), F.col("date").cast("date"), "max_crime_date"))
 
 
 def temp_table(spark, folder):

@@ -68,3 +68,22 @@ def row_count(df: DataFrame, name: str = "n") -> DataFrame:
 
 def max_value(df: DataFrame, column: Column, name: str) -> DataFrame:
     return df.agg(F.max(column).alias(name))
+
+
+def max_of_each(*parts: tuple[DataFrame, Column, str]) -> DataFrame:
+    """One row holding the largest value of each (frame, column, name) part; NULL
+    for a part with no non-NULL value. The parts are unioned, each filling only
+    its own column, and reduced by one global aggregate."""
+    names = [name for _, _, name in parts]
+    types = {name: df.select(column.alias(name)).schema[0].dataType for df, column, name in parts}
+    sides = [df.select(*[column.alias(n) if n == name else F.lit(None).cast(types[n]).alias(n)
+                         for n in names])
+             for df, column, name in parts]
+    return _union_all(sides).agg(*[F.max(n).alias(n) for n in names])
+
+
+def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out

@@ -36,10 +36,16 @@ def window_frame(run_log: DataFrame, crimes: DataFrame, default_start: dt.date =
     """One row (start_date, end_date): the default when the log has no rows, else
     its largest cutoff (NULL when all are NULL); the day of the latest crime of
     any type (NULL when there is none)."""
-    log = run_log.agg(F.count(F.lit(1)).alias("n"), F.max("last_cutoff").alias("m"))
-    end = crimes.agg(F.max("date").cast("date").alias("end_date"))
+    # Both inputs feed one global aggregate: each side fills its own columns and
+    # leaves the other's NULL, so the scans are partially aggregated in one job.
+    log = run_log.select(F.lit(1).alias("_log"), F.col("last_cutoff").alias("_cutoff"),
+                         F.lit(None).cast("timestamp_ntz").alias("_crime"))
+    crime = crimes.select(F.lit(None).cast("int").alias("_log"), F.lit(None).cast("date").alias("_cutoff"),
+                          F.col("date").cast("timestamp_ntz").alias("_crime"))
+    both = log.unionByName(crime).agg(F.count("_log").alias("n"), F.max("_cutoff").alias("m"),
+                                      F.max("_crime").cast("date").alias("end_date"))
     start = F.when(F.col("n") == 0, F.lit(default_start)).otherwise(F.col("m"))
-    return log.crossJoin(end).select(start.alias("start_date"), "end_date")
+    return both.select(start.alias("start_date"), "end_date")
 
 
 def batch_window(run_log: DataFrame, crimes: DataFrame,

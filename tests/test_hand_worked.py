@@ -270,3 +270,12 @@ def test_compaction_keeps_rows_and_partitions(spark, scratch_dir, enrichment_inp
         files = [f for f in table.fs.list_files(f"{path}/{name}") if not f.startswith(("_", "."))]
         assert len(files) == 1
     assert sorted(map(tuple, table.read().collect())) == before
+
+
+def test_max_of_each_mixes_types_and_empty_parts(spark):
+    nums = spark.createDataFrame([(1,), (7,), (None,)], "x int")
+    words = spark.createDataFrame([("b",), ("a",)], "w string")
+    none = spark.createDataFrame([], "d date")
+    row = aggregates.max_of_each((nums, F.col("x"), "top_x"), (words, F.col("w"), "top_w"),
+                                 (none, F.col("d"), "top_d")).collect()
+    assert [tuple(r) for r in row] == [(7, "b", None)]
