@@ -210,10 +210,7 @@ def repair_table(clean_table) -> list:
     rewritten = kept.where(cond)
     key = "repair-duplicate-ids"
     attempt = clean_table.completed_attempt(key) or clean_table.stage(rewritten, key)
-    staged = clean_table.read_staged(attempt)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("event_date").parquet(clean_table.path))
-    staged_parts = set(clean_table.fs.list_dirs(attempt))
+    staged_parts = clean_table.publish_partitions(attempt)
     for name, value in clean_table.partition_dirs().items():
         if name in staged_parts:
             continue

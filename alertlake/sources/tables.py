@@ -9,11 +9,14 @@ which skip ``_``-prefixed paths) and published only once the staged write has
 completed:
 
 * ``append`` moves the staged files into their partition folders;
-* ``replace_window`` replaces the window's partitions by dynamic partition
-  overwrite from the staged copy, then removes window partitions left empty.
+* ``replace_window`` records the staged partition folders in a manifest, swaps
+  each into the table in place of the old folder, then removes window
+  partitions left empty. The data is written once, by the staging write; the
+  publish only moves folders.
 
 A run stopped at any point is finished by rerunning it with the same run key:
-a completed staged write is published again (publishing is idempotent), an
+a completed staged write is published again (publishing is idempotent: folders
+already moved are no longer in staging and the manifest still names them), an
 incomplete one was never visible and is written anew.
 """
 
@@ -67,6 +70,19 @@ class Table:
         df = self.spark.read.schema(self.schema).parquet(self.path)
         return df.select(*self.schema.fieldNames())
 
+    def read_window(self, start: dt.date, end: dt.date) -> DataFrame:
+        """The rows dated in [start, end], reading only those day partitions: the
+        folder names are listed once and only the matching folders are scanned,
+        so planning does not list every file of a long table."""
+        prefix = f"{self.partition_by}="
+        paths = [f"{self.path}/{name}" for name, value in self.partition_dirs().items()
+                 if value != NULL_PARTITION and start <= dt.date.fromisoformat(value) <= end]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        return df.select(*self.schema.fieldNames()).where(
+            F.col(self.partition_by).between(F.lit(start), F.lit(end)))
+
     def partition_dirs(self) -> dict[str, str]:
         """Partition folder name -> partition value text (NULL partition included)."""
         prefix = f"{self.partition_by}="
@@ -167,15 +183,34 @@ class Table:
     def read_staged(self, attempt: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(attempt).select(*self.schema.fieldNames())
 
+    def record_manifest(self, attempt: str) -> set[str]:
+        """The partition folders of a completed staged write, recorded in the
+        attempt before the first one is moved, so a rerun knows them all."""
+        root = f"{attempt}/_partitions"
+        if not self.fs.exists(f"{root}/_complete"):
+            for name in self.fs.list_dirs(attempt):
+                if name.startswith(f"{self.partition_by}="):
+                    self.fs.touch(f"{root}/{name}")
+            self.fs.touch(f"{root}/_complete")
+        return {n for n in self.fs.list_files(root) if not n.startswith("_")}
+
+    def publish_partitions(self, attempt: str) -> set[str]:
+        """Swap each staged partition folder into the table in place of the old
+        one. Returns the names of all partitions the attempt staged."""
+        parts = self.record_manifest(attempt)
+        self.create()
+        for name in sorted(parts):
+            src = f"{attempt}/{name}"
+            if self.fs.exists(src):
+                dst = f"{self.path}/{name}"
+                self.fs.delete(dst)
+                self.fs.rename(src, dst)
+        return parts
+
     def publish_window(self, attempt: str, start: dt.date, end: dt.date) -> None:
         """Replace the partitions of [start, end] with the staged rows, and remove
         window partitions that the staged rows leave empty."""
-        col = self.partition_by
-        staged_parts = {n for n in self.fs.list_dirs(attempt) if n.startswith(f"{col}=")}
-        if staged_parts:
-            staged = self.read_staged(attempt)
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                   .partitionBy(col).parquet(self.path))
+        staged_parts = self.publish_partitions(attempt)
         for name, value in self.partition_dirs().items():
             if value == NULL_PARTITION or name in staged_parts:
                 continue
@@ -212,9 +247,7 @@ class Table:
             cond = cond | F.col(col).isNull()
         key = run_key or f"compact-{uuid.uuid4().hex}"
         attempt = self.completed_attempt(key) or self.stage(self.read().where(cond), key)
-        staged = self.read_staged(attempt)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(col).parquet(self.path))
+        self.publish_partitions(attempt)
         self.finish(key)
         return sorted(frag)
 

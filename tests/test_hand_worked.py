@@ -230,7 +230,8 @@ def test_ingest_restart_equals_one_run(spark, scratch_dir):
     assert ingest.raw_table(spark, clean_path).read().count() == 6
 
 
-def test_curate_restart_equals_one_run(spark, scratch_dir, enrichment_inputs):
+@pytest.mark.parametrize("stop", ["staged", "manifest", "one_swapped"])
+def test_curate_restart_equals_one_run(spark, scratch_dir, enrichment_inputs, stop):
     raw, crimes, log = enrichment_inputs
     today = D(2024, 2, 1)
     runs = {}
@@ -239,15 +240,16 @@ def test_curate_restart_equals_one_run(spark, scratch_dir, enrichment_inputs):
         log_path = os.path.join(scratch_dir, name, "log")
         log.write.parquet(log_path)
         if name == "restart":
-            # Stop after staging the window and publishing its first day only.
+            # Stop the publish at one of the points where a run can be cut off.
             start, end = state.batch_window(curate.read_run_log(spark, log_path), crimes)
             key = f"curate-{start.isoformat()}-{end.isoformat()}-{today.isoformat()}"
             table = curate.clean_table(spark, clean_path)
             attempt = table.stage(enrich.enrich_events(raw, crimes, start, end), key)
-            first = D.fromisoformat(sorted(table.fs.list_dirs(attempt))[0].split("=", 1)[1])
-            (table.read_staged(attempt).where(F.col("event_date") == F.lit(first))
-                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("event_date").parquet(clean_path))
+            if stop != "staged":
+                first = sorted(table.record_manifest(attempt))[0]
+                table.create()
+                if stop == "one_swapped":
+                    table.fs.rename(f"{attempt}/{first}", f"{clean_path}/{first}")
         result = curate.curate_incremental(spark, raw, crimes, clean_path, log_path, today)
         assert result.written
         runs[name] = (sorted(map(tuple, curate.clean_table(spark, clean_path).read().collect())),
@@ -256,6 +258,28 @@ def test_curate_restart_equals_one_run(spark, scratch_dir, enrichment_inputs):
     assert len(runs["once"][1]) == 2
 
 
+def test_window_publish_restarts_after_partial_swap(spark, scratch_dir):
+    """A window publish cut off after some folders were swapped, or between
+    removing an old folder and moving its replacement in, finishes on rerun."""
+    rows = [(f"E{d}", T(2024, 1, d, 12, 0), D(2024, 1, d)) + (None,) * 18 + (0, False) for d in range(1, 6)]
+    old = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    new_rows = [(f"N{d}", T(2024, 1, d, 13, 0), D(2024, 1, d)) + (None,) * 18 + (1, True) for d in (2, 3)]
+    new = spark.createDataFrame(new_rows, CLEAN_SCHEMA)
+    for stop in ("one_swapped", "old_removed"):
+        path = os.path.join(scratch_dir, stop)
+        table = curate.clean_table(spark, path)
+        table.append(old)
+        attempt = table.stage(new, "k")
+        parts = sorted(table.record_manifest(attempt))
+        table.fs.delete(f"{path}/{parts[0]}")
+        if stop == "one_swapped":
+            table.fs.rename(f"{attempt}/{parts[0]}", f"{path}/{parts[0]}")
+        table.replace_window(None, D(2024, 1, 2), D(2024, 1, 4), "k")
+        got = sorted((r["event_id"], r["event_date"]) for r in table.read().collect())
+        assert got == [("E1", D(2024, 1, 1)), ("E5", D(2024, 1, 5)),
+                       ("N2", D(2024, 1, 2)), ("N3", D(2024, 1, 3))], stop
+
+
 def test_compaction_keeps_rows_and_partitions(spark, scratch_dir, enrichment_inputs):
     raw, _, _ = enrichment_inputs
     path = os.path.join(scratch_dir, "raw")
