@@ -194,21 +194,26 @@ def clean_drift_report(fresh: DataFrame, stored: DataFrame) -> DataFrame:
 
 def repair_table(clean_table) -> list:
     """Rewrite only the day partitions of a clean table that lose rows, so each
-    id is stored once on its latest day. Returns the rewritten days."""
+    id is stored once on its latest day. Returns the rewritten days.
+
+    Only ids stored more than once are ranked: they are found by one partially
+    aggregated pass over ``event_id`` (kept in the checkpoint folder, since three
+    steps reuse it), so the full rows shuffled are those of repeated ids alone."""
     df = clean_table.read()
-    kept = repair_duplicate_ids(df)
-    losing = (df.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select("event_id"))
-    days = [r[0] for r in df.join(losing, "event_id", "left_semi")
-            .select("event_date").distinct().collect()]
+    repeated = (df.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("event_id")).checkpoint()
+    repeated_rows = df.join(repeated, "event_id", "left_semi")
+    days = [r[0] for r in repeated_rows.select("event_date").distinct().collect()]
+    key = "repair-duplicate-ids"
     if not days:
+        clean_table.finish(key)
         return []
     non_null = [d for d in days if d is not None]
     cond = F.col("event_date").isin(*non_null) if non_null else F.lit(False)
     if any(d is None for d in days):
         cond = cond | F.col("event_date").isNull()
-    rewritten = kept.where(cond)
-    key = "repair-duplicate-ids"
+    others = df.where(cond).join(repeated, "event_id", "left_anti")
+    rewritten = others.unionByName(repair_duplicate_ids(repeated_rows))
     attempt = clean_table.completed_attempt(key) or clean_table.stage(rewritten, key)
     staged_parts = clean_table.publish_partitions(attempt)
     for name, value in clean_table.partition_dirs().items():

@@ -152,3 +152,22 @@ def test_watermark_reads_only_the_folder_listing(spark, scratch_dir, enrichment_
     table.append(raw.union(undated))
     assert "event_date=__HIVE_DEFAULT_PARTITION__" in table.partition_dirs()
     assert state.partition_watermark(table) == (D(2024, 1, 8), True)
+
+
+def test_repair_keeps_each_id_once_on_its_latest_day(spark, scratch_dir):
+    from alertlake.plans import reports
+    table = curate.clean_table(spark, os.path.join(scratch_dir, "clean"))
+    table.append(spark.createDataFrame([
+        clean_row("X", D(2024, 1, 1), 1), clean_row("Y", D(2024, 1, 1), 1), clean_row("X", D(2024, 1, 3), 2),
+        clean_row("Z", D(2024, 1, 2), 1), clean_row("Z", D(2024, 1, 4), 2), clean_row("Q", D(2024, 1, 5), 1),
+        clean_row("W", None, 5), clean_row("W", None, 4),
+    ], CLEAN_SCHEMA))
+    untouched = files_by_partition(table)["event_date=2024-01-05"]
+    days = reports.repair_table(table)
+    assert days == [D(2024, 1, 1), D(2024, 1, 2), D(2024, 1, 3), D(2024, 1, 4)]
+    got = sorted(((r["event_id"], r["event_date"], r["rounds_fired"]) for r in table.read().collect()), key=repr)
+    assert got == sorted([("X", D(2024, 1, 3), 2), ("Y", D(2024, 1, 1), 1), ("Z", D(2024, 1, 4), 2),
+                          ("Q", D(2024, 1, 5), 1), ("W", None, 4)], key=repr)
+    assert "event_date=2024-01-02" not in table.partition_dirs()
+    assert files_by_partition(table)["event_date=2024-01-05"] == untouched
+    assert reports.repair_table(table) == []
