@@ -20,6 +20,8 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.driver.memory", "8g")
+         .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "16")
+         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "128k")
          .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
