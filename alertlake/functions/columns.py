@@ -18,6 +18,8 @@ INT32_MAX = 2147483647
 # Feed event time: yyyy-MM-ddTHH:mm:ss with an optional fraction of up to 6 digits.
 WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# Decimal number text: optional surrounding spaces, sign, fraction and exponent.
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 COMPACT_DAY_PATTERN = r"^\d{8}$"
 NULL_PARTITION_MARKER = "__NULL__"
 
@@ -53,8 +55,9 @@ def _col(c: str | Column) -> Column:
 def lenient_number(c: str | Column) -> Column:
     """Text read as a finite decimal number (surrounding spaces and an exponent
     allowed); NULL when unreadable, NaN or infinite."""
-    d = _col(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    s = _col(c)
+    d = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_PATTERN) & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def lenient_int(c: str | Column) -> Column:
