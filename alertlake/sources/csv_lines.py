@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from alertlake.functions.columns import DECIMAL_PATTERN
+
 NULL_TOKEN = "NA"
 
 
@@ -37,7 +39,7 @@ def _typed(c: Column, dtype: T.DataType) -> Column:
         return F.when(c.rlike(r"^-?\d+$"), c.try_cast("long"))
     if isinstance(dtype, T.DoubleType):
         d = c.try_cast("double")
-        return F.when(~F.isnan(d), d)
+        return F.when(c.rlike(DECIMAL_PATTERN) & ~F.isnan(d), d)
     if isinstance(dtype, T.BooleanType):
         return c.try_cast("boolean")
     raise TypeError(f"unsupported column type {dtype}")
