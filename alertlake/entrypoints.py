@@ -146,6 +146,13 @@ def ingest_incremental(spark, folder):
     return raw.read()
 
 
+def ingest_status(spark, folder):
+    """Run the scheduled ingest and return its one-row report."""
+    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    result = ingest.ingest_incremental(spark, feed_records(spark, folder), raw.path, NOW)
+    return ingest.status_report(spark, result)
+
+
 def ingest_json_pages(spark, folder):
     raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
     ingest.ingest_pages(spark, table(spark, folder, "feed_pages"), raw.path, NOW,
@@ -326,6 +333,11 @@ def unprocessed_late_alerts(spark, folder):
     return reports.unprocessed_late_alerts(raw_alerts(spark, folder), alert_history(spark, folder), start)
 
 
+def table_freshness(spark, folder):
+    return reports.table_freshness(raw_alerts(spark, folder), alert_history(spark, folder),
+                                   run_log(spark, folder), crimes(spark, folder))
+
+
 def duplicate_ids_across_days(spark, folder):
     return reports.duplicate_ids_across_days(alert_history(spark, folder))
 
@@ -939,3 +951,21 @@ SELECT {", ".join(f"json_extract_string(rec, '$.{c}') AS {c}" for c in FEED_COLU
 INGESTED_PAGES_SQL = f"""
 WITH feed_records AS ({PAGE_RECORDS_SQL})
 SELECT {_RAW_COLS} FROM raw_alerts UNION ALL {NORMALIZED_FEED_SQL}"""
+
+INGEST_STATUS_SQL = f"""
+SELECT {_WATERMARK} AS watermark,
+       (SELECT COUNT(*) FROM raw_alerts WHERE event_date IS NOT NULL) = 0 AS first_run,
+       (SELECT CAST(COUNT(*) AS BIGINT) FROM ({NORMALIZED_FEED_SQL})
+        WHERE timestamp > CAST({_WATERMARK} AS TIMESTAMP)) AS appended,
+       'Pipeline has successfully executed, most recent data inserted is from '
+         || strftime({_WATERMARK}, '%Y-%m-%d') AS message"""
+
+TABLE_FRESHNESS_SQL = """
+WITH t AS (
+  SELECT (SELECT MAX(event_date) FROM raw_alerts) AS raw_latest_day,
+         (SELECT MAX(event_date) FROM alert_history) AS clean_latest_day,
+         (SELECT MAX(last_cutoff) FROM run_log) AS logged_cutoff,
+         (SELECT CAST(MAX(date) AS DATE) FROM crimes) AS crime_latest_day
+)
+SELECT *, date_diff('day', logged_cutoff, crime_latest_day) AS curate_lag_days,
+       date_diff('day', clean_latest_day, raw_latest_day) AS clean_lag_days FROM t"""

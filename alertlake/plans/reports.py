@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions import day_from_prefix, wallclock_timestamp
-from alertlake.operators.aggregates import keep_first, ordering
+from alertlake.operators.aggregates import keep_first, max_of_each, ordering
 from alertlake.operators.projection import missing_fields
 from alertlake.schemas import CLEAN_COLUMNS, KEPT_FEED_COLUMNS, RAW_COLUMNS
 
@@ -224,3 +224,18 @@ def repair_table(clean_table) -> list:
             clean_table.fs.delete(f"{clean_table.path}/{name}")
     clean_table.finish(key)
     return sorted(non_null)
+
+
+def table_freshness(raw: DataFrame, clean: DataFrame, run_log: DataFrame, crimes: DataFrame) -> DataFrame:
+    """One row: the latest day of the raw table, the clean table, the run log's
+    cutoff and the crime table, with the days the curate lags behind the crimes
+    and the clean table behind the raw table (NULL where a side is empty)."""
+    latest = max_of_each(
+        (raw, F.col("event_date"), "raw_latest_day"),
+        (clean, F.col("event_date"), "clean_latest_day"),
+        (run_log, F.col("last_cutoff"), "logged_cutoff"),
+        (crimes, F.col("date").cast("date"), "crime_latest_day"))
+    return latest.select(
+        "raw_latest_day", "clean_latest_day", "logged_cutoff", "crime_latest_day",
+        F.datediff("crime_latest_day", "logged_cutoff").cast("long").alias("curate_lag_days"),
+        F.datediff("raw_latest_day", "clean_latest_day").cast("long").alias("clean_lag_days"))

@@ -75,6 +75,8 @@ PAIRS = {
     "backfill_window": ep.BACKFILLED_CLEAN_SQL,
     "stream_curate": ep.STREAM_CURATED_CLEAN_SQL,
     "repair_duplicate_ids": ep.REPAIRED_CLEAN_SQL,
+    "ingest_status": ep.INGEST_STATUS_SQL,
+    "table_freshness": ep.TABLE_FRESHNESS_SQL,
 }
 
 SF = os.environ.get("TEST_SF", "sf0.01")
