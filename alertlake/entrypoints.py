@@ -267,6 +267,16 @@ def merge_unmatched_insert(spark, folder):
     return merge.unmatched_insert(target, source, "event_id", "event_date", start, end)
 
 
+def curate_run_summary(spark, folder):
+    """What the next curate run's upsert does to the clean table, without writing."""
+    start, end = curate_window(spark, folder)
+    if start is None or end is None:
+        return spark.createDataFrame([], "window_start date, window_end date, source_rows bigint, "
+                                         "updated_rows bigint, inserted_rows bigint, untouched_rows bigint")
+    source = enrich.enrich_events(raw_alerts(spark, folder), crimes(spark, folder), start, end)
+    return merge.upsert_summary(alert_history(spark, folder), source, "event_id", "event_date", start, end)
+
+
 def merge_upsert(spark, folder):
     start, end = MERGE_WINDOW
     clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
@@ -969,3 +979,15 @@ WITH t AS (
 )
 SELECT *, date_diff('day', logged_cutoff, crime_latest_day) AS curate_lag_days,
        date_diff('day', clean_latest_day, raw_latest_day) AS clean_lag_days FROM t"""
+
+CURATE_RUN_SUMMARY_SQL = f"""
+WITH src AS (SELECT * FROM ({ENRICHED_WINDOW_SQL})),
+t AS (SELECT event_id, COUNT(*) AS n FROM alert_history
+      WHERE event_date BETWEEN {_START} AND {_END} GROUP BY event_id),
+s AS (SELECT event_id, COUNT(*) AS n FROM src GROUP BY event_id)
+SELECT {_START} AS window_start, {_END} AS window_end,
+       CAST(COALESCE(SUM(s.n), 0) AS BIGINT) AS source_rows,
+       CAST(COALESCE(SUM(CASE WHEN s.n IS NOT NULL THEN t.n END), 0) AS BIGINT) AS updated_rows,
+       CAST(COALESCE(SUM(CASE WHEN t.n IS NULL THEN s.n END), 0) AS BIGINT) AS inserted_rows,
+       CAST(COALESCE(SUM(CASE WHEN s.n IS NULL THEN t.n END), 0) AS BIGINT) AS untouched_rows
+FROM t FULL OUTER JOIN s ON t.event_id = s.event_id"""

@@ -77,6 +77,7 @@ PAIRS = {
     "repair_duplicate_ids": ep.REPAIRED_CLEAN_SQL,
     "ingest_status": ep.INGEST_STATUS_SQL,
     "table_freshness": ep.TABLE_FRESHNESS_SQL,
+    "curate_run_summary": ep.CURATE_RUN_SUMMARY_SQL,
 }
 
 SF = os.environ.get("TEST_SF", "sf0.01")

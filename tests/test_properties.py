@@ -171,3 +171,21 @@ def test_repair_keeps_each_id_once_on_its_latest_day(spark, scratch_dir):
     assert "event_date=2024-01-02" not in table.partition_dirs()
     assert files_by_partition(table)["event_date=2024-01-05"] == untouched
     assert reports.repair_table(table) == []
+
+
+def test_upsert_summary_counts_what_the_upsert_writes(spark, scratch_dir):
+    from alertlake.operators import merge
+    target = spark.createDataFrame([
+        clean_row("A", D(2024, 1, 5), 1), clean_row("B", D(2024, 1, 2), 1), clean_row("C", D(2024, 1, 6), 1),
+        clean_row("K", D(2024, 1, 5), 1)], CLEAN_SCHEMA)
+    source = spark.createDataFrame([
+        clean_row("A", D(2024, 1, 5), None), clean_row("B", D(2024, 1, 5), 2), clean_row("C", D(2024, 1, 7), 2),
+        clean_row("N", D(2024, 1, 7), 2)], CLEAN_SCHEMA)
+    start, end = D(2024, 1, 5), D(2024, 1, 7)
+    summary = merge.upsert_summary(target, source, "event_id", "event_date", start, end).collect()
+    assert [tuple(r) for r in summary] == [(start, end, 4, 2, 2, 1)]
+    path = os.path.join(scratch_dir, "clean")
+    target.write.partitionBy("event_date").parquet(path)
+    curate.upsert_window(spark, path, source, start, end, "summary")
+    outside = target.where(~F.col("event_date").between(start, end)).count()
+    assert curate.clean_table(spark, path).read().count() == outside + 2 + 2 + 1
