@@ -17,6 +17,7 @@ from alertlake.functions import day_from_prefix, wallclock_timestamp
 from alertlake.operators.aggregates import keep_first, max_of_each, ordering
 from alertlake.operators.projection import missing_fields
 from alertlake.schemas import CLEAN_COLUMNS, KEPT_FEED_COLUMNS, RAW_COLUMNS
+from alertlake.session import ensure_checkpoint_dir
 
 
 def _complete_flag() -> F.Column:
@@ -200,6 +201,7 @@ def repair_table(clean_table) -> list:
     aggregated pass over ``event_id`` (kept in the checkpoint folder, since three
     steps reuse it), so the full rows shuffled are those of repeated ids alone."""
     df = clean_table.read()
+    ensure_checkpoint_dir(clean_table.spark)
     repeated = (df.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("event_id")).checkpoint()
     repeated_rows = df.join(repeated, "event_id", "left_semi")

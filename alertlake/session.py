@@ -31,9 +31,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
         return sc.getConf().get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Where none is set, one is set under the
+    session's warehouse folder, the location the cluster keeps managed tables in."""
+    found = checkpoint_dir(spark)
+    if found:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(found)
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    root = f"{warehouse.rstrip('/')}/_alertlake_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's outputs."""
-    root = checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/alertlake/{name}-{uuid.uuid4().hex}"
