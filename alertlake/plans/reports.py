@@ -223,7 +223,7 @@ def repair_table(clean_table) -> list:
             continue
         if (value == "__HIVE_DEFAULT_PARTITION__" and None in days) or (
                 value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) in non_null):
-            clean_table.fs.delete(f"{clean_table.path}/{name}")
+            clean_table.retire(attempt, name)
     clean_table.finish(key)
     return sorted(non_null)
 

@@ -10,9 +10,13 @@ completed:
 
 * ``append`` moves the staged files into their partition folders;
 * ``replace_window`` records the staged partition folders in a manifest, swaps
-  each into the table in place of the old folder, then removes window
+  each into the table in place of the old folder, then takes out window
   partitions left empty. The data is written once, by the staging write; the
-  publish only moves folders.
+  publish only renames folders.
+
+Superseded day folders are never deleted: they move to ``_replaced/<attempt>/``
+in the table folder, where readers do not look, and stay there for rollback
+until the table's owner purges them.
 
 A run stopped at any point is finished by rerunning it with the same run key:
 a completed staged write is published again (publishing is idempotent: folders
@@ -34,6 +38,7 @@ from alertlake.sources.fs import FileSystem
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STAGING = "_staging"
+REPLACED = "_replaced"
 COMMITS = "_commits"
 SUCCESS = "_SUCCESS"
 
@@ -194,17 +199,27 @@ class Table:
             self.fs.touch(f"{root}/_complete")
         return {n for n in self.fs.list_files(root) if not n.startswith("_")}
 
+    def retire(self, attempt: str, name: str) -> None:
+        """Move a partition folder aside into ``_replaced/<attempt id>/`` in the
+        table folder. Readers skip ``_``-prefixed folders, so the day leaves the
+        table; its files stay there for rollback until the owner purges them."""
+        root = f"{self.path}/{REPLACED}/{attempt.rstrip('/').rsplit('/', 1)[1]}"
+        self.fs.mkdirs(root)
+        self.fs.rename(f"{self.path}/{name}", f"{root}/{name.replace('=', '-')}")
+
     def publish_partitions(self, attempt: str) -> set[str]:
         """Swap each staged partition folder into the table in place of the old
-        one. Returns the names of all partitions the attempt staged."""
+        one: the old folder is retired and the staged one renamed into its place,
+        so a day is absent only between two renames. Returns the names of all
+        partitions the attempt staged."""
         parts = self.record_manifest(attempt)
         self.create()
         for name in sorted(parts):
             src = f"{attempt}/{name}"
             if self.fs.exists(src):
-                dst = f"{self.path}/{name}"
-                self.fs.delete(dst)
-                self.fs.rename(src, dst)
+                if self.fs.exists(f"{self.path}/{name}"):
+                    self.retire(attempt, name)
+                self.fs.rename(src, f"{self.path}/{name}")
         return parts
 
     def publish_window(self, attempt: str, start: dt.date, end: dt.date) -> None:
@@ -215,7 +230,7 @@ class Table:
             if value == NULL_PARTITION or name in staged_parts:
                 continue
             if start <= dt.date.fromisoformat(value) <= end:
-                self.fs.delete(f"{self.path}/{name}")
+                self.retire(attempt, name)
 
     def replace_window(self, df: DataFrame | None, start: dt.date, end: dt.date, run_key: str) -> None:
         """Replace the window's partitions with ``df`` (rows dated in the window).

@@ -217,7 +217,8 @@ def test_curate_restart_equals_one_run(spark, scratch_dir, enrichment_inputs, st
 
 def test_window_publish_restarts_after_partial_swap(spark, scratch_dir):
     """A window publish cut off after some folders were swapped, or between
-    removing an old folder and moving its replacement in, finishes on rerun."""
+    moving an old folder aside and moving its replacement in, finishes on rerun;
+    the old folders stay aside, out of the table."""
     rows = [(f"E{d}", T(2024, 1, d, 12, 0), D(2024, 1, d)) + (None,) * 18 + (0, False) for d in range(1, 6)]
     old = spark.createDataFrame(rows, CLEAN_SCHEMA)
     new_rows = [(f"N{d}", T(2024, 1, d, 13, 0), D(2024, 1, d)) + (None,) * 18 + (1, True) for d in (2, 3)]
@@ -228,13 +229,15 @@ def test_window_publish_restarts_after_partial_swap(spark, scratch_dir):
         table.append(old)
         attempt = table.stage(new, "k")
         parts = sorted(table.record_manifest(attempt))
-        table.fs.delete(f"{path}/{parts[0]}")
+        table.retire(attempt, parts[0])
         if stop == "one_swapped":
             table.fs.rename(f"{attempt}/{parts[0]}", f"{path}/{parts[0]}")
         table.replace_window(None, D(2024, 1, 2), D(2024, 1, 4), "k")
         got = sorted((r["event_id"], r["event_date"]) for r in table.read().collect())
         assert got == [("E1", D(2024, 1, 1)), ("E5", D(2024, 1, 5)),
                        ("N2", D(2024, 1, 2)), ("N3", D(2024, 1, 3))], stop
+        aside = table.fs.list_dirs(f"{path}/_replaced/{attempt.rsplit('/', 1)[1]}")
+        assert sorted(aside) == ["event_date-2024-01-02", "event_date-2024-01-03", "event_date-2024-01-04"]
 
 
 def test_compaction_keeps_rows_and_partitions(spark, scratch_dir, enrichment_inputs):
