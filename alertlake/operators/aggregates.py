@@ -66,10 +66,6 @@ def row_count(df: DataFrame, name: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("long").alias(name))
 
 
-def max_value(df: DataFrame, column: Column, name: str) -> DataFrame:
-    return df.agg(F.max(column).alias(name))
-
-
 def max_of_each(*parts: tuple[DataFrame, Column, str]) -> DataFrame:
     """One row holding the largest value of each (frame, column, name) part; NULL
     for a part with no non-NULL value. The parts are unioned, each filling only

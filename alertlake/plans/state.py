@@ -54,10 +54,6 @@ def batch_window(run_log: DataFrame, crimes: DataFrame,
     return row["start_date"], row["end_date"]
 
 
-def run_log_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, RUN_LOG_SCHEMA)
-
-
 def record_run(spark: SparkSession, path: str, today: dt.date, cutoff: dt.date) -> None:
     """Append one (run day, window end) row to the run log."""
     append_rows(spark, path, RUN_LOG_SCHEMA, [(today, cutoff)])

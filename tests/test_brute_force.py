@@ -112,3 +112,41 @@ def test_created_tables_match_declared_fields(spark, folder, scratch_dir):
         assert empty.count() == 0 and empty.schema.fieldNames() == schema.fieldNames()
     out = ep.create_table(spark, folder)
     assert out.count() == len(fields)
+
+
+def test_json_files_read_as_feed_text(spark, scratch_dir):
+    # Made-up landed files: one JSON array per file, with a number, a JSON null, a missing key and an extra key.
+    import json
+    from alertlake.schemas import FEED_COLUMNS
+    from alertlake.sources import feed
+    records = [
+        {c: f"{c}-1" for c in FEED_COLUMNS},
+        {**{c: f"{c}-2" for c in FEED_COLUMNS if c != "ward"}, "rounds": 3, "area": None, "unknown": "x"},
+    ]
+    folder = os.path.join(scratch_dir, "landed")
+    os.makedirs(folder)
+    for i, rec in enumerate(records):
+        with open(os.path.join(folder, f"page-{i}.json"), "w") as out:
+            json.dump([rec], out)
+    got = {r["unique_id"]: r for r in feed.read_json_files(spark, folder).collect()}
+    assert set(got) == {"unique_id-1", "unique_id-2"}
+    first, second = got["unique_id-1"], got["unique_id-2"]
+    assert [first[c] for c in FEED_COLUMNS] == [f"{c}-1" for c in FEED_COLUMNS]
+    assert second["rounds"] == "3" and second["area"] is None and second["ward"] is None
+    assert second["landed_file"].endswith("page-1.json")
+
+
+def test_csv_writer_round_trips_through_the_strict_loader(spark, scratch_dir, enrichment_inputs):
+    from alertlake.sources import csv_lines
+    raw, _, _ = enrichment_inputs
+    out = os.path.join(scratch_dir, "csv")
+    csv_lines.write_csv(raw.coalesce(1), out)
+    lines = []
+    for file_id, name in enumerate(sorted(f for f in os.listdir(out) if f.endswith(".csv")), start=1):
+        with open(os.path.join(out, name)) as handle:
+            lines += [(file_id, i, text) for i, text in enumerate(handle.read().splitlines(), start=1)]
+    parsed = csv_lines.parse_lines(spark.createDataFrame(lines, "file_id long, line_no int, line string"),
+                                   RAW_SCHEMA)
+    assert csv_lines.refused_files(parsed).count() == 0
+    got = csv_lines.accepted_records(parsed, RAW_SCHEMA).drop("file_id")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
