@@ -189,3 +189,15 @@ def test_upsert_summary_counts_what_the_upsert_writes(spark, scratch_dir):
     curate.upsert_window(spark, path, source, start, end, "summary")
     outside = target.where(~F.col("event_date").between(start, end)).count()
     assert curate.clean_table(spark, path).read().count() == outside + 2 + 2 + 1
+
+
+def test_upsert_refuses_source_rows_outside_the_window(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "clean")
+    table = curate.clean_table(spark, path)
+    table.append(spark.createDataFrame([clean_row("A", D(2024, 1, 9), 1)], CLEAN_SCHEMA))
+    before = files_by_partition(table)
+    source = spark.createDataFrame([clean_row("B", D(2024, 1, 5), 1), clean_row("C", D(2024, 1, 9), 2)],
+                                   CLEAN_SCHEMA)
+    with pytest.raises(Exception, match="merge source row outside"):
+        curate.upsert_window(spark, path, source, D(2024, 1, 5), D(2024, 1, 7), "outside")
+    assert files_by_partition(table) == before
