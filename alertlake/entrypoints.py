@@ -343,6 +343,10 @@ def unprocessed_late_alerts(spark, folder):
     return reports.unprocessed_late_alerts(raw_alerts(spark, folder), alert_history(spark, folder), start)
 
 
+def homicide_street_days(spark, folder):
+    return reports.homicide_street_days(raw_alerts(spark, folder), crimes(spark, folder))
+
+
 def table_freshness(spark, folder):
     return reports.table_freshness(raw_alerts(spark, folder), alert_history(spark, folder),
                                    run_log(spark, folder), crimes(spark, folder))
@@ -991,3 +995,18 @@ SELECT {_START} AS window_start, {_END} AS window_end,
        CAST(COALESCE(SUM(CASE WHEN t.n IS NULL THEN s.n END), 0) AS BIGINT) AS inserted_rows,
        CAST(COALESCE(SUM(CASE WHEN s.n IS NULL THEN t.n END), 0) AS BIGINT) AS untouched_rows
 FROM t FULL OUTER JOIN s ON t.event_id = s.event_id"""
+
+HOMICIDE_STREET_DAYS_SQL = f"""
+WITH c AS (
+  SELECT CAST(date AS DATE) AS date, regexp_replace(substr(block, 6), '^\\s+', '') AS street, district, ward,
+         CAST(COUNT(*) AS BIGINT) AS homicides
+  FROM crimes WHERE primary_type = 'HOMICIDE' GROUP BY 1, 2, 3, 4
+), a AS ({LATEST_ROW_PER_ALERT_SQL}),
+g AS (
+  SELECT event_date, substr(block, 6) AS street, district, ward, COUNT(*) AS n, SUM(rounds) AS r
+  FROM a GROUP BY 1, 2, 3, 4
+)
+SELECT c.date, c.street, c.district, c.ward, c.homicides,
+       CAST(COALESCE(g.n, 0) AS BIGINT) AS alerts, CAST(COALESCE(g.r, 0) AS BIGINT) AS rounds_fired
+FROM c LEFT JOIN g
+  ON c.date = g.event_date AND c.street = g.street AND c.district = g.district AND c.ward = g.ward"""

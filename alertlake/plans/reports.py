@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.functions import day_from_prefix, wallclock_timestamp
+from alertlake.functions import day_from_prefix, street_key, wallclock_timestamp
 from alertlake.operators.aggregates import keep_first, max_of_each, ordering
 from alertlake.operators.projection import missing_fields
+from alertlake.plans.enrich import daily_counts, dedup_alerts
 from alertlake.schemas import CLEAN_COLUMNS, KEPT_FEED_COLUMNS, RAW_COLUMNS
 from alertlake.session import ensure_checkpoint_dir
 
@@ -241,3 +242,20 @@ def table_freshness(raw: DataFrame, clean: DataFrame, run_log: DataFrame, crimes
         "raw_latest_day", "clean_latest_day", "logged_cutoff", "crime_latest_day",
         F.datediff("crime_latest_day", "logged_cutoff").cast("long").alias("curate_lag_days"),
         F.datediff("raw_latest_day", "clean_latest_day").cast("long").alias("clean_lag_days"))
+
+
+def homicide_street_days(raw: DataFrame, crimes: DataFrame) -> DataFrame:
+    """Per (day, street, district, ward) with a homicide: the day's homicides,
+    and the alerts keyed to it the way the enrichment keys them (latest load of
+    each alert, untrimmed alert street) with their rounds fired. Both sides are
+    aggregated per key before a one-to-one join, so no key fans out."""
+    homicides = daily_counts(crimes, None, combine="sum")
+    alerts = (dedup_alerts(raw)
+              .groupBy(F.col("event_date").alias("_d"), street_key("block").alias("_s"),
+                       F.col("district").alias("_di"), F.col("ward").alias("_w"))
+              .agg(F.count(F.lit(1)).alias("_alerts"), F.sum("rounds").alias("_rounds")))
+    j = homicides.join(alerts, (homicides["date"] == alerts["_d"]) & (homicides["street"] == alerts["_s"])
+                       & (homicides["district"] == alerts["_di"]) & (homicides["ward"] == alerts["_w"]), "left")
+    return j.select("date", "street", "district", "ward", "homicides",
+                    F.coalesce(F.col("_alerts"), F.lit(0)).cast("long").alias("alerts"),
+                    F.coalesce(F.col("_rounds"), F.lit(0)).cast("long").alias("rounds_fired"))

@@ -78,6 +78,7 @@ PAIRS = {
     "ingest_status": ep.INGEST_STATUS_SQL,
     "table_freshness": ep.TABLE_FRESHNESS_SQL,
     "curate_run_summary": ep.CURATE_RUN_SUMMARY_SQL,
+    "homicide_street_days": ep.HOMICIDE_STREET_DAYS_SQL,
 }
 
 SF = os.environ.get("TEST_SF", "sf0.01")
