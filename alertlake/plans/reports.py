@@ -165,35 +165,37 @@ CLEAN_VALUE_COLUMNS = [c for c in CLEAN_COLUMNS if c != "event_id"]
 
 def clean_drift_report(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Alerts whose stored rows differ from a fresh enrichment: missing (only
-    fresh), extra (only stored) or changed, with the differing columns."""
+    fresh), extra (only stored) or changed, with the differing columns.
+
+    Stored rows are left-joined to the fresh row of their id (a join adaptive
+    execution can split when one id holds many stored rows), ids only in the
+    fresh rows come from an anti join, and each id's verdict is one partial
+    aggregate of per-column flags, so no list grows with an id's rows."""
     f = fresh.select("event_id", F.struct(*CLEAN_VALUE_COLUMNS).alias("_f"))
     s = stored.select(F.col("event_id").alias("_sid"), F.struct(*CLEAN_VALUE_COLUMNS).alias("_s"))
-    j = f.join(s, f["event_id"] == s["_sid"], "full_outer")
-    eid = F.coalesce(F.col("event_id"), F.col("_sid"))
-    diffs = F.array(*[
-        F.when(F.col("_f").isNotNull() & F.col("_s").isNotNull()
-               & ~F.col(f"_f.{c}").eqNullSafe(F.col(f"_s.{c}")), F.lit(c))
-        for c in CLEAN_VALUE_COLUMNS])
-    per_pair = j.select(
-        eid.alias("event_id"),
-        F.col("_f").isNotNull().alias("_in_fresh"),
-        F.col("_s").isNotNull().alias("_in_stored"),
-        F.filter(diffs, lambda x: x.isNotNull()).alias("_diff"))
-    per_id = per_pair.groupBy("event_id").agg(
-        F.max(F.col("_in_fresh").cast("int")).alias("_f"),
-        F.sum(F.col("_in_stored").cast("int")).cast("long").alias("stored_rows"),
-        F.array_distinct(F.flatten(F.collect_list("_diff"))).alias("_cols"))
+    pairs = s.join(f, s["_sid"] == f["event_id"], "left")
+    both = F.col("_f").isNotNull()
+    stored_side = pairs.select(
+        F.col("_sid").alias("event_id"), both.cast("int").alias("_in_fresh"), F.lit(1).alias("_in_stored"),
+        *[(both & ~F.col(f"_f.{c}").eqNullSafe(F.col(f"_s.{c}"))).cast("int").alias(f"_d{i}")
+          for i, c in enumerate(CLEAN_VALUE_COLUMNS)])
+    fresh_only = f.join(s.select(F.col("_sid").alias("event_id")).distinct(), "event_id", "left_anti").select(
+        "event_id", F.lit(1).alias("_in_fresh"), F.lit(0).alias("_in_stored"),
+        *[F.lit(0).alias(f"_d{i}") for i in range(len(CLEAN_VALUE_COLUMNS))])
+    per_id = stored_side.unionByName(fresh_only).groupBy("event_id").agg(
+        F.max("_in_fresh").alias("_f"),
+        F.sum("_in_stored").cast("long").alias("stored_rows"),
+        *[F.max(f"_d{i}").alias(f"_d{i}") for i in range(len(CLEAN_VALUE_COLUMNS))])
     status = (F.when(F.col("stored_rows") == 0, F.lit("missing"))
                .when(F.col("_f") == 0, F.lit("extra")).otherwise(F.lit("changed")))
-    ordered = F.filter(F.array(*[F.when(F.array_contains("_cols", c), F.lit(c)) for c in CLEAN_VALUE_COLUMNS]),
+    changed = F.filter(F.array(*[F.when(F.col(f"_d{i}") == 1, F.lit(c)) for i, c in enumerate(CLEAN_VALUE_COLUMNS)]),
                        lambda x: x.isNotNull())
     out = per_id.select("event_id", status.alias("status"),
-                        F.when(status == "changed", ordered).otherwise(F.array().cast("array<string>")).alias("columns"),
+                        F.when(status == "changed", changed).otherwise(F.array().cast("array<string>")).alias("columns"),
                         "stored_rows")
     return out.where((F.col("status") != "changed") | (F.size("columns") > 0))
 
 
-
 def repair_table(clean_table) -> list:
     """Rewrite only the day partitions of a clean table that lose rows, so each
     id is stored once on its latest day. Returns the rewritten days.

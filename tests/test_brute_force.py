@@ -28,7 +28,9 @@ def same(a, b) -> bool:
     return a == b
 
 
-def test_clean_drift_report_matches_python(spark, folder):
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_clean_drift_report_matches_python(spark, data):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
     start, end = ep.BACKFILL_WINDOW
     fresh_df = enrich.enrich_events(ep.raw_alerts(spark, folder), ep.crimes(spark, folder), start, end)
     stored_df = ep.alert_history(spark, folder).where(F.col("event_date").between(start, end))
@@ -51,7 +53,7 @@ def test_clean_drift_report_matches_python(spark, folder):
     got = {r["event_id"]: (r["status"], list(r["columns"]), r["stored_rows"])
            for r in reports.clean_drift_report(fresh_df, stored_df).collect()}
     assert got == expected
-    assert {s for s, _, _ in got.values()} >= {"missing", "changed"}
+    assert {s for s, _, _ in got.values()} >= ({"missing", "changed"} if data == "sf0.01" else {"changed"})
 
 
 def csv_text(value) -> str:
