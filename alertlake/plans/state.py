@@ -54,6 +54,7 @@ def batch_window(run_log: DataFrame, crimes: DataFrame,
     return row["start_date"], row["end_date"]
 
 
-def record_run(spark: SparkSession, path: str, today: dt.date, cutoff: dt.date) -> None:
+def record_run(spark: SparkSession, path: str, today: dt.date, cutoff: dt.date,
+               run_key: str | None = None) -> None:
     """Append one (run day, window end) row to the run log."""
-    append_rows(spark, path, RUN_LOG_SCHEMA, [(today, cutoff)])
+    append_rows(spark, path, RUN_LOG_SCHEMA, [(today, cutoff)], run_key)

@@ -162,12 +162,31 @@ class Table:
                         self.fs.rename(f"{attempt}/{name}/{file}", f"{self.path}/{name}/{file}")
 
     def finish(self, run_key: str) -> None:
-        """Drop the staging folder of a run once everything after it is done."""
-        self.fs.delete(self._staging_root(run_key))
+        """Drop the staging folder of a run once everything after it is done. The
+        completion markers go first, so a folder left half deleted by a stop is
+        never taken for a completed write."""
+        root = self._staging_root(run_key)
+        for name in self.fs.list_dirs(root):
+            self.fs.delete(f"{root}/{name}/{SUCCESS}")
+        self.fs.delete(root)
 
     def committed(self, run_key: str) -> bool:
         return self.fs.exists(f"{self.path}/{COMMITS}/{run_key}")
 
+    def note_commit(self, run_key: str, facts: dict[str, str]) -> None:
+        """Record that ``run_key`` published, with a few short facts about it,
+        as an empty marker file whose name carries them."""
+        text = "~".join(f"{k}={v}" for k, v in facts.items())
+        self.fs.touch(f"{self.path}/{COMMITS}/{run_key}~{text}")
+
+    def commit_note(self, run_key: str) -> dict[str, str] | None:
+        """The facts recorded by ``note_commit`` for ``run_key``, if it published."""
+        prefix = f"{run_key}~"
+        for name in self.fs.list_files(f"{self.path}/{COMMITS}"):
+            if name.startswith(prefix):
+                return dict(part.split("=", 1) for part in name[len(prefix):].split("~"))
+        return None
+
     def append(self, df: DataFrame, run_key: str | None = None, exactly_once: bool = False) -> bool:
         """Append ``df`` as one batch, publishing it only after it is fully written.
 
@@ -232,18 +251,20 @@ class Table:
             if start <= dt.date.fromisoformat(value) <= end:
                 self.retire(attempt, name)
 
-    def replace_window(self, df: DataFrame | None, start: dt.date, end: dt.date, run_key: str) -> None:
+    def replace_window(self, df: DataFrame | None, start: dt.date, end: dt.date, run_key: str) -> str:
         """Replace the window's partitions with ``df`` (rows dated in the window).
 
         The new window is staged first, so a stopped run republishes the same
         rows on rerun instead of recomputing from a half-published table. With
-        ``df`` None, the completed staged window of ``run_key`` is published."""
+        ``df`` None, the completed staged window of ``run_key`` is published.
+        Returns the staged attempt, which names this run's write."""
         attempt = self.completed_attempt(run_key)
         if attempt is None:
             if df is None:
                 raise ValueError(f"no staged window for {run_key}")
             attempt = self.stage(df, run_key)
         self.publish_window(attempt, start, end)
+        return attempt
 
     def compact(self, min_files: int = 2, run_key: str | None = None) -> list[str]:
         """Rewrite partitions holding ``min_files`` or more data files into few
@@ -267,6 +288,9 @@ class Table:
         return sorted(frag)
 
 
-def append_rows(spark: SparkSession, path: str, schema: T.StructType, rows: Iterable[tuple]) -> None:
-    """Append a few driver-side rows (such as one run-log entry) to a table."""
-    spark.createDataFrame(list(rows), schema).coalesce(1).write.mode("append").parquet(path)
+def append_rows(spark: SparkSession, path: str, schema: T.StructType, rows: Iterable[tuple],
+                run_key: str | None = None) -> None:
+    """Append a few driver-side rows (such as one run-log entry) to a table. With a
+    ``run_key`` the append happens once: a rerun with the same key adds nothing."""
+    df = spark.createDataFrame(list(rows), schema).coalesce(1)
+    Table(spark, path, schema).append(df, run_key, exactly_once=run_key is not None)

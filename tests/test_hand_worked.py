@@ -181,6 +181,14 @@ def test_ingest_restart_equals_one_run(spark, scratch_dir):
     again = ingest.ingest_incremental(spark, feed, path, now)
     assert again.watermark == D(2017, 1, 1)
     assert sorted(map(tuple, table.read().collect())) == once
+    # Stopped after publishing but before dropping its staging: the rerun appends nothing.
+    stopped = os.path.join(scratch_dir, "stopped")
+    ingest.ingest_incremental(spark, feed, stopped, now)
+    table = ingest.raw_table(spark, stopped)
+    table.fs.mkdirs(f"{stopped}/_staging/{ingest.run_key('ingest', now)}/w=2017-01-01-x")
+    again = ingest.ingest_incremental(spark, feed, stopped, now)
+    assert (again.watermark, again.first_run, again.appended) == (D(2017, 1, 1), True, 5)
+    assert sorted(map(tuple, table.read().collect())) == once
     # A later run re-reads the watermark day, as the scheduled load does.
     later = ingest.ingest_incremental(spark, feed, clean_path, T(2024, 2, 2, tzinfo=UTC))
     assert later.watermark == D(2024, 1, 5)
