@@ -347,6 +347,10 @@ def homicide_street_days(spark, folder):
     return reports.homicide_street_days(raw_alerts(spark, folder), crimes(spark, folder))
 
 
+def feed_landing_lag(spark, folder):
+    return reports.feed_landing_lag(feed_records(spark, folder))
+
+
 def table_freshness(spark, folder):
     return reports.table_freshness(raw_alerts(spark, folder), alert_history(spark, folder),
                                    run_log(spark, folder), crimes(spark, folder))

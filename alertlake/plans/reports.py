@@ -261,3 +261,24 @@ def homicide_street_days(raw: DataFrame, crimes: DataFrame) -> DataFrame:
     return j.select("date", "street", "district", "ward", "homicides",
                     F.coalesce(F.col("_alerts"), F.lit(0)).cast("long").alias("alerts"),
                     F.coalesce(F.col("_rounds"), F.lit(0)).cast("long").alias("rounds_fired"))
+
+
+# Event times in the feed are local wall-clock times of the city, in this zone.
+FEED_ZONE = "America/Chicago"
+LAG_ACCURACY = 10000
+
+
+def feed_landing_lag(feed: DataFrame, zone: str = FEED_ZONE, accuracy: int = LAG_ACCURACY) -> DataFrame:
+    """Per landed file and event day: how long records took from event time to
+    landing, in minutes (median, 95th percentile, maximum), over records whose
+    event time reads. Percentiles are approximate (rank error at most
+    1/``accuracy`` of the group) so each group aggregates in bounded memory."""
+    event = wallclock_timestamp("date")
+    lag = (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.to_utc_timestamp(event, zone))) / F.lit(60_000_000.0)
+    rows = feed.where(event.isNotNull()).select(
+        "landed_file", day_from_prefix("date").alias("event_date"), lag.alias("_lag"))
+    q = F.percentile_approx("_lag", [0.5, 0.95], accuracy)
+    return rows.groupBy("landed_file", "event_date").agg(
+        F.count(F.lit(1)).cast("long").alias("records"), q.alias("_q"), F.max("_lag").alias("lag_max_minutes")
+    ).select("landed_file", "event_date", "records", F.col("_q")[0].alias("lag_median_minutes"),
+             F.col("_q")[1].alias("lag_p95_minutes"), "lag_max_minutes")

@@ -152,3 +152,34 @@ def test_csv_writer_round_trips_through_the_strict_loader(spark, scratch_dir, en
     assert csv_lines.refused_files(parsed).count() == 0
     got = csv_lines.accepted_records(parsed, RAW_SCHEMA).drop("file_id")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, raw.collect()), key=repr)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_feed_landing_lag_matches_exact_quantiles(spark, data):
+    from zoneinfo import ZoneInfo
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    feed = ep.feed_records(spark, folder)
+    zone = ZoneInfo(reports.FEED_ZONE)
+    groups = {}
+    texts = feed.select("landed_file", "date", "landed_at",
+                        F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$").alias("ok")).collect()
+    for r in texts:
+        if not r["ok"]:
+            continue
+        try:
+            event = dt.datetime.fromisoformat(r["date"])
+        except ValueError:
+            continue
+        lag = (r["landed_at"].replace(tzinfo=UTC) - event.replace(tzinfo=zone)).total_seconds() / 60
+        groups.setdefault((r["landed_file"], event.date()), []).append(lag)
+    got = {(r["landed_file"], r["event_date"]): r for r in reports.feed_landing_lag(feed).collect()}
+    assert set(got) == set(groups)
+    for k, lags in groups.items():
+        lags.sort()
+        row = got[k]
+        assert row["records"] == len(lags) and row["lag_max_minutes"] == pytest.approx(lags[-1])
+        for p, name in ((0.5, "lag_median_minutes"), (0.95, "lag_p95_minutes")):
+            # Within one rank of the exact quantile (the smallest value with at least p of the group at or below).
+            i = max(math.ceil(p * len(lags)) - 1, 0)
+            near = lags[max(i - 1, 0):i + 2]
+            assert any(row[name] == pytest.approx(v) for v in near), (k, name)
