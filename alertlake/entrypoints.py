@@ -351,6 +351,10 @@ def feed_landing_lag(spark, folder):
     return reports.feed_landing_lag(feed_records(spark, folder))
 
 
+def alert_revision_history(spark, folder):
+    return reports.alert_revision_history(raw_alerts(spark, folder))
+
+
 def table_freshness(spark, folder):
     return reports.table_freshness(raw_alerts(spark, folder), alert_history(spark, folder),
                                    run_log(spark, folder), crimes(spark, folder))
@@ -878,6 +882,24 @@ WHERE unique_id NOT IN (SELECT event_id FROM alert_history)
 GROUP BY unique_id
 HAVING MIN(CASE WHEN event_date < {_START} THEN event_date END) IS NOT NULL"""
 
+_REVISED = reports.REVISED_FIELDS
+_LOAD_ORDER = ", ".join(["server_timestamp NULLS FIRST"] + [f"{c} NULLS FIRST" for c in _REVISED])
+ALERT_REVISIONS_SQL = f"""
+WITH loads AS (SELECT DISTINCT unique_id, server_timestamp, {", ".join(_REVISED)} FROM raw_alerts),
+paired AS (
+  SELECT *, row_number() OVER w AS load_number, lag(server_timestamp) OVER w AS previous_load_time,
+         {", ".join(f"lag({c}) OVER w AS prev_{c}" for c in _REVISED)}
+  FROM loads WINDOW w AS (PARTITION BY unique_id ORDER BY {_LOAD_ORDER})
+),
+diffed AS (
+  SELECT unique_id, CAST(load_number AS BIGINT) AS load_number, previous_load_time,
+         server_timestamp AS load_time,
+         list_filter([{", ".join(f"CASE WHEN {c} IS DISTINCT FROM prev_{c} THEN '{c}' END" for c in _REVISED)}],
+                     lambda x: x IS NOT NULL) AS changed_fields
+  FROM paired WHERE load_number > 1
+)
+SELECT * FROM diffed WHERE len(changed_fields) > 0"""
+
 IDS_ACROSS_DAYS_SQL = """
 SELECT event_id, CAST(COUNT(DISTINCT event_date) AS BIGINT) AS days,
        list_sort(list_distinct(list(event_date))) AS dates, MAX(event_date) AS latest

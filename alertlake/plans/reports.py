@@ -282,3 +282,54 @@ def feed_landing_lag(feed: DataFrame, zone: str = FEED_ZONE, accuracy: int = LAG
         F.count(F.lit(1)).cast("long").alias("records"), q.alias("_q"), F.max("_lag").alias("lag_max_minutes")
     ).select("landed_file", "event_date", "records", F.col("_q")[0].alias("lag_median_minutes"),
              F.col("_q")[1].alias("lag_p95_minutes"), "lag_max_minutes")
+
+
+REVISED_FIELDS = [c for c in RAW_COLUMNS if c not in ("unique_id", "server_timestamp")]
+LOAD_BUCKET_SECONDS = 3600
+
+
+def alert_revision_history(raw: DataFrame, bucket_seconds: int = LOAD_BUCKET_SECONDS) -> DataFrame:
+    """Per alert id, the fields that changed from one load to the next, in load-time order.
+
+    Exact repeats of a row are one load. Loads of an id are ordered by load time, then by their
+    values (NULLs first) so that two different loads stamped with the same instant still have a
+    fixed order. One row is returned per consecutive pair of loads that differs in at least one
+    field: the later load's number (1 is the first load), both load times and the changed field
+    names in column order. NULL compared with NULL is no change.
+
+    The previous load is found within (id, load-time bucket), so the loads of one busy id are
+    spread over many tasks. The first load of each bucket takes the last load of the id's
+    previous non-empty bucket from a per-(id, bucket) summary, which is aggregated map-side and
+    holds one row per bucket.
+    """
+    loads = (raw.select("unique_id", "server_timestamp", *REVISED_FIELDS).dropDuplicates()
+             .withColumn("_bucket", F.floor(F.unix_seconds("server_timestamp") / F.lit(bucket_seconds))))
+    order = [F.col("server_timestamp").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in REVISED_FIELDS]
+    load = F.struct("server_timestamp", *REVISED_FIELDS)
+    in_bucket = Window.partitionBy("unique_id", "_bucket").orderBy(*order)
+    loads = (loads.withColumn("_pos", F.row_number().over(in_bucket))
+             .withColumn("_prev_in_bucket", F.lag(load).over(in_bucket)))
+
+    # Struct ordering compares field by field with NULLs lowest, the same order as `order`.
+    per_bucket = loads.groupBy("unique_id", "_bucket").agg(
+        F.max(load).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    by_bucket = Window.partitionBy("unique_id").orderBy(F.col("_bucket").asc_nulls_first())
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(
+        F.col("unique_id").alias("_id"), F.col("_bucket").alias("_b"),
+        F.lag("_last").over(by_bucket).alias("_prev_bucket_last"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+
+    j = loads.join(per_bucket, F.col("unique_id").eqNullSafe(F.col("_id"))
+                   & F.col("_bucket").eqNullSafe(F.col("_b")))
+    prev = F.when(F.col("_pos") == 1, F.col("_prev_bucket_last")).otherwise(F.col("_prev_in_bucket"))
+    j = j.withColumn("_prev", prev).where(F.col("_prev").isNotNull())
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col("_prev")[c]), F.lit(c)) for c in REVISED_FIELDS]))
+    return (j.select(
+        "unique_id",
+        (F.col("_before") + F.col("_pos")).cast("long").alias("load_number"),
+        F.col("_prev")["server_timestamp"].alias("previous_load_time"),
+        F.col("server_timestamp").alias("load_time"),
+        changed.alias("changed_fields"))
+        .where(F.size("changed_fields") > 0))

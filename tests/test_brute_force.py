@@ -183,3 +183,64 @@ def test_feed_landing_lag_matches_exact_quantiles(spark, data):
             i = max(math.ceil(p * len(lags)) - 1, 0)
             near = lags[max(i - 1, 0):i + 2]
             assert any(row[name] == pytest.approx(v) for v in near), (k, name)
+
+
+def _revisions_by_python(rows):
+    """Plain Python version: distinct loads per id, sorted by load time then values (NULLs
+    first), compared pairwise."""
+    fields = reports.REVISED_FIELDS
+
+    def key(load):
+        return tuple((v is not None, v) for v in [load["server_timestamp"]] + [load[c] for c in fields])
+
+    by_id = {}
+    for r in {tuple(sorted(r.items(), key=lambda kv: kv[0])) for r in rows}:
+        r = dict(r)
+        by_id.setdefault(r["unique_id"], []).append(r)
+    out = set()
+    for uid, loads in by_id.items():
+        loads.sort(key=key)
+        for n in range(1, len(loads)):
+            prev, cur = loads[n - 1], loads[n]
+            changed = tuple(c for c in fields if not same(prev[c], cur[c]))
+            if changed:
+                out.add((uid, n + 1, prev["server_timestamp"], cur["server_timestamp"], changed))
+    return out
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 60, 3600])
+def test_alert_revision_history_matches_python(spark, bucket_seconds):
+    # Made-up loads: one id reloaded across many one-second buckets, exact repeats, two different
+    # loads stamped with the same instant, NULL values and NULL load times, and a NULL id.
+    base = dict(zip(RAW_SCHEMA.fieldNames(), [None] * len(RAW_SCHEMA)))
+    t0 = dt.datetime(2024, 3, 1, 12, 0, 0, tzinfo=UTC)
+    rows = []
+    for i in range(12):
+        rows.append({**base, "unique_id": "A1", "server_timestamp": t0 + dt.timedelta(seconds=i // 2),
+                     "rounds": i // 3, "block": "001XX W MAIN ST" if i % 4 else None, "ward": 7})
+    rows.append(dict(rows[3]))
+    rows += [
+        {**base, "unique_id": "B2", "server_timestamp": t0, "rounds": 1, "latitude": 41.8},
+        {**base, "unique_id": "B2", "server_timestamp": t0, "rounds": 1, "latitude": 41.8},
+        {**base, "unique_id": "B2", "server_timestamp": t0 + dt.timedelta(hours=5), "rounds": 1, "latitude": 41.8},
+        {**base, "unique_id": "C3", "server_timestamp": None, "rounds": 2},
+        {**base, "unique_id": "C3", "server_timestamp": t0, "rounds": 3},
+        {**base, "unique_id": None, "server_timestamp": t0, "rounds": 1},
+        {**base, "unique_id": None, "server_timestamp": t0 + dt.timedelta(minutes=3), "rounds": 4},
+    ]
+    raw = spark.createDataFrame([tuple(r[c] for c in RAW_SCHEMA.fieldNames()) for r in rows], RAW_SCHEMA)
+    got = {(r["unique_id"], r["load_number"], r["previous_load_time"], r["load_time"], tuple(r["changed_fields"]))
+           for r in reports.alert_revision_history(raw, bucket_seconds).collect()}
+    # Collected timestamps come back as naive UTC wall-clock times (session time zone UTC).
+    naive = [{k: v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for k, v in r.items()} for r in rows]
+    want = _revisions_by_python(naive)
+    assert got == want
+    assert ("C3", 2, None, t0.replace(tzinfo=None), ("rounds",)) in got
+    assert not any(g[0] == "B2" for g in got)
+
+
+def test_alert_revision_history_over_raw_table(spark, folder):
+    raw = ep.raw_alerts(spark, folder)
+    got = {(r["unique_id"], r["load_number"], r["previous_load_time"], r["load_time"], tuple(r["changed_fields"]))
+           for r in ep.alert_revision_history(spark, folder).collect()}
+    assert got == _revisions_by_python([r.asDict() for r in raw.collect()])

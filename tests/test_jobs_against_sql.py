@@ -41,6 +41,7 @@ PAIRS = {
     "feed_quarantine": ep.QUARANTINED_RECORDS_SQL,
     "unprocessed_late_alerts": ep.UNPROCESSED_LATE_SQL,
     "duplicate_ids_across_days": ep.IDS_ACROSS_DAYS_SQL,
+    "alert_revision_history": ep.ALERT_REVISIONS_SQL,
     "str_substring": ep.STREET_KEYS_SQL,
     "str_ltrim": ep.CRIME_STREET_KEYS_SQL,
     "str_format": ep.FORMATTED_DAYS_SQL,
