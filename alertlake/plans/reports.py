@@ -299,20 +299,22 @@ def alert_revision_history(raw: DataFrame, bucket_seconds: int = LOAD_BUCKET_SEC
 
     The previous load is found within (id, load-time bucket), so the loads of one busy id are
     spread over many tasks. The first load of each bucket takes the last load of the id's
-    previous non-empty bucket from a per-(id, bucket) summary, which is aggregated map-side and
-    holds one row per bucket.
+    previous non-empty bucket from a per-(id, bucket) summary of one row per bucket, taken from
+    the same partitioning as the in-bucket ordering.
     """
     loads = (raw.select("unique_id", "server_timestamp", *REVISED_FIELDS).dropDuplicates()
              .withColumn("_bucket", F.floor(F.unix_seconds("server_timestamp") / F.lit(bucket_seconds))))
     order = [F.col("server_timestamp").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in REVISED_FIELDS]
     load = F.struct("server_timestamp", *REVISED_FIELDS)
     in_bucket = Window.partitionBy("unique_id", "_bucket").orderBy(*order)
+    whole_bucket = Window.partitionBy("unique_id", "_bucket")
     loads = (loads.withColumn("_pos", F.row_number().over(in_bucket))
-             .withColumn("_prev_in_bucket", F.lag(load).over(in_bucket)))
+             .withColumn("_prev_in_bucket", F.lag(load).over(in_bucket))
+             .withColumn("_n", F.count(F.lit(1)).over(whole_bucket)))
 
-    # Struct ordering compares field by field with NULLs lowest, the same order as `order`.
-    per_bucket = loads.groupBy("unique_id", "_bucket").agg(
-        F.max(load).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # The last load of each bucket comes from the same partitioning, without another shuffle.
+    per_bucket = loads.where(F.col("_pos") == F.col("_n")).select(
+        "unique_id", "_bucket", load.alias("_last"), "_n")
     by_bucket = Window.partitionBy("unique_id").orderBy(F.col("_bucket").asc_nulls_first())
     earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.select(
