@@ -8,7 +8,7 @@ by a previous factor of the given width or more go; the first copy stays.
 The array is built for all texts together, in parts that share no long string. Every window of
 the width is assigned to one short sequence of bytes in it, the one of lowest hash, so equal windows
 always meet. Windows whose sequence occurs once have no earlier match and are left out before any
-text is moved.
+text is moved. So are later copies of whole texts, which go as a whole.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm.texts import Rolling, pieces
-from alertlake.session import ensure_checkpoint_dir
 
 WIDTH = 100  # bytes of the shortest string that is removed
 ANCHOR = 24  # bytes of the sequence that windows are assigned by
@@ -116,8 +115,12 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     ``n_spans`` (removed runs). A null text is empty. Rows without a doc_id stay whole; rows that share one
     hold no earlier copy of each other's bytes at the same place.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = every.where("doc_id IS NOT NULL")
+    length = F.octet_length("text").cast("long")
+    prints = texts.where(length >= width).select("doc_id", F.md5(F.col("text").cast("binary")).alias("print"), length.alias("stop"))
+    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    copies = prints.join(first, "print").where("doc_id != first").groupBy("doc_id").agg(F.max("stop").alias("stop"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,11 +128,14 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
                 owner, starts, count, prints = anchored_runs(data, offsets, width)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array(owner)), pa.array(starts - offsets[owner]), pa.array(count.astype(np.int32)),
-                     pa.array(prints.view(np.int64))], ["doc_id", "start", "count", "key"])
+                     pa.array(prints.view(np.int64)), pa.array(Rolling(data).ranges(offsets[:-1], offsets[1:])[owner].view(np.int64))],
+                    ["doc_id", "start", "count", "key", "text"])
 
-    runs = texts.where("doc_id IS NOT NULL").mapInArrow(find, "doc_id long, start long, count int, key long")
-    shared = (runs.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
-              .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "count", "key"))).alias("runs")))
+    runs = texts.mapInArrow(find, "doc_id long, start long, count int, key long, text long")
+    # A sequence counts as repeated if it stands in different texts or at different places of one.
+    place, same = F.xxhash64("text", "start"), Window.partitionBy("key")
+    shared = (runs.withColumns({"low": F.min(place).over(same), "high": F.max(place).over(same)}).where("low != high")
+              .join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "count", "key"))).alias("runs")))
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,6 +161,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     moved = texts.join(shared, "doc_id").mapInArrow(fetch, "key long, doc_id long, start long, count int, bytes binary")
     ranges = moved.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(cover, "doc_id long, start long, stop long")
+    ranges = ranges.unionAll(copies.select("doc_id", F.lit(0).cast("long"), "stop"))
     cuts = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
@@ -175,6 +182,8 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         return pd.DataFrame(found, columns=["kept", "n_removed", "n_spans"])
 
     touched = F.col("cuts").isNotNull()
-    return (texts.join(cuts, "doc_id", "left").withColumn("done", cut(F.when(touched, F.col("text")), F.col("cuts")))
+    none = every.where("doc_id IS NULL").withColumn("cuts", F.lit(None).cast(cuts.schema["cuts"].dataType))
+    return (texts.join(cuts, "doc_id", "left").unionAll(none.select("doc_id", "text", "cuts")).withColumn("done", cut(F.when(touched, F.col("text")), F.col("cuts")))
             .select("doc_id", F.when(touched, F.col("done.kept")).otherwise(F.col("text").cast("binary")).alias("kept"),
-                    F.octet_length("text").cast("long").alias("n_bytes"), "done.n_removed", "done.n_spans"))
+                    length.alias("n_bytes"),
+                    F.coalesce("done.n_removed", F.lit(0)).alias("n_removed"), F.coalesce("done.n_spans", F.lit(0)).alias("n_spans")))
