@@ -1,7 +1,7 @@
 """Join near-duplicate texts by the Jaccard similarity of their word shingles.
 
 A text is the set of its distinct shingles; texts with one set are handled as one. Shingles
-are ordered by hash. Two sets that are similar enough share shingles among their first
+are ordered by length, the longest first, as long ones are rarely shared by chance. Two sets that are similar enough share shingles among their first
 ones, their prefixes; prefixes longer by two than needed share three.
 
 * Rare shingles are indexed singly: two sets that share three of them are compared.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import slots
@@ -35,22 +35,26 @@ RARE = 8  # sets that a shingle indexed singly may stand for
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each text as 48-bit hashes, in order, and the first place of each text.
-
-    A text of fewer words is one shingle; one without words has none."""
+    """The distinct shingles of each text as 52-bit hashes, the longest shingles first, and the first place of
+    each text. A text of fewer words is one shingle; one without words has none."""
     starts, ends, owner = word_spans(data, offsets)
     hashes = Rolling(data, lower=True).ranges(starts, ends)
-    found, of = grams(hashes, owner, words)
+    sizes = np.concatenate([[0], np.cumsum(ends - starts)])
     count = np.bincount(owner, minlength=len(offsets) - 1)
-    for n in range(1, words):  # the short texts, by their number of words
-        whole, text = grams(hashes, owner, n)
-        short = count[text] == n
-        found, of = np.concatenate([found, mix(whole[short] + np.uint64(n))]), np.concatenate([of, text[short]])
-    # One sort by text and hash; a piece of a batch has fewer than 2**16 texts.
-    keys = (of.astype(np.uint64) << np.uint64(48)) | (found >> np.uint64(16))
+    found, of = [], []
+    for n in range(words, 0, -1):  # fewer words only where a text has no more
+        prints, text = grams(hashes, owner, n)
+        size = len(hashes) - n + 1
+        bytes_ = (sizes[n:] - sizes[:max(0, size)])[owner[:max(0, size)] == owner[n - 1:]] if size > 0 else sizes[:0]
+        some = slice(None) if n == words else count[text] == n
+        short = np.uint64(63) - np.minimum(bytes_ * 2 // n, 63).astype(np.uint64)
+        found.append(((short << np.uint64(46)) | (mix(prints + np.uint64(n)) >> np.uint64(18)))[some])
+        of.append(text[some])
+    # One sort by text and shingle; a piece of a batch has fewer than 2**12 texts.
+    keys = (np.concatenate(of).astype(np.uint64) << np.uint64(52)) | np.concatenate(found)
     keys.sort()
     keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    return keys & np.uint64((1 << 48) - 1), np.searchsorted(keys >> np.uint64(48), np.arange(len(offsets)))
+    return keys & np.uint64((1 << 52) - 1), np.searchsorted(keys >> np.uint64(52), np.arange(len(offsets)))
 
 
 def levels(percent: int, largest: int) -> np.ndarray:
@@ -120,28 +124,31 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                 place = np.arange(len(shingles)) - np.repeat(first[:-1], sizes)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
-                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead))),
-                     _lists(*combinations(shingles, first, percent))], ["doc_id", "n_shingles", "set", "prefix", "combined"])
+                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead)))], ["doc_id", "n_shingles", "set", "prefix"])
 
     sets = docs.select("doc_id", "text").mapInArrow(index, schema_with(
-        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>", combined="array<long>")).checkpoint()
-    full = sets.where("n_shingles > 0")
+        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>")).checkpoint()
 
     def shared(postings: DataFrame) -> DataFrame:
         """Postings (key, set) of the keys that stand for several sets, with their number."""
-        postings = postings.distinct()
-        several = postings.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
-        return postings.join(several, "key")
+        return (postings.repartition("key").distinct()
+                .withColumn("sets", F.count("*").over(Window.partitionBy("key"))).where("sets > 1"))
 
-    singles = shared(full.select(F.explode("prefix").alias("key"), "set")).checkpoint()
+    singles = shared(sets.select(F.explode("prefix").alias("key"), "set")).checkpoint()
     rare = singles.where(F.col("sets") <= RARE).groupBy("key").agg(F.sort_array(F.collect_list("set")).alias("s"))
     pair = F.explode(F.flatten(F.transform("s", lambda a, i: F.transform(
         F.slice("s", i + 2, F.size("s")), lambda b: F.struct(a.alias("a"), b.alias("b"))))))
     near = rare.select(pair.alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("n")).where(F.col("n") >= more)
 
     common = singles.where(F.col("sets") > RARE).select("set").distinct()
-    lists = shared(full.select("set", "combined").join(common, "set", "left_semi")
-                   .select(F.explode("combined").alias("key"), "set")).checkpoint()
+    wanted = spark.sparkContext.broadcast(slots.build(common))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles, first, prints in _wanted_sets(batches, words, wanted.value):
+            keys, of = combinations(shingles, first, percent)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(prints, np.diff(of)).view(np.int64))], ["key", "set"])
+
+    lists = shared(docs.select("text").mapInArrow(combine, "key long, set long").join(common, "set", "left_semi").select("key", "set")).checkpoint()
     # The central set of a list is the one that shares most with others, over all its lists.
     ties = lists.groupBy("set").agg(F.sum("sets").alias("ties"))
     hubs = lists.join(ties, "set").groupBy("key").agg(F.max(F.struct("ties", "set"))["set"].alias("hub"))
@@ -173,6 +180,18 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
 
 
+def _wanted_sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The distinct sets of some texts that pass a filter: their shingles, the first place of each, and their hashes."""
+    for batch in batches:
+        for _, data, offsets in pieces(batch):
+            shingles, first = shingle_sets(data, offsets, words)
+            prints = _set_prints(shingles, first)
+            _, once = np.unique(prints, return_index=True)
+            once = once[slots.passes(wanted, prints[once]) & (np.diff(first)[once] > 0)]
+            held = [shingles[first[i]:first[i + 1]] for i in once]
+            yield np.concatenate([shingles[:0], *held]), np.cumsum([0, *map(len, held)]), prints[once]
+
+
 def _differences(hub: np.ndarray, other: np.ndarray, similar: bool, percent: int) -> np.ndarray:
     """The first of the shingles in which ``other`` differs from ``hub``: enough of them to share one with every
     set that is similar to ``other``, if one of the two is not similar to ``hub``. What ``other`` has
@@ -190,16 +209,9 @@ def _compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(slots.build(ends))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, data, offsets in pieces(batch):
-                shingles, first = shingle_sets(data, offsets, words)
-                prints = _set_prints(shingles, first)
-                wanted = np.flatnonzero(slots.passes(shared.value, prints) & (np.diff(first) > 0))
-                _, once = np.unique(prints[wanted], return_index=True)
-                wanted = wanted[once]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(prints[wanted].view(np.int64)),
-                     pa.array([_packed(shingles[first[i]:first[i + 1]]) for i in wanted], pa.binary())], ["set", "shingles"])
+        for shingles, first, prints in _wanted_sets(batches, words, shared.value):
+            packed = [_packed(shingles[a:b]) for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(packed, pa.binary())], ["set", "shingles"])
 
     found = (docs.select("text").mapInArrow(read, "set long, shingles binary")
              .join(ends.distinct(), "set", "left_semi").dropDuplicates(["set"]))
@@ -225,11 +237,11 @@ def _compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
 
 
 def _packed(shingles: np.ndarray) -> bytes:
-    """48-bit hashes in six bytes each."""
-    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+    """52-bit hashes in seven bytes each."""
+    return np.ascontiguousarray(shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7]).tobytes()
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    found = np.zeros((len(packed) // 6, 8), np.uint8)
-    found[:, :6] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
+    found = np.zeros((len(packed) // 7, 8), np.uint8)
+    found[:, :7] = np.frombuffer(packed, np.uint8).reshape(-1, 7)
     return found.view("<u8").ravel()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 PIECE_BYTES = 4 << 20  # text handled at once; one longer text is handled alone
-PIECE_TEXTS = (1 << 16) - 1  # texts handled at once
+PIECE_TEXTS = (1 << 12) - 1  # texts handled at once
 
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[0x20, *range(0x09, 0x0E)]] = True
