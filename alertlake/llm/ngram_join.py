@@ -2,10 +2,10 @@
 
 A text is the set of its distinct shingles; texts with one set are handled as one. Shingles
 are ordered by length, the longest first, as long ones are rarely shared by chance. Two sets that are similar enough share shingles among their first
-ones, their prefixes; prefixes longer by two than needed share three.
+ones, their prefixes; each one by which the prefixes are extended is one more that they share.
 
-* Rare shingles are indexed singly: two sets that share three of them are compared.
-* Sets with a frequent shingle in their prefix are indexed by combinations: all their shingles
+* Rare shingles are indexed singly: two sets that share enough of them are compared.
+* Sets that share enough of their prefix with others, a frequent shingle among it, are indexed by combinations: all their shingles
   are dealt by hash into more groups than two similar sets can differ in, so at least one group is
   the same in both. A shared combination of several shingles is rare but between near copies,
   however common each shingle is.
@@ -32,6 +32,7 @@ from alertlake.llm.texts import Rolling, grams, mix, pieces, schema_with, word_s
 from alertlake.session import ensure_checkpoint_dir
 
 RARE = 8  # sets that a shingle indexed singly may stand for
+SHARED = 16  # shingles that the prefixes of similar sets share, if they have so many
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +77,7 @@ def combinations(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple
     for up in (0, 1):
         level = np.searchsorted(steps, sizes, side="right") - 1 + up
         differ = np.append(steps, steps[-1] * 100 // percent + 1)[level + 1] * (100 - percent) // percent
-        groups = differ + 2 + differ // 4
+        groups = differ + 2 + differ // 8
         base = np.cumsum(groups) - groups
         spread = mix(shingles + np.uint64(7))
         at = base[of] + (spread % groups[of].astype(np.uint64)).astype(np.int64)
@@ -112,35 +113,38 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    more = min(3, max(1, percent // (100 - percent))) if percent < 100 else 1
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in pieces(batch):
                 shingles, first = shingle_sets(data, offsets, words)
                 sizes = np.diff(first)
-                ahead = np.minimum(sizes, sizes - -(-sizes * percent // 100) + more)
+                ahead = np.minimum(sizes, sizes - -(-sizes * percent // 100) + SHARED)
                 ahead = np.where(sizes > 0, ahead, 0)
                 place = np.arange(len(shingles)) - np.repeat(first[:-1], sizes)
+                least = np.clip(sizes * percent * percent // 10000, 1, SHARED)  # also if the other set is smaller
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
-                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead)))], ["doc_id", "n_shingles", "set", "prefix"])
+                    [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(least, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
+                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead)))], ["doc_id", "n_shingles", "least", "set", "prefix"])
 
     sets = docs.select("doc_id", "text").mapInArrow(index, schema_with(
-        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>")).checkpoint()
+        docs.select("doc_id"), n_shingles="long", least="long", set="long", prefix="array<long>")).checkpoint()
 
     def shared(postings: DataFrame) -> DataFrame:
         """Postings (key, set) of the keys that stand for several sets, with their number."""
         return (postings.repartition("key").distinct()
                 .withColumn("sets", F.count("*").over(Window.partitionBy("key"))).where("sets > 1"))
 
-    singles = shared(sets.select(F.explode("prefix").alias("key"), "set")).checkpoint()
-    rare = singles.where(F.col("sets") <= RARE).groupBy("key").agg(F.sort_array(F.collect_list("set")).alias("s"))
-    pair = F.explode(F.flatten(F.transform("s", lambda a, i: F.transform(
-        F.slice("s", i + 2, F.size("s")), lambda b: F.struct(a.alias("a"), b.alias("b"))))))
-    near = rare.select(pair.alias("p")).groupBy("p.a", "p.b").agg(F.count("*").alias("n")).where(F.col("n") >= more)
+    singles = shared(sets.select(F.explode("prefix").alias("key"), "set", "least")).checkpoint()
+    able = (singles.groupBy("set").agg(F.count("*").alias("n"), F.max("least").alias("least"), F.max("sets").alias("most"))
+            .where("n >= least").select("set", "most").checkpoint())
+    rare = (singles.where(F.col("sets") <= RARE).join(able.select("set"), "set", "left_semi")
+            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("set", "least"))).alias("s")))
+    pair = F.explode(F.flatten(F.transform("s", lambda a, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda b: F.struct(
+        a["set"].alias("a"), b["set"].alias("b"), F.least(a["least"], b["least"]).alias("least"))))))
+    near = rare.select(pair.alias("p")).groupBy("p.a", "p.b", "p.least").agg(F.count("*").alias("n")).where("n >= least")
 
-    common = singles.where(F.col("sets") > RARE).select("set").distinct()
+    common = able.where(F.col("most") > RARE).select("set")
     wanted = spark.sparkContext.broadcast(slots.build(common))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
