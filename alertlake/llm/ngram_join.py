@@ -122,27 +122,30 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                 ahead = np.minimum(sizes, sizes - -(-sizes * percent // 100) + SHARED)
                 ahead = np.where(sizes > 0, ahead, 0)
                 place = np.arange(len(shingles)) - np.repeat(first[:-1], sizes)
-                least = np.clip(sizes * percent * percent // 10000, 1, SHARED)  # also if the other set is smaller
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(least, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
-                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead)))], ["doc_id", "n_shingles", "least", "set", "prefix"])
+                    [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
+                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead)))], ["doc_id", "n_shingles", "set", "prefix"])
 
     sets = docs.select("doc_id", "text").mapInArrow(index, schema_with(
-        docs.select("doc_id"), n_shingles="long", least="long", set="long", prefix="array<long>")).checkpoint()
+        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>")).checkpoint()
 
     def shared(postings: DataFrame) -> DataFrame:
         """Postings (key, set) of the keys that stand for several sets, with their number."""
         return (postings.repartition("key").distinct()
                 .withColumn("sets", F.count("*").over(Window.partitionBy("key"))).where("sets > 1"))
 
-    singles = shared(sets.select(F.explode("prefix").alias("key"), "set", "least")).checkpoint()
-    able = (singles.groupBy("set").agg(F.count("*").alias("n"), F.max("least").alias("least"), F.max("sets").alias("most"))
-            .where("n >= least").select("set", "most").checkpoint())
+    # How many shingles the prefixes of a set and a similar one share, also if that is the smaller set.
+    least = F.least(F.greatest(F.floor(F.col("size") * percent * percent / 10000), F.lit(1)), F.lit(SHARED))
+    singles = shared(sets.select(F.explode("prefix").alias("key"), "set", F.col("n_shingles").alias("size"))).checkpoint()
+    able = (singles.groupBy("set", "size").agg(F.count("*").alias("n"), F.max("sets").alias("most"))
+            .where(F.col("n") >= least).select("set", "most").checkpoint())
     rare = (singles.where(F.col("sets") <= RARE).join(able.select("set"), "set", "left_semi")
-            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("set", "least"))).alias("s")))
-    pair = F.explode(F.flatten(F.transform("s", lambda a, i: F.transform(F.slice("s", i + 2, F.size("s")), lambda b: F.struct(
-        a["set"].alias("a"), b["set"].alias("b"), F.least(a["least"], b["least"]).alias("least"))))))
-    near = rare.select(pair.alias("p")).groupBy("p.a", "p.b", "p.least").agg(F.count("*").alias("n")).where("n >= least")
+            .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("size", "set"))).alias("s")))
+    # In order of size, so a pair's first set is the smaller one.
+    pair = F.explode(F.flatten(F.transform("s", lambda a, i: F.transform(
+        F.filter(F.slice("s", i + 2, F.size("s")), lambda b: b["size"] * percent <= a["size"] * 100),
+        lambda b: F.struct(a["set"].alias("a"), b["set"].alias("b"), a["size"].alias("size"))))))
+    near = rare.select(pair.alias("p")).groupBy("p.a", "p.b", "p.size").agg(F.count("*").alias("n")).where(F.col("n") >= least)
 
     common = able.where(F.col("most") > RARE).select("set")
     wanted = spark.sparkContext.broadcast(slots.build(common))
