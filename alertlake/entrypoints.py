@@ -603,49 +603,41 @@ _START = ("(SELECT CASE WHEN COUNT(*) = 0 THEN DATE '2017-01-13' ELSE MAX(last_c
 _END = "(SELECT CAST(MAX(date) AS DATE) FROM crimes)"
 
 
+# The part of the day of each hour from 0 to 23; any other hour is late night.
+_PARTS_OF_DAY = """[
+  'late night', 'late night', 'late night', 'late night',
+  'early morning', 'early morning', 'early morning', 'early morning',
+  'morning', 'morning', 'late night', 'morning',
+  'afternoon', 'afternoon', 'afternoon', 'afternoon',
+  'late afternoon', 'late afternoon', 'late afternoon', 'morning',
+  'evening', 'evening', 'evening', 'evening']"""
+_PART_OF_DAY = f"IF(hour BETWEEN 0 AND 23, {_PARTS_OF_DAY}[hour + 1], 'late night')"
+
+# Homicides by the hour, and the count of the busiest hour of each day, street, district and ward.
+_HOMICIDES_BY_HOUR = """
+  SELECT date::DATE AS on_day, hour(date) AS at_hour, regexp_replace(substr(block, 6), '^\\s+', '') AS street,
+         district AS in_district, ward AS in_ward, count(*) AS killed
+  FROM crimes WHERE primary_type = 'HOMICIDE' GROUP BY ALL"""
+_BUSIEST_HOUR = f"""
+  SELECT on_day, street, in_district, in_ward, max(killed) AS killed
+  FROM ({_HOMICIDES_BY_HOUR}) GROUP BY ALL"""
+_SAME_STREET_AND_DAY = ("(event_date, substr(alert.block, 6), alert.district, alert.ward)"
+                        " = (on_day, street, in_district, in_ward)")
+
+
 def _enrich_sql(start: str, end: str) -> str:
-    """The enrichment written as join first, then group, then dedup."""
-    raw_keys = ", ".join(f"m.{c}" for c in RAW_SCHEMA.fieldNames())
-    order = ", ".join(f"{c} ASC NULLS LAST" for c in RAW_SCHEMA.fieldNames()
-                      if c not in ("unique_id", "server_timestamp"))
+    """The latest load of each alert of a window, looked up in the busiest hours."""
+    ties = ", ".join(f"{c} NULLS LAST" for c in RAW_SCHEMA.fieldNames() if c not in ("unique_id", "server_timestamp"))
     return f"""
-WITH counts AS (
-  SELECT CAST(date AS DATE) AS date,
-         CASE WHEN primary_type = 'HOMICIDE' THEN hour(date) END AS event_hour,
-         CASE WHEN primary_type = 'HOMICIDE' THEN regexp_replace(substr(block, 6), '^\\s+', '') END AS block,
-         CASE WHEN primary_type = 'HOMICIDE' THEN district END AS district,
-         CASE WHEN primary_type = 'HOMICIDE' THEN ward END AS ward,
-         SUM(CASE WHEN primary_type = 'HOMICIDE' THEN 1 ELSE 0 END) AS homicides
-  FROM crimes WHERE CAST(date AS DATE) >= {start}
-  GROUP BY 1, 2, 3, 4, 5
-), main AS (
-  SELECT *, substr(block, 6) AS street FROM raw_alerts WHERE event_date BETWEEN {start} AND {end}
-), gross AS (
-  SELECT {raw_keys}, MAX(t.block) AS matched_street,
-         CASE WHEN MIN(t.homicides) IS NULL THEN 0 ELSE MAX(t.homicides) END AS homicides
-  FROM main m LEFT JOIN counts t
-    ON m.event_date = t.date AND m.street = t.block AND m.district = t.district AND m.ward = t.ward
-  GROUP BY {raw_keys}
-), dedup AS (
-  SELECT * FROM gross
-  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST, {order}) = 1
-)
-SELECT unique_id AS event_id, timestamp AS event_time, event_date,
-       CAST(year(event_date) AS BIGINT) AS event_year, month AS event_month,
-       CAST(day(event_date) AS BIGINT) AS event_day_of_month, day_of_week AS event_day_of_week,
-       CASE WHEN day_of_week IN (1, 2, 3, 4, 5) THEN 'weekday' ELSE 'weekend' END AS day_type,
-       hour AS hour_of_day,
-       CASE WHEN hour IN (4, 5, 6, 7) THEN 'early morning'
-            WHEN hour IN (8, 9, 11, 19) THEN 'morning'
-            WHEN hour IN (12, 13, 14, 15) THEN 'afternoon'
-            WHEN hour IN (16, 17, 18) THEN 'late afternoon'
-            WHEN hour IN (20, 21, 22, 23) THEN 'evening'
-            ELSE 'late night' END AS hour_category,
+FROM (FROM raw_alerts WHERE event_date >= {start} AND event_date <= {end}
+      QUALIFY 1 = row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST, {ties})) AS alert
+LEFT JOIN ({_BUSIEST_HOUR}) ON {_SAME_STREET_AND_DAY} AND on_day >= {start}
+SELECT unique_id AS event_id, timestamp AS event_time, event_date, year(event_date)::BIGINT AS event_year, month AS event_month,
+       day(event_date)::BIGINT AS event_day_of_month, day_of_week AS event_day_of_week,
+       IF(day_of_week BETWEEN 1 AND 5, 'weekday', 'weekend') AS day_type, hour AS hour_of_day, {_PART_OF_DAY} AS hour_category,
        incident_type_description AS event_type, rounds AS rounds_fired, community_area AS neighbourhood,
-       CASE WHEN matched_street IS NULL THEN block ELSE matched_street END AS block,
-       ward, district, illinois_house_district, illinois_senate_district, zip_code, latitude, longitude,
-       CAST(homicides AS BIGINT) AS homicides, homicides > 0 AS is_homicide
-FROM dedup"""
+       coalesce(street, block) AS block, ward, district, illinois_house_district, illinois_senate_district, zip_code,
+       latitude, longitude, coalesce(killed, 0)::BIGINT AS homicides, killed IS NOT NULL AS is_homicide"""
 
 
 ENRICHED_WINDOW_SQL = _enrich_sql(_START, _END)
@@ -680,14 +672,11 @@ FROM dedup a LEFT JOIN counts c
  AND a.district = c.district AND a.ward = c.ward"""
 
 HOURLY_HOMICIDE_COUNTS_SQL = f"""
-SELECT CAST(date AS DATE) AS date,
-       CAST(CASE WHEN primary_type = 'HOMICIDE' THEN hour(date) END AS BIGINT) AS event_hour,
-       CASE WHEN primary_type = 'HOMICIDE' THEN regexp_replace(substr(block, 6), '^\\s+', '') END AS block,
-       CASE WHEN primary_type = 'HOMICIDE' THEN district END AS district,
-       CASE WHEN primary_type = 'HOMICIDE' THEN ward END AS ward,
-       CAST(SUM(CASE WHEN primary_type = 'HOMICIDE' THEN 1 ELSE 0 END) AS BIGINT) AS homicides
-FROM crimes WHERE CAST(date AS DATE) >= DATE '2017-01-13'
-GROUP BY 1, 2, 3, 4, 5"""
+SELECT on_day AS date, at_hour::BIGINT AS event_hour, street AS block, in_district AS district, in_ward AS ward, killed::BIGINT AS homicides
+FROM ({_HOMICIDES_BY_HOUR}) WHERE on_day >= DATE '2017-01-13'
+UNION ALL
+SELECT DISTINCT date::DATE, NULL::BIGINT, NULL, NULL::BIGINT, NULL::BIGINT, 0::BIGINT
+FROM crimes WHERE primary_type IS DISTINCT FROM 'HOMICIDE' AND date >= DATE '2017-01-13'"""
 
 LATEST_ROW_PER_ALERT_SQL = f"""
 SELECT {_RAW_COLS} FROM raw_alerts
@@ -783,19 +772,12 @@ SELECT {", ".join(c for c in RAW_SCHEMA.fieldNames() if c != "area")} FROM raw_a
 CRIMES_SQL = f"SELECT {', '.join(CRIMES_SCHEMA.fieldNames())} FROM crimes"
 
 HOURLY_FANOUT_SQL = f"""
-WITH counts AS ({HOURLY_HOMICIDE_COUNTS_SQL})
-SELECT r.unique_id, r.event_date, substr(r.block, 6) AS street, r.district, r.ward, r.server_timestamp,
-       c.event_hour, c.homicides
-FROM raw_alerts r LEFT JOIN counts c
-  ON r.event_date = c.date AND substr(r.block, 6) = c.block AND r.district = c.district AND r.ward = c.ward"""
+SELECT unique_id, event_date, substr(block, 6) AS street, district, ward, server_timestamp, at_hour::BIGINT AS event_hour, killed::BIGINT AS homicides
+FROM raw_alerts AS alert LEFT JOIN ({_HOMICIDES_BY_HOUR}) AS found ON {_SAME_STREET_AND_DAY.replace("street", "found.street")}"""
 
 COLLAPSED_FANOUT_SQL = f"""
-WITH counts AS ({HOURLY_HOMICIDE_COUNTS_SQL})
-SELECT {", ".join(f"r.{c}" for c in RAW_SCHEMA.fieldNames())},
-       CAST(CASE WHEN MIN(c.homicides) IS NULL THEN 0 ELSE MAX(c.homicides) END AS BIGINT) AS homicides
-FROM raw_alerts r LEFT JOIN counts c
-  ON r.event_date = c.date AND substr(r.block, 6) = c.block AND r.district = c.district AND r.ward = c.ward
-GROUP BY {", ".join(f"r.{c}" for c in RAW_SCHEMA.fieldNames())}"""
+SELECT DISTINCT alert.*, coalesce(killed, 0)::BIGINT AS homicides
+FROM (SELECT {_RAW_COLS} FROM raw_alerts) AS alert LEFT JOIN ({_BUSIEST_HOUR}) ON {_SAME_STREET_AND_DAY}"""
 
 DISTINCT_RAW_SQL = f"SELECT DISTINCT {_RAW_COLS} FROM raw_alerts"
 
@@ -939,21 +921,11 @@ DAY_TYPES_SQL = """
 SELECT unique_id, day_of_week, CASE WHEN day_of_week IN (1, 2, 3, 4, 5) THEN 'weekday' ELSE 'weekend' END AS day_type
 FROM raw_alerts"""
 
-HOUR_CATEGORIES_SQL = """
-SELECT unique_id, hour,
-       CASE WHEN hour IN (4, 5, 6, 7) THEN 'early morning'
-            WHEN hour IN (8, 9, 11, 19) THEN 'morning'
-            WHEN hour IN (12, 13, 14, 15) THEN 'afternoon'
-            WHEN hour IN (16, 17, 18) THEN 'late afternoon'
-            WHEN hour IN (20, 21, 22, 23) THEN 'evening'
-            ELSE 'late night' END AS hour_category
-FROM raw_alerts"""
+HOUR_CATEGORIES_SQL = f"SELECT unique_id, hour, {_PART_OF_DAY} AS hour_category FROM raw_alerts"
 
 MATCHED_BLOCKS_SQL = f"""
-WITH counts AS (SELECT DISTINCT date, block, district, ward FROM ({HOURLY_HOMICIDE_COUNTS_SQL}) WHERE block IS NOT NULL)
-SELECT r.unique_id, r.block, CASE WHEN c.block IS NULL THEN r.block ELSE c.block END AS block_out
-FROM raw_alerts r LEFT JOIN counts c
-  ON r.event_date = c.date AND substr(r.block, 6) = c.block AND r.district = c.district AND r.ward = c.ward"""
+SELECT unique_id, block, IF(EXISTS (FROM ({_BUSIEST_HOUR}) WHERE {_SAME_STREET_AND_DAY}), substr(block, 6), block) AS block_out
+FROM raw_alerts AS alert"""
 
 POSITIVE_FLAGS_SQL = "SELECT event_id, homicides, COALESCE(homicides > 0, false) AS flag FROM alert_history"
 

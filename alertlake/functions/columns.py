@@ -16,11 +16,11 @@ INT32_MIN = -2147483648
 INT32_MAX = 2147483647
 
 # Feed event time: yyyy-MM-ddTHH:mm:ss with an optional fraction of up to 6 digits.
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # Decimal number text: optional surrounding spaces, sign, fraction and exponent.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-COMPACT_DAY_PATTERN = r"^\d{8}$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+COMPACT_DAY_PATTERN = r"^\d{8}\z"
 NULL_PARTITION_MARKER = "__NULL__"
 
 # Weekday codes of the feed (1 = Sunday) that count as weekdays.
@@ -98,7 +98,7 @@ def street_key(c: str | Column, trim: bool = False) -> Column:
     removes all leading white space, as crime keys do.
     """
     s = F.substr(_col(c), F.lit(6))
-    return F.regexp_replace(s, r"^\s+", "") if trim else s
+    return F.regexp_replace(s, r"(?U)^\s+", "") if trim else s
 
 
 def day_type(c: str | Column, codes: Sequence[int] = WEEKDAY_CODES) -> Column:
@@ -134,8 +134,10 @@ def geo_point(lon: str | Column, lat: str | Column) -> Column:
 
 def first_coordinate(c: str | Column) -> Column:
     """Element 0 of ``coordinates`` in a GeoJSON point text, as a number."""
-    arr = F.from_json(_col(c), "struct<coordinates:array<double>>")
-    return F.get(arr["coordinates"], 0)
+    # In a list of its own, the text must be one whole value: what follows it shows as a second or spoils the list.
+    whole = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<struct<coordinates:array<string>>>",
+                        {"allowSingleQuotes": "false"})
+    return F.when(F.size(whole) == 1, F.get(F.get(whole, 0)["coordinates"], 0).try_cast("double"))
 
 
 def partition_id(c: str | Column) -> Column:

@@ -56,7 +56,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line: str = "line") -> D
     n_fields = F.size(F.split(unquoted, ",", -1))
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     fields = F.from_csv(text, text_schema.simpleString(),
-                        {"nullValue": NULL_TOKEN, "mode": "PERMISSIVE",
+                        {"nullValue": NULL_TOKEN, "mode": "PERMISSIVE", "escape": '"',
                          "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     parsed = lines.withColumn("_f", fields)
     typed = {}

@@ -44,8 +44,10 @@ class FileSystem:
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._Path(path))
 
-    def rename(self, src: str, dst: str) -> bool:
-        return bool(self._fs.rename(self._Path(src), self._Path(dst)))
+    def rename(self, src: str, dst: str) -> None:
+        """Move a file or folder. Stores report some failures as a result only; they raise here."""
+        if not self._fs.rename(self._Path(src), self._Path(dst)):
+            raise OSError(f"could not rename {src} to {dst}")
 
     def delete(self, path: str) -> bool:
         return bool(self._fs.delete(self._Path(path), True))
