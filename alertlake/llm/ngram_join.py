@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from alertlake.llm import slots
 from alertlake.llm.components import connected_components
+from alertlake.llm.saved import saved
 from alertlake.llm.texts import Rolling, grams, mix, pieces, schema_with, word_spans
 from alertlake.session import ensure_checkpoint_dir
 
@@ -126,8 +127,8 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                     [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
                      _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead)))], ["doc_id", "n_shingles", "set", "prefix"])
 
-    sets = docs.select("doc_id", "text").mapInArrow(index, schema_with(
-        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>")).checkpoint()
+    sets = saved(docs.select("doc_id", "text").mapInArrow(index, schema_with(
+        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>")), "shingle-sets")
 
     def shared(postings: DataFrame) -> DataFrame:
         """Postings (key, set) of the keys that stand for several sets, with their number."""
@@ -136,7 +137,7 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
     # How many shingles the prefixes of a set and a similar one share, also if that is the smaller set.
     least = F.least(F.greatest(F.floor(F.col("size") * percent * percent / 10000), F.lit(1)), F.lit(SHARED))
-    singles = shared(sets.select(F.explode("prefix").alias("key"), "set", F.col("n_shingles").alias("size"))).checkpoint()
+    singles = saved(shared(sets.select(F.explode("prefix").alias("key"), "set", F.col("n_shingles").alias("size"))), "shingles")
     able = (singles.groupBy("set", "size").agg(F.count("*").alias("n"), F.max("sets").alias("most"))
             .where(F.col("n") >= least).select("set", "most").checkpoint())
     rare = (singles.where(F.col("sets") <= RARE).join(able.select("set"), "set", "left_semi")
@@ -155,13 +156,13 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             keys, of = combinations(shingles, first, percent)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(prints, np.diff(of)).view(np.int64))], ["key", "set"])
 
-    lists = shared(docs.select("text").mapInArrow(combine, "key long, set long").join(common, "set", "left_semi").select("key", "set")).checkpoint()
+    lists = saved(shared(docs.select("text").mapInArrow(combine, "key long, set long").join(common, "set", "left_semi").select("key", "set")), "combinations")
     # The central set of a list is the one that shares most with others, over all its lists.
     ties = lists.groupBy("set").agg(F.sum("sets").alias("ties"))
     hubs = lists.join(ties, "set").groupBy("key").agg(F.max(F.struct("ties", "set"))["set"].alias("hub"))
     stars = lists.join(hubs, "key").where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"))
-    compared = _compare(docs, near.select("a", "b", F.lit(False).alias("star")).unionAll(stars.select("*", F.lit(True)))
-                        .groupBy("a", "b").agg(F.max("star").alias("star")), words, percent).checkpoint()
+    compared = saved(_compare(docs, near.select("a", "b", F.lit(False).alias("star")).unionAll(stars.select("*", F.lit(True)))
+                        .groupBy("a", "b").agg(F.max("star").alias("star")), words, percent), "compared-sets")
     links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
 

@@ -1,0 +1,15 @@
+"""Intermediate tables in the shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from alertlake.session import work_dir
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a table as Parquet to the session's shared folder and read it from there. What follows then
+    survives lost executors without computing it again; Parquet takes a fraction of a checkpoint's room."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
