@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-PIECE_BYTES = 4 << 20  # text handled at once; one longer text is handled alone
+PIECE_BYTES = 1 << 20  # text handled at once; one longer text is handled alone
 PIECE_TEXTS = (1 << 12) - 1  # texts handled at once
 
 _BREAK = np.zeros(256, dtype=bool)

@@ -139,7 +139,7 @@ def test_mix_keeps_to_targets(spark):
 
 
 def test_line_dedup_removes_later_copies_only(docs, rows, spark):
-    shared = "\n".join(prose(s, 12) for s in range(20, 32))
+    shared = "\n".join(prose(s, 12) for s in range(200, 240))
     own = [f"{prose(40 + i, 9)}\n{prose(60 + i, 9)}\n{shared}\n{prose(80 + i, 9)}" for i in range(3)]
     got = by_id(line_dedup.dedup_lines(spark.createDataFrame(list(enumerate([*own, own[0], None, ""])), "doc_id long, text string"), least=1))
     assert got[0] == (own[0], 0) and got[3][0] == "" and got[4] == (None, 0) and got[5] == ("", 0)
