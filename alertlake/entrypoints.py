@@ -282,7 +282,6 @@ def merge_upsert(spark, folder):
     clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
     source = enrich.enrich_events(raw_alerts(spark, folder), crimes(spark, folder), start, end)
     curate_plan.upsert_window(spark, clean.path, source, start, end, "merge-upsert")
-    clean.finish("merge-upsert")
     return clean.read()
 
 

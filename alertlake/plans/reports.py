@@ -19,6 +19,7 @@ from alertlake.operators.projection import missing_fields
 from alertlake.plans.enrich import daily_counts, dedup_alerts
 from alertlake.schemas import CLEAN_COLUMNS, KEPT_FEED_COLUMNS, RAW_COLUMNS
 from alertlake.session import ensure_checkpoint_dir
+from alertlake.sources.tables import NULL_PARTITION
 
 
 def _complete_flag() -> F.Column:
@@ -203,15 +204,14 @@ def repair_table(clean_table) -> list:
     Only ids stored more than once are ranked: they are found by one partially
     aggregated pass over ``event_id`` (kept in the checkpoint folder, since three
     steps reuse it), so the full rows shuffled are those of repeated ids alone."""
+    clean_table.recover()
     df = clean_table.read()
     ensure_checkpoint_dir(clean_table.spark)
     repeated = (df.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
                 .where(F.col("_n") > 1).select("event_id")).checkpoint()
     repeated_rows = df.join(repeated, "event_id", "left_semi")
     days = [r[0] for r in repeated_rows.select("event_date").distinct().collect()]
-    key = "repair-duplicate-ids"
     if not days:
-        clean_table.finish(key)
         return []
     non_null = [d for d in days if d is not None]
     cond = F.col("event_date").isin(*non_null) if non_null else F.lit(False)
@@ -219,15 +219,8 @@ def repair_table(clean_table) -> list:
         cond = cond | F.col("event_date").isNull()
     others = df.where(cond).join(repeated, "event_id", "left_anti")
     rewritten = others.unionByName(repair_duplicate_ids(repeated_rows))
-    attempt = clean_table.completed_attempt(key) or clean_table.stage(rewritten, key)
-    staged_parts = clean_table.publish_partitions(attempt)
-    for name, value in clean_table.partition_dirs().items():
-        if name in staged_parts:
-            continue
-        if (value == "__HIVE_DEFAULT_PARTITION__" and None in days) or (
-                value != "__HIVE_DEFAULT_PARTITION__" and dt.date.fromisoformat(value) in non_null):
-            clean_table.retire(attempt, name)
-    clean_table.finish(key)
+    clean_table.replace_partitions(rewritten, [NULL_PARTITION if d is None else d.isoformat() for d in days],
+                                   "repair-duplicate-ids")
     return sorted(non_null)
 
 

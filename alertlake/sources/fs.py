@@ -17,6 +17,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._IOUtils = jvm.org.apache.commons.io.IOUtils
         self._ArrayUtils = jvm.org.apache.commons.lang3.ArrayUtils
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(path).getFileSystem(conf)
@@ -54,3 +55,15 @@ class FileSystem:
 
     def touch(self, path: str) -> None:
         self._fs.create(self._Path(path), True).close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file of ASCII text."""
+        out = self._fs.create(self._Path(path), True)
+        out.writeBytes(text)
+        out.close()
+
+    def read_text(self, path: str) -> str:
+        source = self._fs.open(self._Path(path))
+        text = self._IOUtils.toString(source, "UTF-8")
+        source.close()
+        return text

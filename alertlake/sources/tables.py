@@ -4,29 +4,30 @@ A table is a folder of Parquet files partitioned by one date column
 (``col=yyyy-MM-dd`` sub-folders, ``__HIVE_DEFAULT_PARTITION__`` for NULL). Its
 schema is always passed in, so an empty or missing table reads as zero rows.
 
-Writes are staged under ``<table>/_staging/<run key>/`` (invisible to readers,
+Writes are staged under ``<table>/_staging/`` (invisible to readers,
 which skip ``_``-prefixed paths) and published only once the staged write has
-completed:
+completed. Before its first move, a publish records all that it will do in one
+file under ``_publishing/``:
 
-* ``append`` moves the staged files into their partition folders;
-* ``replace_window`` records the staged partition folders in a manifest, swaps
-  each into the table in place of the old folder, then takes out window
-  partitions left empty. The data is written once, by the staging write; the
-  publish only renames folders.
+* an append moves the staged files into their partition folders;
+* a replacement swaps each staged partition folder into the table in place of
+  the old one, and takes out the partitions that the staged rows leave empty.
+
+Every job that writes first calls ``recover``, which finishes a publish that an
+earlier run had begun, whatever run that was. Until then ``read`` shows none of
+a half-moved append. A staged write whose publish had not begun is never
+published; the job computes it anew. A table has one writer at a time.
 
 Superseded day folders are never deleted: they move to ``_replaced/<attempt>/``
 in the table folder, where readers do not look, and stay there for rollback
 until the table's owner purges them.
-
-A run stopped at any point is finished by rerunning it with the same run key:
-a completed staged write is published again (publishing is idempotent: folders
-already moved are no longer in staging and the manifest still names them), an
-incomplete one was never visible and is written anew.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -40,7 +41,8 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STAGING = "_staging"
 REPLACED = "_replaced"
 COMMITS = "_commits"
-SUCCESS = "_SUCCESS"
+PUBLISHING = "_publishing"
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")  # one write gives all its files one id
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -73,7 +75,14 @@ class Table:
         if not self.has_data_files():
             return empty_frame(self.spark, self.schema)
         df = self.spark.read.schema(self.schema).parquet(self.path)
-        return df.select(*self.schema.fieldNames())
+        return self._whole_batches(df).select(*self.schema.fieldNames())
+
+    def _whole_batches(self, df: DataFrame) -> DataFrame:
+        """Leave out the rows of appends that are not fully moved in yet."""
+        for plan in self._begun():
+            if plan["write_id"]:
+                df = df.where(~F.col("_metadata.file_name").contains(plan["write_id"]))
+        return df
 
     def read_window(self, start: dt.date, end: dt.date) -> DataFrame:
         """The rows dated in [start, end], reading only those day partitions: the
@@ -85,7 +94,7 @@ class Table:
         if not paths:
             return empty_frame(self.spark, self.schema)
         df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return df.select(*self.schema.fieldNames()).where(
+        return self._whole_batches(df).select(*self.schema.fieldNames()).where(
             F.col(self.partition_by).between(F.lit(start), F.lit(end)))
 
     def partition_dirs(self) -> dict[str, str]:
@@ -122,27 +131,66 @@ class Table:
 
     def write_if_empty(self, df: DataFrame, run_key: str | None = None) -> None:
         """First load: refuse a target that already holds rows."""
+        self.recover()
         if self.has_data_files() and not self.is_empty():
             raise ValueError(f"table {self.path} already holds rows")
         self.append(df, run_key)
 
-    def _staging_root(self, run_key: str) -> str:
-        return f"{self.path}/{STAGING}/{run_key}"
-
-    def completed_attempt(self, run_key: str) -> str | None:
-        """The staged write of ``run_key`` that completed, if any."""
-        root = self._staging_root(run_key)
-        for name in sorted(self.fs.list_dirs(root)):
-            if self.fs.exists(f"{root}/{name}/{SUCCESS}"):
-                return f"{root}/{name}"
-        return None
-
-    def stage(self, df: DataFrame, run_key: str, tag: str = "") -> str:
+    def stage(self, df: DataFrame, run_key: str) -> str:
         """Write ``df`` to a new staging attempt of ``run_key``."""
-        attempt = f"{self._staging_root(run_key)}/{tag}{uuid.uuid4().hex}"
+        attempt = f"{self.path}/{STAGING}/{run_key}-{uuid.uuid4().hex}"
         self._writer(df.select(*self.schema.fieldNames())).mode("errorifexists").parquet(attempt)
         return attempt
 
+    def _begun(self) -> list[dict]:
+        """What each publish that has begun and not ended is to do."""
+        root = f"{self.path}/{PUBLISHING}"
+        return [json.loads(self.fs.read_text(f"{root}/{name}"))
+                for name in sorted(self.fs.list_files(root)) if name.endswith(".json")]
+
+    def recover(self) -> None:
+        """Finish every publish that a stopped run had begun. What is left of that run's
+        staging folder stays, with the record of its publish, for the table's owner."""
+        for plan in self._begun():
+            self._carry_out(plan)
+            self.fs.rename(self._record(plan), f"{self.path}/{plan['attempt']}/_published.json")
+
+    def _record(self, plan: dict) -> str:
+        return f"{self.path}/{PUBLISHING}/{plan['attempt'].rsplit('/', 1)[1]}.json"
+
+    def _publish(self, attempt: str, swap: bool, emptied: Iterable[str] = (), commit: str | None = None) -> None:
+        """Record what this publish will do, do it, and drop the staging attempt."""
+        write_id = None
+        if not swap:
+            inside = [attempt, *(f"{attempt}/{name}" for name in self.fs.list_dirs(attempt)[:1])]
+            found = [m for folder in inside for name in self.fs.list_files(folder) if (m := _WRITE_ID.match(name))]
+            write_id = found[0].group(1) if found else None
+        plan = {"attempt": attempt[len(self.path) + 1:], "swap": swap, "emptied": sorted(emptied),
+                "write_id": write_id, "commit": commit}
+        record = self._record(plan)
+        self.fs.write_text(f"{record}.new", json.dumps(plan))
+        self.fs.rename(f"{record}.new", record)
+        self._carry_out(plan)
+        self.fs.delete(record)
+        self.fs.delete(attempt)
+
+    def _carry_out(self, plan: dict) -> None:
+        """Make the moves of a publish that are not made yet."""
+        attempt = f"{self.path}/{plan['attempt']}"
+        if plan["swap"]:
+            for name in sorted(self.fs.list_dirs(attempt)):
+                if name.startswith(f"{self.partition_by}="):
+                    if self.fs.exists(f"{self.path}/{name}"):
+                        self._retire(attempt, name)
+                    self.fs.rename(f"{attempt}/{name}", f"{self.path}/{name}")
+            for name in plan["emptied"]:
+                if self.fs.exists(f"{self.path}/{name}"):
+                    self._retire(attempt, name)
+        else:
+            self._move_staged_files(attempt)
+        if plan["commit"]:
+            self.fs.touch(f"{self.path}/{COMMITS}/{plan['commit']}")
+
     def _move_staged_files(self, attempt: str) -> None:
         """Move a staged batch's files into the table. A partition the table does
         not have yet moves as one folder; otherwise file by file. Files already
@@ -161,26 +209,11 @@ class Table:
                     if not file.startswith(("_", ".")):
                         self.fs.rename(f"{attempt}/{name}/{file}", f"{self.path}/{name}/{file}")
 
-    def finish(self, run_key: str) -> None:
-        """Drop the staging folder of a run once everything after it is done. The
-        completion markers go first, so a folder left half deleted by a stop is
-        never taken for a completed write."""
-        root = self._staging_root(run_key)
-        for name in self.fs.list_dirs(root):
-            self.fs.delete(f"{root}/{name}/{SUCCESS}")
-        self.fs.delete(root)
-
     def committed(self, run_key: str) -> bool:
         return self.fs.exists(f"{self.path}/{COMMITS}/{run_key}")
 
-    def note_commit(self, run_key: str, facts: dict[str, str]) -> None:
-        """Record that ``run_key`` published, with a few short facts about it,
-        as an empty marker file whose name carries them."""
-        text = "~".join(f"{k}={v}" for k, v in facts.items())
-        self.fs.touch(f"{self.path}/{COMMITS}/{run_key}~{text}")
-
     def commit_note(self, run_key: str) -> dict[str, str] | None:
-        """The facts recorded by ``note_commit`` for ``run_key``, if it published."""
+        """The facts that ``append_staged`` recorded for ``run_key``, if it published."""
         prefix = f"{run_key}~"
         for name in self.fs.list_files(f"{self.path}/{COMMITS}"):
             if name.startswith(prefix):
@@ -190,85 +223,50 @@ class Table:
     def append(self, df: DataFrame, run_key: str | None = None, exactly_once: bool = False) -> bool:
         """Append ``df`` as one batch, publishing it only after it is fully written.
 
-        With a ``run_key``, a rerun after a stop publishes the completed staged
-        batch instead of writing a new one. With ``exactly_once``, the key is
-        also recorded once published, and a replay of that key appends nothing.
-        Returns whether this call published the batch."""
+        With ``exactly_once``, the ``run_key`` is recorded with the publish, and a
+        replay of that key appends nothing. Returns whether this call appended."""
+        self.recover()
         key = run_key or f"append-{uuid.uuid4().hex}"
         if exactly_once and self.committed(key):
             return False
-        attempt = self.completed_attempt(key) or self.stage(df, key)
-        self._move_staged_files(attempt)
-        if exactly_once:
-            self.fs.touch(f"{self.path}/{COMMITS}/{key}")
-        self.finish(key)
+        self._publish(self.stage(df, key), swap=False, commit=key if exactly_once else None)
         return True
 
+    def append_staged(self, attempt: str, run_key: str, facts: dict[str, str]) -> None:
+        """Append a staged batch and record with it that ``run_key`` published, with a
+        few short facts, as an empty marker file whose name carries them."""
+        text = "~".join(f"{k}={v}" for k, v in facts.items())
+        self._publish(attempt, swap=False, commit=f"{run_key}~{text}")
+
     def read_staged(self, attempt: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(attempt).select(*self.schema.fieldNames())
 
-    def record_manifest(self, attempt: str) -> set[str]:
-        """The partition folders of a completed staged write, recorded in the
-        attempt before the first one is moved, so a rerun knows them all."""
-        root = f"{attempt}/_partitions"
-        if not self.fs.exists(f"{root}/_complete"):
-            for name in self.fs.list_dirs(attempt):
-                if name.startswith(f"{self.partition_by}="):
-                    self.fs.touch(f"{root}/{name}")
-            self.fs.touch(f"{root}/_complete")
-        return {n for n in self.fs.list_files(root) if not n.startswith("_")}
-
-    def retire(self, attempt: str, name: str) -> None:
+    def _retire(self, attempt: str, name: str) -> None:
         """Move a partition folder aside into ``_replaced/<attempt id>/`` in the
         table folder. Readers skip ``_``-prefixed folders, so the day leaves the
         table; its files stay there for rollback until the owner purges them."""
-        root = f"{self.path}/{REPLACED}/{attempt.rstrip('/').rsplit('/', 1)[1]}"
+        root = f"{self.path}/{REPLACED}/{attempt.rsplit('/', 1)[1]}"
         self.fs.mkdirs(root)
         self.fs.rename(f"{self.path}/{name}", f"{root}/{name.replace('=', '-')}")
 
-    def publish_partitions(self, attempt: str) -> set[str]:
-        """Swap each staged partition folder into the table in place of the old
-        one: the old folder is retired and the staged one renamed into its place,
-        so a day is absent only between two renames. Returns the names of all
-        partitions the attempt staged."""
-        parts = self.record_manifest(attempt)
+    def replace_partitions(self, df: DataFrame, values: Iterable[str], run_key: str) -> None:
+        """Replace the partitions of these values with ``df``, which holds all their rows to
+        be. Call ``recover`` before reading what ``df`` is made from."""
+        attempt = self.stage(df, run_key)
+        staged = set(self.fs.list_dirs(attempt))
         self.create()
-        for name in sorted(parts):
-            src = f"{attempt}/{name}"
-            if self.fs.exists(src):
-                if self.fs.exists(f"{self.path}/{name}"):
-                    self.retire(attempt, name)
-                self.fs.rename(src, f"{self.path}/{name}")
-        return parts
-
-    def publish_window(self, attempt: str, start: dt.date, end: dt.date) -> None:
-        """Replace the partitions of [start, end] with the staged rows, and remove
-        window partitions that the staged rows leave empty."""
-        staged_parts = self.publish_partitions(attempt)
-        for name, value in self.partition_dirs().items():
-            if value == NULL_PARTITION or name in staged_parts:
-                continue
-            if start <= dt.date.fromisoformat(value) <= end:
-                self.retire(attempt, name)
-
-    def replace_window(self, df: DataFrame | None, start: dt.date, end: dt.date, run_key: str) -> str:
-        """Replace the window's partitions with ``df`` (rows dated in the window).
-
-        The new window is staged first, so a stopped run republishes the same
-        rows on rerun instead of recomputing from a half-published table. With
-        ``df`` None, the completed staged window of ``run_key`` is published.
-        Returns the staged attempt, which names this run's write."""
-        attempt = self.completed_attempt(run_key)
-        if attempt is None:
-            if df is None:
-                raise ValueError(f"no staged window for {run_key}")
-            attempt = self.stage(df, run_key)
-        self.publish_window(attempt, start, end)
-        return attempt
+        old = {f"{self.partition_by}={value}" for value in values} & set(self.partition_dirs())
+        self._publish(attempt, swap=True, emptied=old - staged)
+
+    def replace_window(self, df: DataFrame, start: dt.date, end: dt.date, run_key: str) -> None:
+        """Replace the partitions of [start, end] with ``df`` (rows dated in the window)."""
+        self.replace_partitions(df, [v for v in self.partition_dirs().values()
+                                     if v != NULL_PARTITION and start <= dt.date.fromisoformat(v) <= end], run_key)
 
     def compact(self, min_files: int = 2, run_key: str | None = None) -> list[str]:
         """Rewrite partitions holding ``min_files`` or more data files into few
         files each, leaving every row and its partition unchanged."""
+        self.recover()
         col = self.partition_by
         frag = []
         for name, value in self.partition_dirs().items():
@@ -281,10 +279,7 @@ class Table:
         cond = F.col(col).isin(*days) if days else F.lit(False)
         if NULL_PARTITION in frag:
             cond = cond | F.col(col).isNull()
-        key = run_key or f"compact-{uuid.uuid4().hex}"
-        attempt = self.completed_attempt(key) or self.stage(self.read().where(cond), key)
-        self.publish_partitions(attempt)
-        self.finish(key)
+        self.replace_partitions(self.read().where(cond), frag, run_key or "compact")
         return sorted(frag)
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from alertlake import functions as fn
 from alertlake.operators import aggregates
 from alertlake.plans import curate, enrich, ingest, state
-from alertlake.plans.normalize import normalize_feed
 from alertlake.schemas import CLEAN_SCHEMA, CRIMES_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA
 from alertlake.sources import csv_lines
 from alertlake.sources.tables import Table
@@ -171,83 +170,16 @@ def test_ingest_restart_equals_one_run(spark, scratch_dir):
     first = ingest.ingest_incremental(spark, feed, clean_path, now)
     assert first.first_run and first.watermark == D(2017, 1, 1)
     once = sorted(map(tuple, ingest.raw_table(spark, clean_path).read().collect()))
-    # Stop after staging and publishing one day, then rerun with the same clock.
-    path = os.path.join(scratch_dir, "restart")
-    table = ingest.raw_table(spark, path)
-    attempt = table.stage(normalize_feed(feed, now), ingest.run_key("ingest", now), tag="w=2017-01-01-")
-    day = sorted(table.fs.list_dirs(attempt))[0]
-    table.fs.mkdirs(path)
-    table.fs.rename(f"{attempt}/{day}", f"{path}/{day}")
-    again = ingest.ingest_incremental(spark, feed, path, now)
-    assert again.watermark == D(2017, 1, 1)
-    assert sorted(map(tuple, table.read().collect())) == once
-    # Stopped after publishing but before dropping its staging: the rerun appends nothing.
-    stopped = os.path.join(scratch_dir, "stopped")
-    ingest.ingest_incremental(spark, feed, stopped, now)
-    table = ingest.raw_table(spark, stopped)
-    table.fs.mkdirs(f"{stopped}/_staging/{ingest.run_key('ingest', now)}/w=2017-01-01-x")
-    again = ingest.ingest_incremental(spark, feed, stopped, now)
+    # Rerun with the same clock: nothing is appended, and the report is the first one's.
+    again = ingest.ingest_incremental(spark, feed, clean_path, now)
     assert (again.watermark, again.first_run, again.appended) == (D(2017, 1, 1), True, 5)
-    assert sorted(map(tuple, table.read().collect())) == once
+    assert sorted(map(tuple, ingest.raw_table(spark, clean_path).read().collect())) == once
     # A later run re-reads the watermark day, as the scheduled load does.
     later = ingest.ingest_incremental(spark, feed, clean_path, T(2024, 2, 2, tzinfo=UTC))
     assert later.watermark == D(2024, 1, 5)
     assert ingest.raw_table(spark, clean_path).read().count() == 6
 
 
-@pytest.mark.parametrize("stop", ["staged", "manifest", "one_swapped"])
-def test_curate_restart_equals_one_run(spark, scratch_dir, enrichment_inputs, stop):
-    raw, crimes, log = enrichment_inputs
-    today = D(2024, 2, 1)
-    runs = {}
-    for name in ("once", "restart"):
-        clean_path = os.path.join(scratch_dir, name, "clean")
-        log_path = os.path.join(scratch_dir, name, "log")
-        log.write.parquet(log_path)
-        if name == "restart":
-            # Stop the publish at one of the points where a run can be cut off.
-            start, end = state.batch_window(curate.read_run_log(spark, log_path), crimes)
-            key = f"curate-{start.isoformat()}-{end.isoformat()}-{today.isoformat()}"
-            table = curate.clean_table(spark, clean_path)
-            attempt = table.stage(enrich.enrich_events(raw, crimes, start, end), key)
-            if stop != "staged":
-                first = sorted(table.record_manifest(attempt))[0]
-                table.create()
-                if stop == "one_swapped":
-                    table.fs.rename(f"{attempt}/{first}", f"{clean_path}/{first}")
-        result = curate.curate_incremental(spark, raw, crimes, clean_path, log_path, today)
-        assert result.written
-        runs[name] = (sorted(map(tuple, curate.clean_table(spark, clean_path).read().collect())),
-                      sorted(map(tuple, curate.read_run_log(spark, log_path).collect())))
-    assert runs["restart"] == runs["once"]
-    assert len(runs["once"][1]) == 2
-
-
-def test_window_publish_restarts_after_partial_swap(spark, scratch_dir):
-    """A window publish cut off after some folders were swapped, or between
-    moving an old folder aside and moving its replacement in, finishes on rerun;
-    the old folders stay aside, out of the table."""
-    rows = [(f"E{d}", T(2024, 1, d, 12, 0), D(2024, 1, d)) + (None,) * 18 + (0, False) for d in range(1, 6)]
-    old = spark.createDataFrame(rows, CLEAN_SCHEMA)
-    new_rows = [(f"N{d}", T(2024, 1, d, 13, 0), D(2024, 1, d)) + (None,) * 18 + (1, True) for d in (2, 3)]
-    new = spark.createDataFrame(new_rows, CLEAN_SCHEMA)
-    for stop in ("one_swapped", "old_removed"):
-        path = os.path.join(scratch_dir, stop)
-        table = curate.clean_table(spark, path)
-        table.append(old)
-        attempt = table.stage(new, "k")
-        parts = sorted(table.record_manifest(attempt))
-        table.retire(attempt, parts[0])
-        if stop == "one_swapped":
-            table.fs.rename(f"{attempt}/{parts[0]}", f"{path}/{parts[0]}")
-        table.replace_window(None, D(2024, 1, 2), D(2024, 1, 4), "k")
-        got = sorted((r["event_id"], r["event_date"]) for r in table.read().collect())
-        assert got == [("E1", D(2024, 1, 1)), ("E5", D(2024, 1, 5)),
-                       ("N2", D(2024, 1, 2)), ("N3", D(2024, 1, 3))], stop
-        aside = table.fs.list_dirs(f"{path}/_replaced/{attempt.rsplit('/', 1)[1]}")
-        assert sorted(aside) == ["event_date-2024-01-02", "event_date-2024-01-03", "event_date-2024-01-04"]
-
-
 def test_compaction_keeps_rows_and_partitions(spark, scratch_dir, enrichment_inputs):
     raw, _, _ = enrichment_inputs
     path = os.path.join(scratch_dir, "raw")

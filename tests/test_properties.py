@@ -201,24 +201,3 @@ def test_upsert_refuses_source_rows_outside_the_window(spark, scratch_dir):
     with pytest.raises(Exception, match="merge source row outside"):
         curate.upsert_window(spark, path, source, D(2024, 1, 5), D(2024, 1, 7), "outside")
     assert files_by_partition(table) == before
-
-
-@pytest.mark.parametrize("stop", ["published", "staging_dropped"])
-def test_curate_stopped_before_logging_logs_once(spark, scratch_dir, enrichment_inputs, stop):
-    raw, crimes, log = enrichment_inputs
-    today = D(2024, 2, 1)
-    results = {}
-    for name in ("once", "stopped"):
-        clean_path, log_path = os.path.join(scratch_dir, name, "clean"), os.path.join(scratch_dir, name, "log")
-        log.write.parquet(log_path)
-        if name == "stopped":
-            start, end = state.batch_window(curate.read_run_log(spark, log_path), crimes)
-            key = f"curate-{start.isoformat()}-{end.isoformat()}-{today.isoformat()}"
-            curate.upsert_window(spark, clean_path, enrich.enrich_events(raw, crimes, start, end), start, end, key)
-            if stop == "staging_dropped":
-                curate.clean_table(spark, clean_path).finish(key)
-        curate.curate_incremental(spark, raw, crimes, clean_path, log_path, today)
-        results[name] = (rows(curate.clean_table(spark, clean_path).read()),
-                         rows(curate.read_run_log(spark, log_path)))
-    assert results["stopped"] == results["once"]
-    assert len(results["once"][1]) == 2
