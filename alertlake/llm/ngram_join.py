@@ -154,21 +154,28 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles, first, prints in _wanted_sets(batches, words, wanted.value):
             keys, of = combinations(shingles, first, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.repeat(prints, np.diff(of)).view(np.int64))], ["key", "set"])
+            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), _lists(keys, of)], ["set", "keys"])
 
-    lists = saved(shared(docs.select("text").mapInArrow(combine, "key long, set long").join(common, "set", "left_semi").select("key", "set")), "combinations")
+    # Combinations travel as one list a set until the filter's few false passes are out.
+    combined = docs.select("text").mapInArrow(combine, "set long, keys array<long>").join(common, "set", "left_semi")
+    lists = saved(shared(combined.select(F.explode("keys").alias("key"), "set")), "combinations")
     # The central set of a list is the one that shares most with others, over all its lists.
     ties = lists.groupBy("set").agg(F.sum("sets").alias("ties"))
     hubs = lists.join(ties, "set").groupBy("key").agg(F.max(F.struct("ties", "set"))["set"].alias("hub"))
     stars = lists.join(hubs, "key").where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"))
-    compared = saved(_compare(docs, near.select("a", "b", F.lit(False).alias("star")).unionAll(stars.select("*", F.lit(True)))
-                        .groupBy("a", "b").agg(F.max("star").alias("star")), words, percent), "compared-sets")
+    pairs = saved(near.select("a", "b", F.lit(False).alias("star")).unionAll(stars.select("*", F.lit(True)))
+                  .groupBy("a", "b").agg(F.max("star").alias("star")), "pairs")
+    compared = saved(_compare(docs, pairs, words, percent), "compared-sets")
     links = compared.where("similar").select("a", "b")
     groups = connected_components(links)
 
-    member = (compared.where("star").select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", F.explode("differ").alias("key"))
-              .join(groups, F.col("set") == F.col("node"), "left")
-              .select("hub", "key", "set", "similar", "size", "far", F.coalesce("component", "set").alias("component")))
+    spokes = (compared.where("star").join(groups, F.col("b") == F.col("node"), "left")
+              .select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", "differ", F.coalesce("component", "b").alias("component")))
+    # Only a central set with members in several groups, one of them not similar to it, can hide a link.
+    unsettled = (spokes.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("similar").alias("all_similar"))
+                 .where("low != high AND NOT all_similar").select("hub"))
+    member = (spokes.join(unsettled, "hub", "left_semi")
+              .select("hub", F.explode("differ").alias("key"), "set", "similar", "size", "far", "component"))
     apart = member.where("NOT similar").select("hub", "key", F.col("set").alias("x"), F.col("component").alias("x_component"),
                                                  F.col("size").alias("x_size"), F.col("far").alias("x_far"))
     # Similar sets differ little in size, and about as much as each other from any third set.
