@@ -147,6 +147,20 @@ def test_line_dedup_removes_later_copies_only(docs, rows, spark):
         assert got[i][1] > 0 and set(got[i][0].split("\n")) < set(own[i].split("\n")) and prose(40 + i, 9) in got[i][0]
 
 
+@pytest.mark.parametrize("size", [12, 3])
+def test_line_dedup_removes_short_passages_whole(spark, size):
+    texts, want = [], []
+    for n in range(2, 7):  # made-up passages of n lines, each between lines of its own in three documents
+        shared = [prose(1000 * n + k, size if n > 2 else 12) for k in range(n)]
+        shared[-1] += " " + prose(n, 12)
+        for i in range(3):
+            before, after = ([prose(10000 * n + 100 * i + 50 * side + k, 9) for k in range(i + side)] for side in (0, 1))
+            texts.append("\n".join([*before, *shared, *after]))
+            want.append((texts[-1], 0) if i == 0 else ("\n".join(before + after), 1))
+    got = by_id(line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_classifiers_on_held_out_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
