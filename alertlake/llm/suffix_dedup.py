@@ -9,6 +9,9 @@ The array is built for all texts together, in parts that share no long string. E
 the width is assigned to one short sequence of bytes in it, the one of lowest hash, so equal windows
 always meet. Windows whose sequence occurs once have no earlier match and are left out before any
 text is moved. So are later copies of whole texts, which go as a whole.
+
+A sequence that very many runs of windows hold would make a part too large for one task. Its equal runs are
+reduced to the first, and the windows of those that differ are compared one by one over all tasks.
 """
 
 from __future__ import annotations
@@ -21,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.llm.texts import Rolling, pieces
+from alertlake.llm.saved import saved
+from alertlake.llm.texts import Rolling, mix, pieces
 
 WIDTH = 100  # bytes of the shortest string that is removed
 ANCHOR = 24  # bytes of the sequence that windows are assigned by
 HELD = 1 << 23  # bytes of text whose suffixes are ordered at once
+MANY = 1 << 15  # runs of one part that a task orders
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int = WIDTH, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
@@ -107,13 +112,29 @@ def _covered(docs: list, starts: list, counts: list, texts: list, keys: list, wi
     return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (doc, start, stop)], ["doc_id", "start", "stop"])
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def _covered_of_many(runs: DataFrame, width: int) -> DataFrame:
+    """Byte ranges that previous factors cover, of the runs of parts of any size. Each step aggregates before it
+    moves rows, and joins to one row a key, so no task holds a part."""
+    place = F.struct("doc_id", "start")
+    distinct = runs.groupBy("key", "bytes").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    same = (runs.join(distinct.where("n > 1"), ["key", "bytes"]).where(place != F.col("first"))
+            .select("doc_id", "start", (F.col("start") + F.octet_length("bytes")).alias("stop")))
+    windows = (distinct.select("first", "bytes", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - width)).alias("k"))
+               .select(F.unhex(F.md5(F.substring("bytes", F.col("k") + 1, F.lit(width)))).alias("print"),
+                       F.col("first.doc_id").alias("doc_id"), (F.col("first.start") + F.col("k")).alias("start")))
+    earliest = windows.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(earliest, "print").where(place != F.col("first"))
+    return same.unionAll(later.select("doc_id", "start", F.col("start") + width))
+
+
+def remove_repeats(docs: DataFrame, width: int = WIDTH, many: int = MANY) -> DataFrame:
     """Remove from the texts of ``docs`` (``doc_id``, ``text``) every byte covered by a string of ``width`` bytes that also
     starts earlier: in a document of lower doc_id, or before in the same one. Texts count as UTF-8 bytes.
 
     Returns one row per row of ``docs``: ``doc_id``, ``kept`` (the remaining bytes, joined), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (removed runs). A null text is empty. Rows without a doc_id stay whole; rows that share one
-    hold no earlier copy of each other's bytes at the same place.
+    hold no earlier copy of each other's bytes at the same place. A task orders at most ``many`` runs of one part; the
+    result does not depend on it.
     """
     every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = every.where("doc_id IS NOT NULL")
@@ -126,16 +147,18 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in pieces(batch):
                 owner, starts, count, prints = anchored_runs(data, offsets, width)
+                whole = Rolling(data).ranges(offsets[:-1], offsets[1:])
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id").take(pa.array(owner)), pa.array(starts - offsets[owner]), pa.array(count.astype(np.int32)),
-                     pa.array(prints.view(np.int64)), pa.array(Rolling(data).ranges(offsets[:-1], offsets[1:])[owner].view(np.int64))],
-                    ["doc_id", "start", "count", "key", "text"])
+                     pa.array(prints.view(np.int64)), pa.array(mix(whole[owner] + (starts - offsets[owner]).astype(np.uint64)).view(np.int64))],
+                    ["doc_id", "start", "count", "key", "place"])
 
-    runs = texts.mapInArrow(find, "doc_id long, start long, count int, key long, text long")
+    runs = texts.mapInArrow(find, "doc_id long, start long, count int, key long, place long")
     # A sequence counts as repeated if it stands in different texts or at different places of one.
-    place, same = F.xxhash64("text", "start"), Window.partitionBy("key")
-    shared = (runs.withColumns({"low": F.min(place).over(same), "high": F.max(place).over(same)}).where("low != high")
-              .join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "count", "key"))).alias("runs")))
+    same = Window.partitionBy("key")
+    shared = (runs.withColumns({"low": F.min("place").over(same), "high": F.max("place").over(same), "large": F.count("*").over(same) > many}).where("low != high")
+              .join(copies.select("doc_id"), "doc_id", "left_anti").groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "count", "key", "large"))).alias("runs")))
+    shared = saved(shared, "repeats")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,10 +182,15 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         if held[0]:
             yield _covered(*held[1:], held[0], width)
 
-    moved = texts.join(shared, "doc_id").mapInArrow(fetch, "key long, doc_id long, start long, count int, bytes binary")
-    ranges = moved.repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(cover, "doc_id long, start long, stop long")
-    ranges = ranges.unionAll(copies.select("doc_id", F.lit(0).cast("long"), "stop"))
-    cuts = ranges.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
+    def moved(large: bool) -> DataFrame:
+        some = shared.select("doc_id", F.filter("runs", lambda run: run["large"] == large).alias("runs")).where(F.size("runs") > 0)
+        return texts.join(some, "doc_id").mapInArrow(fetch, "key long, doc_id long, start long, count int, bytes binary")
+
+    ranges = copies.select("doc_id", F.lit(0).cast("long").alias("start"), "stop")
+    if not shared.where(F.exists("runs", lambda run: run["large"])).isEmpty():
+        ranges = ranges.unionAll(_covered_of_many(moved(True), width))
+    parts = moved(False).repartition("key").sortWithinPartitions("key", "doc_id", "start").mapInArrow(cover, "doc_id long, start long, stop long")
+    cuts = ranges.unionAll(parts).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
     def cut(text: pd.Series, cuts: pd.Series) -> pd.DataFrame:

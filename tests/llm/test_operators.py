@@ -43,7 +43,11 @@ def test_components(spark):
     assert by_id(components.connected_components(edges)) == {1: (1,), 2: (1,), 3: (1,), 7: (7,), 8: (7,), 9: (7,), 12: (7,)}
 
 
-def test_suffix_dedup_equals_brute_force(docs, rows):
+@pytest.mark.parametrize("many", [suffix_dedup.MANY, 5, 1])
+def test_suffix_dedup_equals_brute_force(spark, rows, many):
+    line = prose(6, 30)  # made-up documents that share one line amid text of their own
+    rows = rows + [(len(rows) + i, f"{prose(100 + i, 15)}\n{line}\n{prose(200 + i, 15)}", None, None, None) for i in range(20)]
+    docs = spark.createDataFrame(rows, DOCS)
     seen, want = set(), {}
     for i, text, *_ in rows:
         raw = (text or "").encode()
@@ -54,7 +58,7 @@ def test_suffix_dedup_equals_brute_force(docs, rows):
             seen.add(raw[k:k + 100])
         runs = int((np.diff(np.concatenate([[0], hit])) == 1).sum())
         want[i] = (hashlib.sha256(bytes(np.frombuffer(raw, np.uint8)[~hit])).hexdigest(), len(raw), int(hit.sum()), runs)
-    got = {i: (hashlib.sha256(bytes(r[0])).hexdigest(), *r[1:]) for i, r in by_id(suffix_dedup.remove_repeats(docs)).items()}
+    got = {i: (hashlib.sha256(bytes(r[0])).hexdigest(), *r[1:]) for i, r in by_id(suffix_dedup.remove_repeats(docs, many=many)).items()}
     assert got == want
 
 
