@@ -15,8 +15,12 @@ from alertlake.session import work_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in a known language; those without any letter go."""
-    found = language_id.identify_language(docs, language_id.train(docs))
+    """Keep the documents whose text is in a known language; those without any letter go. Where no document
+    names its language, all with a letter stay."""
+    network = language_id.train(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(language_id.LETTER))
+    found = language_id.identify_language(docs, network)
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from alertlake.llm import (components, decontamination, embedding_dedup, language_id, line_dedup, mixing, ngram_join,
                            quality, suffix_dedup, token_counts, url_filter)
 
@@ -176,6 +177,11 @@ def test_classifiers_on_held_out_tables(spark):
     assert (said["lang_pred"] == said["lang"]).mean() > 0.95
 
 
+def test_documents_without_any_language_label_stay(spark, docs):
+    kept = corpus_pipeline.keep_languages(spark, docs.selectExpr("doc_id", "text", "CAST(NULL AS STRING) lang"), "")
+    assert {r.doc_id for r in kept.collect()} == set(range(15)) - {5, 6, 7, 14}
+
+
 def test_odd_and_empty_tables(docs, spark):
     network = language_id.ByteGru(["a", "b"])
     said = {r.doc_id: r.lang_pred for r in language_id.identify_language(docs, network).collect()}
