@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.llm import (decontamination, embedding_dedup, language_id, line_dedup, mixing, ngram_join,
-                           quality, suffix_dedup, token_counts, url_filter)
+from alertlake.llm import (decontamination, embedding_dedup, language_id, line_dedup, merkle, mixing, nearest, ngram_join,
+                           quality, suffix_dedup, token_counts, url_filter, vectors, whitening)
 from alertlake.llm.quality import fold
 
 
@@ -74,3 +74,39 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many runs of lines each document loses because another one holds them, and what remains."""
     found = line_dedup.dedup_lines(_table(spark, folder, "documents"))
     return found.select("doc_id", "removed_chunks", F.octet_length("text").alias("n_bytes"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 8 leading whitened components of each embedding, whose entries are first made whole numbers: 1024ths from 100000 up.
+
+    ``deviation`` is a vector's squared distance from the mean, times n squared, and null where a long cannot hold it."""
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.try_add(F.floor(c * 1024), F.lit(100_000)))
+    every = _table(spark, folder, "embeddings").where(vectors.is_sound("embedding")).select("vec_id", whole.alias("x"))
+    every = vectors.sound_vectors(every, "x")  # without entries beyond a long
+    model = whitening.fit(every, "x", components=8)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    found = whitening.whiten(every, "x", model)
+    n, sums = F.lit(model.n).cast("long"), F.lit(model.sums).cast("array<long>")
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit((model.values / model.trace).tolist()).cast("array<double>")
+    return (found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(found)).alias("identity_error")))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors to every hundredth embedding."""
+    every = _table(spark, folder, "embeddings")
+    return nearest.find_neighbours(every, every.where(F.col("vec_id") % 100 == 0), neighbours=10)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """One hash over all documents and the proof of each. As a trial, a seventh of the documents claim one character more than
+    they have, and their proofs must not lead to the root."""
+    docs = _table(spark, folder, "documents")
+    more = F.when(fold(F.col("doc_id"), 7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proven = merkle.prove_rows(docs, "doc_id", ["doc_id", "source", "lang", "n_chars", "text"], "lang", {"n_chars": more})
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
