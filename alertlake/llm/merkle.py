@@ -216,7 +216,8 @@ def prove_rows(rows: DataFrame, key: str, fields: Sequence[str], group: str, cha
     ways = _ways_down(top[:-1], start, levels)
     ways = tops.select("at", "group").join(ways.drop("tree"), "at").select(F.col("group").alias("tree"), F.lit(0).cast("long").alias("at"),
                                                                           "before", "sibling", "after")
-    ways = _ways_down(tables[1:-1], ways, levels)
+    # One row for each block of leaves, not for each leaf: a group with very many rows is no burden to one task.
+    ways = _ways_down(tables[1:-1], ways, levels).join(groups.select("tree", "subroot"), "tree")
 
     def prove(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("at")
@@ -227,10 +228,10 @@ def prove_rows(rows: DataFrame, key: str, fields: Sequence[str], group: str, cha
             state = np.broadcast_to(np.frombuffer(before, ">u4").astype(np.uint32)[:, None], (8, now.shape[1]))
             now = fold(now, state, _words(sibling) if after and sibling else None, sibling is None)
         proofs = [[s for s in way if s] for way in zip(*_siblings(kept, len(rows)), *[[s] * len(rows) for s in up["sibling"]])] or [[]] * len(rows)
-        return pd.DataFrame({"key": rows["key"], "leaf": rows["hash"], "tree": rows["tree"], "proof": proofs, "folded_root": _texts(now)})
+        return pd.DataFrame({"key": rows["key"], "leaf": rows["hash"], "subroot": up["subroot"], "proof": proofs, "folded_root": _texts(now)})
 
     kind = leaves.schema["key"].dataType.simpleString()
     proven = _blocks(leaves.drop("of"), levels).cogroup(_blocks(ways, 0)).applyInPandas(
-        prove, f"key {kind}, leaf string, tree string, proof array<string>, folded_root string")
-    return proven.join(groups.select("tree", "subroot"), "tree").select(
+        prove, f"key {kind}, leaf string, subroot string, proof array<string>, folded_root string")
+    return proven.select(
         F.col("key").alias(key), "leaf", "subroot", F.lit(root[0] if root else None).cast("string").alias("root"), "proof", "folded_root")
