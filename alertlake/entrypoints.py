@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from alertlake import functions as fn
 from alertlake.operators import aggregates, merge, projection
-from alertlake.plans import enrich, ingest, normalize, reports, state
+from alertlake.plans import enrich, incidents, ingest, normalize, reports, state
 from alertlake.plans import curate as curate_plan
 from alertlake.schemas import (
     CLEAN_SCHEMA, CRIMES_SCHEMA, FEED_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, conform, schema_from_fields,
@@ -354,6 +354,18 @@ def alert_revision_history(spark, folder):
     return reports.alert_revision_history(raw_alerts(spark, folder))
 
 
+def crimes_near_alerts(spark, folder):
+    return incidents.crimes_near_alerts(raw_alerts(spark, folder), crimes(spark, folder), metres=500, minutes=60)
+
+
+def alerts_to_shootings(spark, folder):
+    return incidents.alerts_to_shootings(raw_alerts(spark, folder), metres=500, minutes=10)
+
+
+def alerts_before_homicide(spark, folder):
+    return incidents.alerts_before_homicide(crimes(spark, folder), raw_alerts(spark, folder), hours=24)
+
+
 def table_freshness(spark, folder):
     return reports.table_freshness(raw_alerts(spark, folder), alert_history(spark, folder),
                                    run_log(spark, folder), crimes(spark, folder))
@@ -1007,3 +1019,21 @@ SELECT c.date, c.street, c.district, c.ward, c.homicides,
        CAST(COALESCE(g.n, 0) AS BIGINT) AS alerts, CAST(COALESCE(g.r, 0) AS BIGINT) AS rounds_fired
 FROM c LEFT JOIN g
   ON c.date = g.event_date AND c.street = g.street AND c.district = g.district AND c.ward = g.ward"""
+
+# Crimes up to 500 m from an alert in the hour from it on: haversine distance on a sphere.
+CRIMES_NEAR_ALERTS_SQL = f"""
+SELECT unique_id, id AS crime_id, timestamp AS alert_time, date AS crime_time, primary_type,
+       12742000 * asin(sqrt(least(1, sin(radians(c.latitude - a.latitude) / 2) ** 2
+         + cos(radians(a.latitude)) * cos(radians(c.latitude)) * sin(radians(c.longitude - a.longitude) / 2) ** 2))) AS distance
+FROM ({LATEST_ROW_PER_ALERT_SQL}) a JOIN ({LATEST_CRIME_VERSIONS_SQL}) c
+  ON date >= timestamp AND date <= timestamp + INTERVAL 60 MINUTE
+WHERE abs(a.latitude) <= 90 AND abs(c.latitude) <= 90 AND abs(a.longitude) <= 180 AND abs(c.longitude) <= 180 AND distance <= 500"""
+
+ALERTS_BEFORE_HOMICIDE_SQL = f"""
+SELECT id AS crime_id, any_value(date) AS homicide_time, count(unique_id) AS alerts,
+       coalesce(list(unique_id ORDER BY timestamp, unique_id) FILTER (unique_id IS NOT NULL), []) AS alert_ids, max(timestamp) AS last_alert
+FROM (FROM ({LATEST_CRIME_VERSIONS_SQL}) WHERE primary_type = 'HOMICIDE') h
+LEFT JOIN ({LATEST_ROW_PER_ALERT_SQL}) a
+  ON regexp_replace(substr(h.block, 6), '^\\s+', '') = substr(a.block, 6) AND h.district = a.district AND h.ward = a.ward
+ AND timestamp <= date AND timestamp >= date - INTERVAL 24 HOUR
+GROUP BY id"""

@@ -22,6 +22,7 @@ from alertlake.functions.columns import (
     prefer,
     status_message,
     street_key,
+    wallclock_micros,
     wallclock_timestamp,
 )
 
@@ -30,5 +31,5 @@ __all__ = [
     "WEEKDAY_CODES", "after_midnight", "day_from_prefix", "day_text", "day_type",
     "fetch_bound", "first_coordinate", "flag_positive", "geo_point", "hour_category",
     "lenient_double", "lenient_int", "parse_partition_id", "partition_id", "prefer",
-    "status_message", "street_key", "wallclock_timestamp",
+    "status_message", "street_key", "wallclock_micros", "wallclock_timestamp",
 ]

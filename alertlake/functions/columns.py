@@ -79,6 +79,13 @@ def wallclock_timestamp(c: str | Column) -> Column:
     return F.when(s.rlike(WALLCLOCK_PATTERN), s.try_cast("timestamp_ntz"))
 
 
+def wallclock_micros(c: str | Column) -> Column:
+    """Wall-clock time as microseconds since the start of 1970 on the same clock, whatever the session's zone."""
+    t = _col(c)
+    seconds = F.unix_date(t.cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+
 def day_from_prefix(c: str | Column) -> Column:
     """The first 10 characters of the text read as yyyy-MM-dd; NULL if invalid."""
     p = F.substring(_col(c), 1, 10)

@@ -80,6 +80,8 @@ PAIRS = {
     "table_freshness": ep.TABLE_FRESHNESS_SQL,
     "curate_run_summary": ep.CURATE_RUN_SUMMARY_SQL,
     "homicide_street_days": ep.HOMICIDE_STREET_DAYS_SQL,
+    "crimes_near_alerts": ep.CRIMES_NEAR_ALERTS_SQL,
+    "alerts_before_homicide": ep.ALERTS_BEFORE_HOMICIDE_SQL,
 }
 
 SF = os.environ.get("TEST_SF", "sf0.01")
