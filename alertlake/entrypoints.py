@@ -2,9 +2,10 @@
 
 Each function takes a SparkSession and the folder holding the input tables
 (``<folder>/<table>.parquet``) and returns the job's result as a DataFrame.
-Jobs that write (ingest, curate, upsert, repair, compaction, streaming) work on
-a copy of their target table in a fresh folder under the session's shared
-checkpoint folder, and return the table as it stands afterwards.
+Jobs that write (ingest, curate, upsert, repair, streaming) leave the input
+folder as it is. The days of their target table that they may change are copied
+to a fresh folder under the session's shared checkpoint folder, what they append
+goes there too, and they return the whole table as it stands afterwards.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from alertlake.schemas import (
 )
 from alertlake.session import work_dir
 from alertlake.sources import csv_lines, feed as feed_source
-from alertlake.sources.tables import Table
+from alertlake.sources.tables import LayeredTable, Table
 from alertlake.streaming import curate as stream_curate_mod
 from alertlake.streaming import ingest as stream_ingest_mod
 
@@ -32,6 +33,7 @@ from alertlake.streaming import ingest as stream_ingest_mod
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 TODAY = dt.date(2025, 1, 1)
 CRIMES_FROM = dt.date(2024, 1, 1)
+HOMICIDES_SINCE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 RAW_WINDOW = (dt.date(2024, 3, 1), dt.date(2024, 3, 31))
 MERGE_WINDOW = (dt.date(2024, 3, 1), dt.date(2024, 4, 30))
 BACKFILL_WINDOW = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
@@ -67,12 +69,19 @@ def curate_window(spark, folder) -> tuple[dt.date | None, dt.date | None]:
     return state.batch_window(run_log(spark, folder), crimes(spark, folder))
 
 
-def writable_copy(df: DataFrame, spark: SparkSession, name: str, schema, partition_by="event_date") -> Table:
-    """A writable, day-partitioned copy of an input table in a fresh work folder."""
-    t = Table(spark, work_dir(spark, name), schema, partition_by)
-    (df.select(*schema.fieldNames()).hint("rebalance", partition_by)
-       .write.partitionBy(partition_by).parquet(t.path))
-    return t
+def raw_target(spark: SparkSession, folder: str, changing=None) -> LayeredTable:
+    """The raw table to append to, or to rewrite the days in that ``changing`` picks."""
+    return LayeredTable(spark, work_dir(spark, "raw_alerts"), RAW_SCHEMA, "event_date", raw_alerts(spark, folder), changing)
+
+
+def ingest_target(spark: SparkSession, folder: str) -> LayeredTable:
+    """The raw table for an ingest, which takes its watermark from the latest day folder."""
+    latest = raw_alerts(spark, folder).agg(F.max("event_date")).first()[0]
+    return raw_target(spark, folder, F.col("event_date") == F.lit(latest))
+
+
+def clean_target(spark: SparkSession, folder: str, changing) -> LayeredTable:
+    return LayeredTable(spark, work_dir(spark, "alert_history"), CLEAN_SCHEMA, "event_date", alert_history(spark, folder), changing)
 
 
 def copy_run_log(spark, folder) -> str:
@@ -141,34 +150,39 @@ def enrich_events_corrected(spark, folder):
 
 
 def ingest_incremental(spark, folder):
-    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
-    ingest.ingest_incremental(spark, feed_records(spark, folder), raw.path, NOW)
+    raw = ingest_target(spark, folder)
+    ingest.ingest_incremental(spark, feed_records(spark, folder), raw, NOW)
     return raw.read()
 
 
 def ingest_status(spark, folder):
     """Run the scheduled ingest and return its one-row report."""
-    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
-    result = ingest.ingest_incremental(spark, feed_records(spark, folder), raw.path, NOW)
+    result = ingest.ingest_incremental(spark, feed_records(spark, folder), ingest_target(spark, folder), NOW)
     return ingest.status_report(spark, result)
 
 
 def ingest_json_pages(spark, folder):
-    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
-    ingest.ingest_pages(spark, table(spark, folder, "feed_pages"), raw.path, NOW,
+    raw = raw_target(spark, folder)
+    ingest.ingest_pages(spark, table(spark, folder, "feed_pages"), raw, NOW,
                         work_dir(spark, "quarantine"))
     return raw.read()
 
 
-def curate_target(spark, folder):
-    clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
-    return clean, copy_run_log(spark, folder)
+def ingest_missed_records(spark, folder):
+    raw = raw_target(spark, folder)
+    ingest.ingest_missed_records(spark, feed_records(spark, folder), raw, NOW)
+    return raw.read()
+
+
+def window_target(spark, folder, start, end):
+    """The clean table and the run log for a curate of the days from ``start`` to ``end``."""
+    return clean_target(spark, folder, F.col("event_date").between(F.lit(start), F.lit(end))), copy_run_log(spark, folder)
 
 
 def curate_incremental(spark, folder):
-    clean, log = curate_target(spark, folder)
+    clean, log = window_target(spark, folder, *curate_window(spark, folder))
     curate_plan.curate_incremental(spark, raw_alerts(spark, folder), crimes(spark, folder),
-                                   clean.path, log, TODAY)
+                                   clean, log, TODAY)
     return clean.read()
 
 
@@ -181,9 +195,18 @@ def curate_first_run(spark, folder):
 
 
 def backfill_window(spark, folder):
-    clean, log = curate_target(spark, folder)
+    clean, log = window_target(spark, folder, *BACKFILL_WINDOW)
     curate_plan.backfill_window(spark, raw_alerts(spark, folder), crimes(spark, folder),
-                                clean.path, log, *BACKFILL_WINDOW, TODAY)
+                                clean, log, *BACKFILL_WINDOW, TODAY)
+    return clean.read()
+
+
+def refresh_changed_homicides(spark, folder):
+    cutoff = run_log(spark, folder).agg(F.max("last_cutoff")).first()[0]
+    days = curate_plan.changed_homicide_days(crimes(spark, folder), HOMICIDES_SINCE, cutoff) if cutoff else []
+    clean = clean_target(spark, folder, F.col("event_date").isin(days))
+    curate_plan.refresh_changed_homicides(spark, raw_alerts(spark, folder), crimes(spark, folder), clean,
+                                          copy_run_log(spark, folder), HOMICIDES_SINCE)
     return clean.read()
 
 
@@ -279,9 +302,9 @@ def curate_run_summary(spark, folder):
 
 def merge_upsert(spark, folder):
     start, end = MERGE_WINDOW
-    clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
+    clean = clean_target(spark, folder, F.col("event_date").between(F.lit(start), F.lit(end)))
     source = enrich.enrich_events(raw_alerts(spark, folder), crimes(spark, folder), start, end)
-    curate_plan.upsert_window(spark, clean.path, source, start, end, "merge-upsert")
+    curate_plan.upsert_window(spark, clean, source, start, end, "merge-upsert")
     return clean.read()
 
 
@@ -297,7 +320,8 @@ def raw_reload_report(spark, folder):
 
 
 def repair_duplicate_ids(spark, folder):
-    clean = writable_copy(alert_history(spark, folder), spark, "alert_history", CLEAN_SCHEMA)
+    days = reports.days_of_repeated_ids(alert_history(spark, folder))
+    clean = clean_target(spark, folder, F.col("event_date").isin([d for d in days if d]) | F.lit(None in days) & F.col("event_date").isNull())
     reports.repair_table(clean)
     return clean.read()
 
@@ -523,7 +547,7 @@ def write_if_empty(spark, folder):
 
 
 def write_append(spark, folder):
-    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
+    raw = raw_target(spark, folder)
     raw.append(normalize.normalize_feed(feed_records(spark, folder), NOW))
     return raw.read()
 
@@ -534,8 +558,8 @@ def load_csv_strict(spark, folder):
 
 
 def load_csv_append(spark, folder):
-    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
-    ingest.load_csv_append(spark, table(spark, folder, "load_files"), raw.path,
+    raw = raw_target(spark, folder)
+    ingest.load_csv_append(spark, table(spark, folder, "load_files"), raw,
                            work_dir(spark, "refused_files"))
     return raw.read()
 
@@ -543,23 +567,26 @@ def load_csv_append(spark, folder):
 # ---- streaming ---------------------------------------------------------------------------------
 
 def stream_ingest(spark, folder):
-    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
-    stream_ingest_mod.stream_ingest(spark, folder, raw.path, work_dir(spark, "checkpoint"),
+    raw = raw_target(spark, folder)
+    stream_ingest_mod.stream_ingest(spark, folder, raw, work_dir(spark, "checkpoint"),
                                     file_glob="feed_records.parquet")
     return raw.read()
 
 
 def stream_ingest_pages(spark, folder):
-    raw = writable_copy(raw_alerts(spark, folder), spark, "raw_alerts", RAW_SCHEMA)
-    stream_ingest_mod.stream_ingest_pages(spark, folder, raw.path, work_dir(spark, "checkpoint"),
+    raw = raw_target(spark, folder)
+    stream_ingest_mod.stream_ingest_pages(spark, folder, raw, work_dir(spark, "checkpoint"),
                                           work_dir(spark, "quarantine"), file_glob="feed_pages.parquet")
     return raw.read()
 
 
 def stream_curate(spark, folder):
-    clean, log = curate_target(spark, folder)
+    # All raw rows are new to the stream, so it goes back to the first of their days.
+    first = raw_alerts(spark, folder).agg(F.min("event_date")).first()[0]
+    start, end = curate_window(spark, folder)
+    clean, log = window_target(spark, folder, min(filter(None, (first, start)), default=None), end)
     stream_curate_mod.stream_curate(
-        spark, folder, crimes(spark, folder), clean.path, log, work_dir(spark, "checkpoint"), TODAY,
+        spark, folder, crimes(spark, folder), clean, log, work_dir(spark, "checkpoint"), TODAY,
         raw_reader=lambda: raw_alerts(spark, folder), file_glob="raw_alerts.parquet")
     return clean.read()
 
@@ -623,64 +650,57 @@ _PARTS_OF_DAY = """[
   'late afternoon', 'late afternoon', 'late afternoon', 'morning',
   'evening', 'evening', 'evening', 'evening']"""
 _PART_OF_DAY = f"IF(hour BETWEEN 0 AND 23, {_PARTS_OF_DAY}[hour + 1], 'late night')"
+# Corrected, six parts of four hours each follow one another from midnight on.
+_CORRECTED_PART_OF_DAY = ("coalesce(['late night', 'early morning', 'morning', 'afternoon', 'late afternoon', 'evening'][hour // 4 + 1]"
+                          ", 'late night')")
 
-# Homicides by the hour, and the count of the busiest hour of each day, street, district and ward.
+# Homicides by the hour, the count of the busiest hour of each day, street, district and ward, and that of its whole day.
 _HOMICIDES_BY_HOUR = """
   SELECT date::DATE AS on_day, hour(date) AS at_hour, regexp_replace(substr(block, 6), '^\\s+', '') AS street,
          district AS in_district, ward AS in_ward, count(*) AS killed
   FROM crimes WHERE primary_type = 'HOMICIDE' GROUP BY ALL"""
-_BUSIEST_HOUR = f"""
-  SELECT on_day, street, in_district, in_ward, max(killed) AS killed
+
+
+def _homicides_by_day(of_hours: str) -> str:
+    return f"""
+  SELECT on_day, street, in_district, in_ward, {of_hours}(killed) AS killed
   FROM ({_HOMICIDES_BY_HOUR}) GROUP BY ALL"""
-_SAME_STREET_AND_DAY = ("(event_date, substr(alert.block, 6), alert.district, alert.ward)"
-                        " = (on_day, street, in_district, in_ward)")
 
 
-def _enrich_sql(start: str, end: str) -> str:
-    """The latest load of each alert of a window, looked up in the busiest hours."""
+_BUSIEST_HOUR = _homicides_by_day("max")
+
+
+def _same_street_and_day(street: str = "substr(alert.block, 6)") -> str:
+    return f"(event_date, {street}, alert.district, alert.ward) = (on_day, street, in_district, in_ward)"
+
+
+_SAME_STREET_AND_DAY = _same_street_and_day()
+
+
+def _enrich_sql(inside: str, homicides: str = _BUSIEST_HOUR, joined: str = _SAME_STREET_AND_DAY, part_of_day: str = _PART_OF_DAY,
+                block: str = "coalesce(street, block)") -> str:
+    """The latest load of each alert of some days, looked up in the homicides of its day."""
     ties = ", ".join(f"{c} NULLS LAST" for c in RAW_SCHEMA.fieldNames() if c not in ("unique_id", "server_timestamp"))
     return f"""
-FROM (FROM raw_alerts WHERE event_date >= {start} AND event_date <= {end}
+FROM (FROM raw_alerts WHERE {inside}
       QUALIFY 1 = row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST, {ties})) AS alert
-LEFT JOIN ({_BUSIEST_HOUR}) ON {_SAME_STREET_AND_DAY} AND on_day >= {start}
+LEFT JOIN ({homicides}) ON {joined}
 SELECT unique_id AS event_id, timestamp AS event_time, event_date, year(event_date)::BIGINT AS event_year, month AS event_month,
        day(event_date)::BIGINT AS event_day_of_month, day_of_week AS event_day_of_week,
-       IF(day_of_week BETWEEN 1 AND 5, 'weekday', 'weekend') AS day_type, hour AS hour_of_day, {_PART_OF_DAY} AS hour_category,
+       IF(day_of_week BETWEEN 1 AND 5, 'weekday', 'weekend') AS day_type, hour AS hour_of_day, {part_of_day} AS hour_category,
        incident_type_description AS event_type, rounds AS rounds_fired, community_area AS neighbourhood,
-       coalesce(street, block) AS block, ward, district, illinois_house_district, illinois_senate_district, zip_code,
+       {block} AS block, ward, district, illinois_house_district, illinois_senate_district, zip_code,
        latitude, longitude, coalesce(killed, 0)::BIGINT AS homicides, killed IS NOT NULL AS is_homicide"""
 
 
-ENRICHED_WINDOW_SQL = _enrich_sql(_START, _END)
+def _between(start: str, end: str) -> str:
+    return f"event_date >= {start} AND event_date <= {end}"
 
-CORRECTED_ENRICHED_WINDOW_SQL = f"""
-WITH counts AS (
-  SELECT CAST(date AS DATE) AS date, regexp_replace(substr(block, 6), '^\\s+', '') AS street, district, ward,
-         COUNT(*) AS homicides
-  FROM crimes WHERE primary_type = 'HOMICIDE' AND CAST(date AS DATE) >= {_START}
-  GROUP BY 1, 2, 3, 4
-), dedup AS (
-  SELECT * FROM raw_alerts WHERE event_date BETWEEN {_START} AND {_END}
-  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST,
-    {", ".join(f"{c} ASC NULLS LAST" for c in RAW_SCHEMA.fieldNames() if c not in ("unique_id", "server_timestamp"))}) = 1
-)
-SELECT unique_id AS event_id, timestamp AS event_time, event_date,
-       CAST(year(event_date) AS BIGINT) AS event_year, month AS event_month,
-       CAST(day(event_date) AS BIGINT) AS event_day_of_month, day_of_week AS event_day_of_week,
-       CASE WHEN day_of_week IN (1, 2, 3, 4, 5) THEN 'weekday' ELSE 'weekend' END AS day_type,
-       hour AS hour_of_day,
-       CASE WHEN hour IN (4, 5, 6, 7) THEN 'early morning'
-            WHEN hour IN (8, 9, 10, 11) THEN 'morning'
-            WHEN hour IN (12, 13, 14, 15) THEN 'afternoon'
-            WHEN hour IN (16, 17, 18, 19) THEN 'late afternoon'
-            WHEN hour IN (20, 21, 22, 23) THEN 'evening'
-            ELSE 'late night' END AS hour_category,
-       incident_type_description AS event_type, rounds AS rounds_fired, community_area AS neighbourhood,
-       a.block, a.ward, a.district, illinois_house_district, illinois_senate_district, zip_code, latitude, longitude,
-       CAST(COALESCE(c.homicides, 0) AS BIGINT) AS homicides, COALESCE(c.homicides, 0) > 0 AS is_homicide
-FROM dedup a LEFT JOIN counts c
-  ON a.event_date = c.date AND regexp_replace(substr(a.block, 6), '^\\s+', '') = c.street
- AND a.district = c.district AND a.ward = c.ward"""
+
+ENRICHED_WINDOW_SQL = _enrich_sql(_between(_START, _END))
+
+CORRECTED_ENRICHED_WINDOW_SQL = _enrich_sql(
+    _between(_START, _END), _homicides_by_day("sum"), _same_street_and_day("regexp_replace(substr(alert.block, 6), '^\\s+', '')"), _CORRECTED_PART_OF_DAY, "block")
 
 HOURLY_HOMICIDE_COUNTS_SQL = f"""
 SELECT on_day AS date, at_hour::BIGINT AS event_hour, street AS block, in_district AS district, in_ward AS ward, killed::BIGINT AS homicides
@@ -694,7 +714,7 @@ SELECT {_RAW_COLS} FROM raw_alerts
 QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY server_timestamp DESC NULLS LAST,
   {", ".join(f"{c} ASC NULLS LAST" for c in RAW_SCHEMA.fieldNames() if c not in ("unique_id", "server_timestamp"))}) = 1"""
 
-_MERGE_SOURCE = _enrich_sql("DATE '2024-03-01'", "DATE '2024-04-30'")
+_MERGE_SOURCE = _enrich_sql(_between("DATE '2024-03-01'", "DATE '2024-04-30'"))
 _IN_WINDOW = "event_date BETWEEN DATE '2024-03-01' AND DATE '2024-04-30'"
 
 MATCHED_UPDATE_SQL = f"""
@@ -717,31 +737,39 @@ UNION ALL
 SELECT s.* FROM s WHERE event_id NOT IN (SELECT event_id FROM t WHERE {_IN_WINDOW})"""
 
 
-def _curated_sql(start: str, end: str) -> str:
-    window = f"event_date BETWEEN {start} AND {end}"
+def _curated_sql(window: str) -> str:
     return f"""
-WITH s AS ({_enrich_sql(start, end)}),
+WITH s AS ({_enrich_sql(window)}),
 t AS (SELECT {_CLEAN_COLS} FROM alert_history)
 SELECT t.* FROM t WHERE NOT ({window}) OR event_date IS NULL
 UNION ALL
 SELECT t.* FROM t WHERE {window} AND event_id NOT IN (SELECT event_id FROM s)
 UNION ALL
-SELECT s.* FROM t JOIN s USING (event_id) WHERE t.{window}
+SELECT s.* FROM (SELECT event_id FROM t WHERE {window}) JOIN s USING (event_id)
 UNION ALL
 SELECT s.* FROM s WHERE event_id NOT IN (SELECT event_id FROM t WHERE {window})"""
 
 
-CURATED_CLEAN_SQL = _curated_sql(_START, _END)
-BACKFILLED_CLEAN_SQL = _curated_sql("DATE '2024-01-01'", "DATE '2024-03-31'")
-FIRST_CURATE_SQL = _enrich_sql("DATE '2017-01-13'", _END)
-STREAM_CURATED_CLEAN_SQL = _curated_sql(
-    f"LEAST({_START}, (SELECT MIN(event_date) FROM raw_alerts))", _END)
+CURATED_CLEAN_SQL = _curated_sql(_between(_START, _END))
+BACKFILLED_CLEAN_SQL = _curated_sql("event_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'")
+REFRESHED_HOMICIDES_SQL = _curated_sql("""event_date IN (
+  SELECT date::DATE FROM crimes WHERE primary_type = 'HOMICIDE' AND updated_on >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+     AND date::DATE <= (SELECT max(last_cutoff) FROM run_log))""")
+FIRST_CURATE_SQL = _enrich_sql(_between("DATE '2017-01-13'", _END))
+STREAM_CURATED_CLEAN_SQL = _curated_sql(_between(f"LEAST({_START}, (SELECT MIN(event_date) FROM raw_alerts))", _END))
 
 INGESTED_RAW_SQL = f"""
 SELECT {_RAW_COLS} FROM raw_alerts
 UNION ALL
 SELECT * FROM ({NORMALIZED_FEED_SQL}) WHERE timestamp > CAST({_WATERMARK} AS TIMESTAMP)"""
 
+# Alerts that are complete in the feed and in no raw row, as they landed last.
+MISSED_RECORDS_INGESTED_SQL = f"""
+SELECT {_RAW_COLS} FROM raw_alerts
+UNION ALL
+FROM ({NORMALIZED_FEED_SQL} AND unique_id NOT IN (FROM raw_alerts SELECT unique_id)
+      QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY landed_at DESC NULLS LAST, {", ".join(f"feed_records.{c}" for c in _KEPT)}) = 1)"""
+
 _FEED_COLS = ", ".join(FEED_COLUMNS)
 
 RECORDS_AFTER_WATERMARK_SQL = f"""
@@ -769,13 +797,11 @@ RAW_IN_WINDOW_SQL = f"""
 SELECT {_RAW_COLS} FROM raw_alerts WHERE event_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"""
 
 MASKED_CRIMES_SQL = """
-SELECT id, CAST(date AS DATE) AS date,
-       CASE WHEN primary_type = 'HOMICIDE' THEN CAST(hour(date) AS BIGINT) END AS event_hour,
-       CASE WHEN primary_type = 'HOMICIDE' THEN regexp_replace(substr(block, 6), '^\\s+', '') END AS block,
-       CASE WHEN primary_type = 'HOMICIDE' THEN district END AS district,
-       CASE WHEN primary_type = 'HOMICIDE' THEN ward END AS ward,
-       COALESCE(primary_type = 'HOMICIDE', false) AS homicide
-FROM crimes"""
+SELECT id, date::DATE AS date, hour(date)::BIGINT AS event_hour, regexp_replace(substr(block, 6), '^\\s+', '') AS block, district, ward,
+       true AS homicide
+FROM crimes WHERE primary_type = 'HOMICIDE'
+UNION ALL
+SELECT id, date::DATE, NULL, NULL, NULL, NULL, false FROM crimes WHERE primary_type IS DISTINCT FROM 'HOMICIDE'"""
 
 RAW_WITHOUT_AREA_SQL = f"""
 SELECT {", ".join(c for c in RAW_SCHEMA.fieldNames() if c != "area")} FROM raw_alerts"""

@@ -197,6 +197,15 @@ def clean_drift_report(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return out.where((F.col("status") != "changed") | (F.size("columns") > 0))
 
 
+def _repeated_ids(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("event_id")
+
+
+def days_of_repeated_ids(clean: DataFrame) -> list[dt.date | None]:
+    """The days on which ids are stored that have more than one row; None stands for rows without a day."""
+    return [r[0] for r in clean.join(_repeated_ids(clean), "event_id", "left_semi").select("event_date").distinct().collect()]
+
+
 def repair_table(clean_table) -> list:
     """Rewrite only the day partitions of a clean table that lose rows, so each
     id is stored once on its latest day. Returns the rewritten days.
@@ -207,8 +216,7 @@ def repair_table(clean_table) -> list:
     clean_table.recover()
     df = clean_table.read()
     ensure_checkpoint_dir(clean_table.spark)
-    repeated = (df.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("event_id")).checkpoint()
+    repeated = _repeated_ids(df).checkpoint()
     repeated_rows = df.join(repeated, "event_id", "left_semi")
     days = [r[0] for r in repeated_rows.select("event_date").distinct().collect()]
     if not days:

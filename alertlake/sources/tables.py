@@ -31,7 +31,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,17 +85,18 @@ class Table:
         return df
 
     def read_window(self, start: dt.date, end: dt.date) -> DataFrame:
-        """The rows dated in [start, end], reading only those day partitions: the
-        folder names are listed once and only the matching folders are scanned,
-        so planning does not list every file of a long table."""
-        prefix = f"{self.partition_by}="
-        paths = [f"{self.path}/{name}" for name, value in self.partition_dirs().items()
-                 if value != NULL_PARTITION and start <= dt.date.fromisoformat(value) <= end]
+        """The rows dated in [start, end], reading only those day partitions."""
+        return self.read_days(d for d in self.partitions() if start <= d <= end)
+
+    def read_days(self, days: Iterable[dt.date]) -> DataFrame:
+        """The rows of these days: the folder names are listed once and only the matching
+        folders are scanned, so planning does not list every file of a long table."""
+        wanted = {f"{self.partition_by}={day.isoformat()}" for day in days}
+        paths = [f"{self.path}/{name}" for name in self.partition_dirs() if name in wanted]
         if not paths:
             return empty_frame(self.spark, self.schema)
         df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
-        return self._whole_batches(df).select(*self.schema.fieldNames()).where(
-            F.col(self.partition_by).between(F.lit(start), F.lit(end)))
+        return self._whole_batches(df).select(*self.schema.fieldNames())
 
     def partition_dirs(self) -> dict[str, str]:
         """Partition folder name -> partition value text (NULL partition included)."""
@@ -283,6 +284,32 @@ class Table:
         return sorted(frag)
 
 
+class LayeredTable(Table):
+    """A table whose changes are kept apart from the rows it starts from, which are only read.
+
+    ``changing`` picks the days of ``base`` that a job may replace; only they are copied, into day folders of this table's
+    own. Appended rows join them there. Reading gives all these folders together with the untouched rest of ``base``, so a
+    trial run or a branch of a large table costs no more than the days it changes. Without ``changing``,
+    nothing is copied, and rows can only be appended.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_by: str, base: DataFrame,
+                 changing: Column | None = None):
+        super().__init__(spark, path, schema, partition_by)
+        changes = F.coalesce(changing, F.lit(False)) if changing is not None else F.lit(False)
+        self.rest = base.select(*schema.fieldNames()).where(~changes)
+        if changing is not None:
+            self._writer(base.select(*schema.fieldNames()).where(changes)).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return super().read().unionByName(self.rest)
+
+
+def opened(spark: SparkSession, table: str | Table, schema: T.StructType, partition_by: str) -> Table:
+    """The table at a path, or the given one."""
+    return table if isinstance(table, Table) else Table(spark, table, schema, partition_by)
+
+
 def append_rows(spark: SparkSession, path: str, schema: T.StructType, rows: Iterable[tuple],
                 run_key: str | None = None) -> None:
     """Append a few driver-side rows (such as one run-log entry) to a table. With a

@@ -81,6 +81,8 @@ PAIRS = {
     "curate_run_summary": ep.CURATE_RUN_SUMMARY_SQL,
     "homicide_street_days": ep.HOMICIDE_STREET_DAYS_SQL,
     "crimes_near_alerts": ep.CRIMES_NEAR_ALERTS_SQL,
+    "ingest_missed_records": ep.MISSED_RECORDS_INGESTED_SQL,
+    "refresh_changed_homicides": ep.REFRESHED_HOMICIDES_SQL,
     "alerts_before_homicide": ep.ALERTS_BEFORE_HOMICIDE_SQL,
 }
 
