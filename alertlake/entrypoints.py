@@ -23,7 +23,6 @@ from alertlake.schemas import (
     CLEAN_SCHEMA, CRIMES_SCHEMA, FEED_COLUMNS, RAW_SCHEMA, RUN_LOG_SCHEMA, conform, schema_from_fields,
 )
 from alertlake.session import work_dir
-from alertlake.sources import csv_lines, feed as feed_source
 from alertlake.sources.tables import LayeredTable, Table
 from alertlake.streaming import curate as stream_curate_mod
 from alertlake.streaming import ingest as stream_ingest_mod
@@ -507,7 +506,7 @@ def run_log_append(spark, folder):
 # ---- sources and sinks -----------------------------------------------------------------------
 
 def scan_json_feed(spark, folder):
-    return feed_source.page_records(table(spark, folder, "feed_pages"))
+    return ingest.scan_pages(spark, table(spark, folder, "feed_pages"), work_dir(spark, "quarantined_pages"))
 
 
 def scan_table(spark, folder):
@@ -520,16 +519,16 @@ def scan_partitions(spark, folder):
 
 
 def create_table(spark, folder):
-    fields = table(spark, folder, "table_fields")
-    root = work_dir(spark, "tables")
-    rows = []
-    for name in sorted(r[0] for r in fields.select("table_name").distinct().collect()):
-        recs = [r.asDict() for r in fields.where(F.col("table_name") == name).collect()]
-        schema, part = schema_from_fields(recs)
-        Table(spark, f"{root}/{name}", schema, part).create()
-        for i, f in enumerate(schema.fields, start=1):
-            rows.append((name, i, f.name, f.dataType.simpleString(), f.nullable,
-                         f.metadata.get("comment"), f.name == part))
+    """Create each declared table, then list the fields that the stored definitions hold."""
+    declared = {}
+    for field in table(spark, folder, "table_fields").collect():  # a few fields for each table
+        declared.setdefault(field["table_name"], []).append(field.asDict())
+    root, rows = work_dir(spark, "tables"), []
+    for name, fields in sorted(declared.items()):
+        Table(spark, f"{root}/{name}", *schema_from_fields(fields)).create()
+        stored = Table.load(spark, f"{root}/{name}")
+        rows += [(name, i, f.name, f.dataType.simpleString(), f.nullable, f.metadata.get("comment"), f.name == stored.partition_by)
+                 for i, f in enumerate(stored.schema.fields, start=1)]
     return spark.createDataFrame(rows, "table_name string, position int, name string, spark_type string, "
                                        "nullable boolean, comment string, partition_field boolean")
 
@@ -553,8 +552,7 @@ def write_append(spark, folder):
 
 
 def load_csv_strict(spark, folder):
-    parsed = csv_lines.parse_lines(table(spark, folder, "load_files"), RAW_SCHEMA)
-    return csv_lines.accepted_records(parsed, RAW_SCHEMA)
+    return ingest.scan_csv_files(spark, table(spark, folder, "load_files"), work_dir(spark, "refused_files"))
 
 
 def load_csv_append(spark, folder):

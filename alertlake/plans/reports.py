@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.functions import day_from_prefix, street_key, wallclock_timestamp
+from alertlake.functions import day_from_prefix, street_key, wallclock_micros, wallclock_timestamp
 from alertlake.operators.aggregates import keep_first, max_of_each, ordering
 from alertlake.operators.projection import missing_fields
 from alertlake.plans.enrich import daily_counts, dedup_alerts
@@ -168,29 +168,17 @@ def clean_drift_report(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Alerts whose stored rows differ from a fresh enrichment: missing (only
     fresh), extra (only stored) or changed, with the differing columns.
 
-    Stored rows are left-joined to the fresh row of their id (a join adaptive
-    execution can split when one id holds many stored rows), ids only in the
-    fresh rows come from an anti join, and each id's verdict is one partial
-    aggregate of per-column flags, so no list grows with an id's rows."""
-    f = fresh.select("event_id", F.struct(*CLEAN_VALUE_COLUMNS).alias("_f"))
-    s = stored.select(F.col("event_id").alias("_sid"), F.struct(*CLEAN_VALUE_COLUMNS).alias("_s"))
-    pairs = s.join(f, s["_sid"] == f["event_id"], "left")
-    both = F.col("_f").isNotNull()
-    stored_side = pairs.select(
-        F.col("_sid").alias("event_id"), both.cast("int").alias("_in_fresh"), F.lit(1).alias("_in_stored"),
-        *[(both & ~F.col(f"_f.{c}").eqNullSafe(F.col(f"_s.{c}"))).cast("int").alias(f"_d{i}")
-          for i, c in enumerate(CLEAN_VALUE_COLUMNS)])
-    fresh_only = f.join(s.select(F.col("_sid").alias("event_id")).distinct(), "event_id", "left_anti").select(
-        "event_id", F.lit(1).alias("_in_fresh"), F.lit(0).alias("_in_stored"),
-        *[F.lit(0).alias(f"_d{i}") for i in range(len(CLEAN_VALUE_COLUMNS))])
-    per_id = stored_side.unionByName(fresh_only).groupBy("event_id").agg(
-        F.max("_in_fresh").alias("_f"),
-        F.sum("_in_stored").cast("long").alias("stored_rows"),
-        *[F.max(f"_d{i}").alias(f"_d{i}") for i in range(len(CLEAN_VALUE_COLUMNS))])
+    Ids are unique among the fresh rows. So a column has changed for an id if its
+    fresh and stored values together are not all the same, which one partial
+    aggregate over both tables tells."""
+    rows = fresh.select("event_id", F.lit(0).alias("_stored"), *CLEAN_VALUE_COLUMNS).unionAll(
+        stored.select("event_id", F.lit(1).alias("_stored"), *CLEAN_VALUE_COLUMNS))
+    differs = [(F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ~F.count(c).isin(0, F.count(F.lit(1)))).alias(c)
+               for c in CLEAN_VALUE_COLUMNS]
+    per_id = rows.groupBy("event_id").agg(F.sum("_stored").cast("long").alias("stored_rows"), F.min("_stored").alias("_least"), *differs)
     status = (F.when(F.col("stored_rows") == 0, F.lit("missing"))
-               .when(F.col("_f") == 0, F.lit("extra")).otherwise(F.lit("changed")))
-    changed = F.filter(F.array(*[F.when(F.col(f"_d{i}") == 1, F.lit(c)) for i, c in enumerate(CLEAN_VALUE_COLUMNS)]),
-                       lambda x: x.isNotNull())
+               .when(F.col("_least") == 1, F.lit("extra")).otherwise(F.lit("changed")))
+    changed = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in CLEAN_VALUE_COLUMNS]))
     out = per_id.select("event_id", status.alias("status"),
                         F.when(status == "changed", changed).otherwise(F.array().cast("array<string>")).alias("columns"),
                         "stored_rows")
@@ -266,23 +254,31 @@ def homicide_street_days(raw: DataFrame, crimes: DataFrame) -> DataFrame:
 
 # Event times in the feed are local wall-clock times of the city, in this zone.
 FEED_ZONE = "America/Chicago"
-LAG_ACCURACY = 10000
 
 
-def feed_landing_lag(feed: DataFrame, zone: str = FEED_ZONE, accuracy: int = LAG_ACCURACY) -> DataFrame:
+def feed_landing_lag(feed: DataFrame, zone: str = FEED_ZONE) -> DataFrame:
     """Per landed file and event day: how long records took from event time to
     landing, in minutes (median, 95th percentile, maximum), over records whose
-    event time reads. Percentiles are approximate (rank error at most
-    1/``accuracy`` of the group) so each group aggregates in bounded memory."""
+    event time reads. A percentile is the smallest lag that so many records do not
+    exceed. Records are first counted by their lag, so what is put in order is one
+    row for each different lag of a day."""
     event = wallclock_timestamp("date")
-    lag = (F.unix_micros(F.col("landed_at")) - F.unix_micros(F.to_utc_timestamp(event, zone))) / F.lit(60_000_000.0)
-    rows = feed.where(event.isNotNull()).select(
-        "landed_file", day_from_prefix("date").alias("event_date"), lag.alias("_lag"))
-    q = F.percentile_approx("_lag", [0.5, 0.95], accuracy)
-    return rows.groupBy("landed_file", "event_date").agg(
-        F.count(F.lit(1)).cast("long").alias("records"), q.alias("_q"), F.max("_lag").alias("lag_max_minutes")
-    ).select("landed_file", "event_date", "records", F.col("_q")[0].alias("lag_median_minutes"),
-             F.col("_q")[1].alias("lag_p95_minutes"), "lag_max_minutes")
+    lag = F.unix_micros(F.col("landed_at")) - wallclock_micros(F.convert_timezone(F.lit(zone), F.lit("UTC"), event))
+    day = ["landed_file", "event_date"]
+    counted = (feed.where(event.isNotNull()).groupBy("landed_file", day_from_prefix("date").alias("event_date"), lag.alias("_lag"))
+               .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = (counted.withColumn("_up_to", F.sum("_n").over(Window.partitionBy(*day).orderBy("_lag")))
+              .withColumn("_all", F.sum("_n").over(Window.partitionBy(*day))))
+
+    def minutes(micros: F.Column, name: str) -> F.Column:
+        return (micros / F.lit(60_000_000.0)).alias(name)
+
+    def reached_by(percent: int) -> F.Column:
+        return F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col("_lag")))
+
+    return ranked.groupBy(*day).agg(
+        F.sum("_n").cast("long").alias("records"), minutes(reached_by(50), "lag_median_minutes"),
+        minutes(reached_by(95), "lag_p95_minutes"), minutes(F.max("_lag"), "lag_max_minutes"))
 
 
 REVISED_FIELDS = [c for c in RAW_COLUMNS if c not in ("unique_id", "server_timestamp")]

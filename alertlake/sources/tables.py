@@ -1,8 +1,11 @@
 """Day-partitioned Parquet tables with staged, restartable writes.
 
 A table is a folder of Parquet files partitioned by one date column
-(``col=yyyy-MM-dd`` sub-folders, ``__HIVE_DEFAULT_PARTITION__`` for NULL). Its
-schema is always passed in, so an empty or missing table reads as zero rows.
+(``col=yyyy-MM-dd`` sub-folders, ``__HIVE_DEFAULT_PARTITION__`` for NULL). Creating
+it stores its definition beside them: names, types, required fields, descriptions
+and the partition column. ``Table.load`` reads it back, so an empty table has its
+schema too. Every write is held to the schema: it fails, and changes nothing, on a
+NULL in a required field.
 
 Writes are staged under ``<table>/_staging/`` (invisible to readers,
 which skip ``_``-prefixed paths) and published only once the staged write has
@@ -35,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from alertlake.schemas import conform
 from alertlake.sources.fs import FileSystem
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,6 +46,7 @@ STAGING = "_staging"
 REPLACED = "_replaced"
 COMMITS = "_commits"
 PUBLISHING = "_publishing"
+DEFINITION = "_definition.json"
 _WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")  # one write gives all its files one id
 
 
@@ -58,6 +63,12 @@ class Table:
         self.partition_by = partition_by
         self.fs = FileSystem(spark, self.path)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Table:
+        """The table at a path, by the definition stored with it."""
+        stored = json.loads(FileSystem(spark, path).read_text(f"{path.rstrip('/')}/{DEFINITION}"))
+        return cls(spark, path, T.StructType.fromJson(stored["schema"]), stored["partition_by"])
+
     # ---- reading -------------------------------------------------------------
     def exists(self) -> bool:
         return self.fs.exists(self.path)
@@ -126,9 +137,11 @@ class Table:
         return df.write
 
     def create(self) -> None:
-        """Create the table folder if missing; an existing table is left as it is."""
-        if not self.exists():
-            self.fs.mkdirs(self.path)
+        """Create the table with its definition if missing; an existing table is left as it is."""
+        stored = f"{self.path}/{DEFINITION}"
+        if not self.fs.exists(stored) and not self.has_data_files():
+            self.fs.write_text(f"{stored}.new", json.dumps({"schema": self.schema.jsonValue(), "partition_by": self.partition_by}))
+            self.fs.rename(f"{stored}.new", stored)
 
     def write_if_empty(self, df: DataFrame, run_key: str | None = None) -> None:
         """First load: refuse a target that already holds rows."""
@@ -138,9 +151,9 @@ class Table:
         self.append(df, run_key)
 
     def stage(self, df: DataFrame, run_key: str) -> str:
-        """Write ``df`` to a new staging attempt of ``run_key``."""
+        """Write ``df``, held to the table's schema, to a new staging attempt of ``run_key``."""
         attempt = f"{self.path}/{STAGING}/{run_key}-{uuid.uuid4().hex}"
-        self._writer(df.select(*self.schema.fieldNames())).mode("errorifexists").parquet(attempt)
+        self._writer(conform(df, self.schema)).mode("errorifexists").parquet(attempt)
         return attempt
 
     def _begun(self) -> list[dict]:

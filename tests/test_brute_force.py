@@ -14,7 +14,9 @@ from alertlake import entrypoints as ep
 from alertlake.plans import enrich, ingest, reports
 from alertlake.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, schema_from_fields
 from alertlake.sources.tables import Table
-from tests.made_up_rows import D, T, UTC
+from tests.made_up_rows import D, T, UTC, clean_row
+
+NOW = T(2024, 2, 1, tzinfo=UTC)
 
 
 @pytest.fixture(scope="module")
@@ -110,12 +112,41 @@ def test_created_tables_match_declared_fields(spark, folder, scratch_dir):
         table = Table(spark, os.path.join(scratch_dir, name), schema, part)
         table.create()
         table.create()
-        empty = table.read()
+        stored = Table.load(spark, table.path)
+        assert (stored.schema, stored.partition_by) == (schema, part)  # types, required fields and descriptions
+        empty = stored.read()
         assert empty.count() == 0 and empty.schema.fieldNames() == schema.fieldNames()
+        Table(spark, table.path, RUN_LOG_SCHEMA if name != "run_log" else RAW_SCHEMA, None).create()  # an existing table stays as it is
+        assert Table.load(spark, table.path).schema == schema
     out = ep.create_table(spark, folder)
     assert out.count() == len(fields)
 
 
+def test_a_write_without_a_required_value_changes_nothing(spark, scratch_dir):
+    table = Table(spark, os.path.join(scratch_dir, "clean"), CLEAN_SCHEMA, "event_date")
+    table.append(spark.createDataFrame([clean_row("A", D(2024, 1, 1), 1)], CLEAN_SCHEMA))
+    nameless = table.read().withColumn("event_id", F.lit(None).cast("string"))
+    for write in (table.append, lambda rows: table.replace_partitions(rows, ["2024-01-01"], "test")):
+        with pytest.raises(Exception, match="NULL in required field event_id"):
+            write(nameless)
+        assert [r["event_id"] for r in table.read().collect()] == ["A"]
+
+
+def test_refused_inputs_are_written_with_their_ids(spark, scratch_dir):
+    # Pages and files made up for the test.
+    bodies = ["[]", "[NaN]", '[{"rounds": Infinity}]', '[{"rounds": 2}]', '[{"rounds": 2}', "{}", "[1] 2"]
+    pages = spark.createDataFrame([(k, NOW, body) for k, body in enumerate(bodies)], "page_id long, landed_at timestamp, body string")
+    quarantine, refused = os.path.join(scratch_dir, "pages"), os.path.join(scratch_dir, "files")
+    for _ in range(2):  # a rerun writes them once
+        records = ingest.scan_pages(spark, pages, quarantine, "nightly")
+    assert [(r["page_id"], r["rounds"]) for r in records.collect()] == [(3, "2")]
+    assert sorted(r["page_id"] for r in spark.read.parquet(quarantine).collect()) == [1, 2, 4, 5, 6]
+    good = ",".join(["NA"] * len(RAW_SCHEMA))
+    lines = spark.createDataFrame([(1, 1, good), (2, 1, good), (2, 2, good[:-3]), (3, 1, good + '"')], "file_id long, line_no int, line string")
+    assert [r["file_id"] for r in ingest.scan_csv_files(spark, lines, refused).collect()] == [1]
+    assert sorted(map(tuple, spark.read.parquet(refused).collect())) == [(2, 1, 2), (3, 1, 1)]
+
+
 def test_json_files_read_as_feed_text(spark, scratch_dir):
     # Made-up landed files: one JSON array per file, with a number, a JSON null, a missing key and an extra key.
     import json
@@ -179,10 +210,14 @@ def test_feed_landing_lag_matches_exact_quantiles(spark, data):
         row = got[k]
         assert row["records"] == len(lags) and row["lag_max_minutes"] == pytest.approx(lags[-1])
         for p, name in ((0.5, "lag_median_minutes"), (0.95, "lag_p95_minutes")):
-            # Within one rank of the exact quantile (the smallest value with at least p of the group at or below).
-            i = max(math.ceil(p * len(lags)) - 1, 0)
-            near = lags[max(i - 1, 0):i + 2]
-            assert any(row[name] == pytest.approx(v) for v in near), (k, name)
+            # The smallest value with at least p of the group at or below.
+            assert row[name] == pytest.approx(lags[math.ceil(p * len(lags) - 1e-9) - 1]), (k, name)
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        elsewhere = {(r["landed_file"], r["event_date"]): r for r in reports.feed_landing_lag(feed).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == got
 
 
 def _revisions_by_python(rows):
