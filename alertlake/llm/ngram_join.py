@@ -13,23 +13,27 @@ ones, their prefixes; each one by which the prefixes are extended is one more th
 In a combination's list every set is first compared with one central set only. Two sets of which one
 is not similar to the central set can only be similar if they share some of their differences from
 it. So those differences are indexed, prefixes of them again, rarer kind first, and only sets that share one
-and are still apart are compared. Thousands of near copies thus cost little more than one comparison
-each, and no link between groups is lost.
+and are still apart can be compared.
+
+Each set also has a sketch: how many of its shingles fall on each of 256 places, odd or even. Two sketches differ in no more places than
+the sets do in shingles, so most pairs are ruled out without looking at the sets. Thousands of near copies thus cost
+little more than one comparison each, and no link between groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import slots
-from alertlake.operators.components import connected_components
 from alertlake.llm.saved import saved
 from alertlake.llm.texts import Rolling, grams, mix, pieces, schema_with, word_spans
+from alertlake.operators.components import connected_components
 from alertlake.session import ensure_checkpoint_dir
 
 RARE = 8  # sets that a shingle indexed singly may stand for
@@ -105,6 +109,20 @@ def _set_prints(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64))
 
 
+def _sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set the parity of its shingles' number on each of 256 places, as four 64-bit numbers."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = (mix(shingles + np.uint64(3)) >> np.uint64(56)).astype(np.int64)
+    odd = np.bincount(owner * 256 + place, minlength=256 * (len(first) - 1)) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _can_be_similar(sketch: str, size: str, other_sketch: str, other_size: str, percent: int) -> Column:
+    """False for sets that differ in too many shingles for their sizes, as their sketches show."""
+    apart = reduce(lambda a, b: a + b, [F.bit_count(F.get(sketch, F.lit(k)).bitwiseXOR(F.get(other_sketch, F.lit(k)))) for k in range(4)])
+    return apart * (100 + percent) <= (F.col(size) + F.col(other_size)) * (100 - percent)
+
+
 def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -125,10 +143,11 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                 place = np.arange(len(shingles)) - np.repeat(first[:-1], sizes)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
-                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead)))], ["doc_id", "n_shingles", "set", "prefix"])
+                     _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead))),
+                     _lists(_sketches(shingles, first), 4 * np.arange(len(first)))], ["doc_id", "n_shingles", "set", "prefix", "sketch"])
 
     sets = saved(docs.select("doc_id", "text").mapInArrow(index, schema_with(
-        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>")), "shingle-sets")
+        docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>", sketch="array<long>")), "shingle-sets")
 
     def shared(postings: DataFrame) -> DataFrame:
         """Postings (key, set) of the keys that stand for several sets, with their number."""
@@ -165,25 +184,31 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     stars = lists.join(hubs, "key").where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"))
     pairs = saved(near.select("a", "b", F.lit(False).alias("star")).unionAll(stars.select("*", F.lit(True)))
                   .groupBy("a", "b").agg(F.max("star").alias("star")), "pairs")
-    compared = saved(_compare(docs, pairs, words, percent), "compared-sets")
-    links = compared.where("similar").select("a", "b")
+    sketches = sets.select("set", "n_shingles", "sketch").dropDuplicates(["set"])
+    likely = (pairs.join(sketches.toDF("a", "a_size", "a_sketch"), "a").join(sketches.toDF("b", "b_size", "b_sketch"), "b")
+              .where(_can_be_similar("a_sketch", "a_size", "b_sketch", "b_size", percent)).select("a", "b", F.lit(False).alias("star")))
+    links = saved(_compare(docs, saved(likely, "likely-pairs"), words, percent).where("similar").select("a", "b"), "links")
     groups = connected_components(links)
 
-    spokes = (compared.where("star").join(groups, F.col("b") == F.col("node"), "left")
-              .select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", "differ", F.coalesce("component", "b").alias("component")))
+    spokes = (pairs.where("star").join(links.withColumn("similar", F.lit(True)), ["a", "b"], "left")
+              .join(groups, F.col("b") == F.col("node"), "left")
+              .select(F.col("a").alias("hub"), F.col("b").alias("set"), F.coalesce("similar", F.lit(False)).alias("similar"), F.coalesce("component", "b").alias("component")))
     # Only a central set with members in several groups, one of them not similar to it, can hide a link.
     unsettled = (spokes.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("similar").alias("all_similar"))
                  .where("low != high AND NOT all_similar").select("hub"))
-    member = (spokes.join(unsettled, "hub", "left_semi")
-              .select("hub", F.explode("differ").alias("key"), "set", "similar", "size", "far", "component"))
-    apart = member.where("NOT similar").select("hub", "key", F.col("set").alias("x"), F.col("component").alias("x_component"),
-                                                 F.col("size").alias("x_size"), F.col("far").alias("x_far"))
+    open_stars = saved(spokes.join(unsettled, "hub", "left_semi"), "open-stars")
+    differing = _compare(docs, open_stars.select(F.col("hub").alias("a"), F.col("set").alias("b"), F.lit(True).alias("star")), words, percent)
+    member = saved(differing.select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", "differ")
+                   .join(open_stars.select("hub", "set", "component"), ["hub", "set"]).join(sketches.select("set", "sketch"), "set"), "differences")
+    member = member.select("hub", F.explode("differ").alias("key"), "set", "similar", "size", "far", "component", "sketch")
+    apart = member.where("NOT similar").select("hub", "key", *[F.col(c).alias(f"x_{c}") for c in ("set", "component", "size", "far", "sketch")])
     # Similar sets differ little in size, and about as much as each other from any third set.
     sizes = F.col("size") + F.col("x_size")
     close = ((F.abs(F.col("size") - F.col("x_size")) * (100 + percent) <= sizes * (100 - percent))
              & (F.abs(F.col("far") - F.col("x_far")) * (100 + percent) <= sizes * (100 - percent)))
-    left = (apart.join(member, ["hub", "key"]).where((F.col("component") != F.col("x_component")) & close)
-            .select(F.least("x", "set").alias("a"), F.greatest("x", "set").alias("b"), F.lit(False).alias("star")).distinct())
+    left = (apart.join(member, ["hub", "key"]).where((F.col("component") != F.col("x_component")) & close
+                                                     & _can_be_similar("sketch", "size", "x_sketch", "x_size", percent))
+            .select(F.least("x_set", "set").alias("a"), F.greatest("x_set", "set").alias("b"), F.lit(False).alias("star")).distinct())
     late = _compare(docs, left.checkpoint(), words, percent).where("similar").select("a", "b").checkpoint()
     if not late.isEmpty():
         groups = connected_components(links.unionAll(late))

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from alertlake.llm import (components, decontamination, embedding_dedup, language_id, line_dedup, mixing, ngram_join,
+from alertlake.llm import (decontamination, embedding_dedup, language_id, line_dedup, mixing, ngram_join,
                            quality, suffix_dedup, token_counts, url_filter)
+from alertlake.operators import components
 
 DOCS = "doc_id long, text string, lang string, source string, extra int"
 SYLLABLES = "ba ko ri tu me la so ni pe du".split()
@@ -88,6 +89,29 @@ def test_ngram_join_equals_brute_force(spark, words, percent):
     assert by_id(ngram_join.join_texts(df, words, percent)) == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_pairs_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    """Copies of one text made up for the test, with 1 to 12 of their 150 words changed: many are near no other one."""
+    compare, compared = ngram_join._compare, []
+
+    def counted(docs, pairs, words, percent):
+        compared.append(pairs.count())
+        return compare(docs, pairs, words, percent)
+
+    monkeypatch.setattr(ngram_join, "_compare", counted)
+    draw, base, copies = random.Random(5), prose(5, 150).split(), []
+    for _ in range(1200):
+        copy = list(base)
+        for _ in range(draw.randint(1, 12)):
+            copy[draw.randrange(len(copy))] = draw.choice(SYLLABLES) * 3
+        copies.append(" ".join(copy))
+    totals = []
+    for count in (300, 600, 1200):
+        compared.clear()
+        ngram_join.join_texts(spark.createDataFrame(list(enumerate(copies[:count])), "doc_id long, text string"), 3, 90).collect()
+        totals.append(sum(compared))
+    assert totals[1] < 2.6 * totals[0] and totals[2] < 2.6 * totals[1], totals
+
+
 def test_embedding_links(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(20, 16))
