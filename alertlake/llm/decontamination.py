@@ -152,5 +152,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run: int = RUN, covered: f
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, run: int = RUN, covered: float = COVERED) -> DataFrame:
     """``docs`` without the documents that hold a benchmark text."""
-    leaks = find_leaks(docs, benchmark, run, covered).select(F.col("doc_id").alias("leak")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("leak"), "left_anti")
+    leaks = find_leaks(docs, benchmark, run, covered).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)

@@ -100,6 +100,10 @@ def dedup_lines(docs: DataFrame, least: int = LEAST) -> DataFrame:
         return pd.DataFrame([(t if t is None else t.decode(), n) for t, n in found], columns=["text", "runs"])
 
     touched = F.col("gone").isNotNull()
-    joined = docs.join(gone, "doc_id", "left").withColumn("cut", cut(F.when(touched, F.col("text")), F.col("gone")))
-    return joined.select(*[F.when(touched, F.col("cut.text")).otherwise(F.col("text")).alias(c) if c == "text" else c for c in docs.columns],
+    # The other columns travel as one, so that none can clash with those added here.
+    others = F.struct(F.lit(0), *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")])
+    joined = (docs.select("doc_id", "text", others.alias("others")).join(gone, "doc_id", "left")
+              .withColumn("cut", cut(F.when(touched, F.col("text")), F.col("gone"))))
+    text = F.when(touched, F.col("cut.text")).otherwise(F.col("text")).alias("text")
+    return joined.select(*[text if c == "text" else "doc_id" if c == "doc_id" else F.col(f"others.`{c}`") for c in docs.columns if c != "removed_chunks"],
                          F.when(touched, F.col("cut.runs")).otherwise(0).alias("removed_chunks"))
