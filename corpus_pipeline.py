@@ -7,7 +7,7 @@ source. Each stage works on all that its predecessor kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import decontamination, language_id, line_dedup, mixing, ngram_join
@@ -32,9 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of lowest doc_id of each group that shares four fifths of its five-word shingles."""
-    copies = (ngram_join.join_texts(docs, words=5, percent=80).where(F.col("component_id") != F.col("doc_id"))
-              .select(F.col("doc_id").alias("copy")))
-    return docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = ngram_join.join_texts(docs, words=5, percent=80).where(F.col("component_id") != F.col("doc_id"))
+    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,9 +42,16 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, each once, with the number of ``copies`` to train on."""
-    taken = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    return docs.join(taken, "doc_id")
+    """The documents as the mix takes them: each row as often as it is to be trained on.
+
+    Rows are told apart by all that they hold, so those without a doc_id, or that share one, are mixed like any others."""
+    rows = docs.select(F.xxhash64(*docs.columns).alias("row"), F.struct("*").alias("doc"))
+    mixed = mixing.mix_sources(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.source"))
+    taken = mixed.groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).where("copies > 0").withColumnRenamed("doc_id", "row")
+    # Equal rows share their copies out. The join has put them side by side already.
+    number = F.row_number().over(Window.partitionBy("row").orderBy("row"))
+    share = F.expr("copies div rows").cast("int") + (number <= F.col("copies") % F.col("rows")).cast("int")
+    return rows.join(taken, "row").select("doc", F.array_repeat(F.lit(0), share).alias("times")).select("doc", F.explode("times")).select("doc.*")
 
 
 STAGES = [
