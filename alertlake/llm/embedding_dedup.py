@@ -1,8 +1,8 @@
 """Link near-duplicate vectors through a pivot-permutation index.
 
-A few well-spread vectors serve as pivots. Each vector is described by its nearest pivots and
-stands in the inverted list of each of them. Only vectors that share enough nearest pivots
-are compared, by cosine in double precision, each pair in the list of its first shared
+Well-spread vectors serve as pivots, more of them for a larger table. Each vector is described by its
+nearest pivots and stands in the inverted list of each of them. Only vectors that share a nearest pivot
+are compared, by cosine in double precision, and each pair counts in the list of its lowest shared
 pivot alone. Long lists are dealt into blocks, and every two blocks of a list meet in one
 task, so no list has to fit into one.
 
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from alertlake.operators.components import connected_components
 from alertlake.session import ensure_checkpoint_dir
 
-PIVOTS = 128  # at most; more make shorter lists for larger tables
-NEAREST = 6  # pivots that describe a vector
-SHARED = 2  # of them, for a pair to be compared
+PIVOTS = 4096  # at most
+PIVOTS_PER_ROOT = 4  # pivots for each vector of one side of a square of all vectors, so that lists grow no faster than it
+NEAREST = 8  # pivots that describe a vector; of vectors at a cosine of 0.93, fewer than one pair in a thousand shares none
 BLOCK = 1024  # vectors of a list that one side of a comparison holds
 
 
@@ -44,24 +44,20 @@ def _unit(column: pa.Array, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _bits(pivots: np.ndarray) -> np.ndarray:
-    """Sets of pivot numbers as rows of 0 and 1."""
-    found = np.zeros((len(pivots), int(pivots.max(initial=0)) + 1), np.float32)
-    np.put_along_axis(found, pivots, 1, 1)
-    return found
-
-
 def compare(left: np.ndarray, right: np.ndarray, near: tuple[np.ndarray, np.ndarray], pivot: int,
-            least: float, shared: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (row of left, row of right) of vectors of length 1 with at least that cosine and that many
-    shared pivots, none of them before ``pivot``."""
-    width = max(n.max(initial=0) for n in near) + 1
-    a, b = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in map(_bits, near))
-    return np.nonzero((left @ right.T >= least) & (a @ b.T >= shared) & (a[:, :pivot] @ b[:, :pivot].T == 0))
+            least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (row of left, row of right) of vectors of length 1 with at least that cosine that share no pivot
+    before ``pivot``."""
+    i, j = np.nonzero(left @ right.T >= least)
+    first = np.ones(len(i), bool)
+    for column in near[0].T:
+        a = column[i]
+        first &= (a >= pivot) | (near[1][j] != a[:, None]).all(1)
+    return i[first], j[first]
 
 
 def link_vectors(vectors: DataFrame, least: float = 0.93, pivots: int = PIVOTS, nearest: int = NEAREST,
-                 shared: int = SHARED, block: int = BLOCK) -> DataFrame:
+                 block: int = BLOCK) -> DataFrame:
     """Link vectors of one label whose cosine is at least ``least``.
 
     ``vectors`` has ``vec_id``, ``embedding`` (numbers) and ``label``. Returns one row per row of it: ``vec_id``,
@@ -79,6 +75,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, pivots: int = PIVOTS,
     distinct = (every.where(sound).groupBy("label", "embedding")
                 .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).checkpoint())
 
+    pivots = min(pivots, max(nearest, int(PIVOTS_PER_ROOT * distinct.count() ** 0.5)))
     sample = distinct.orderBy(F.xxhash64("vec_id", "label")).select("embedding").limit(8 * pivots).collect()
     by_size: dict[int, list] = {}
     for row in sample:
@@ -114,7 +111,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, pivots: int = PIVOTS,
         x = x / np.linalg.norm(x, axis=1, keepdims=True)
         ids, copies, at = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), rows["own"].to_numpy()
         a, b = np.flatnonzero(at == one), np.flatnonzero(at == two)
-        i, j = compare(x[a], x[b], (near[a], near[b]), pivot, least, min(shared, near.shape[1]))
+        i, j = compare(x[a], x[b], (near[a], near[b]), pivot, least)
         i, j = a[i], b[j]
         i, j = (i[i < j], j[i < j]) if one == two else (i, j)
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))

@@ -2,14 +2,15 @@
 
 An Aho-Corasick automaton lists the vocabulary pieces that end at each character; dynamic
 programming carries the best score and its number of pieces. Ties go as in the tokenizers
-library: of equally good segmentations, the one whose last piece starts first. Each space
-begins a new word, written as U+2581, and no piece reaches over it, so words are counted
-apart and recent counts are remembered.
+library: of equally good segmentations, the one whose last piece starts first. Spaces are
+written as U+2581 and belong to the word after them. Where no piece reaches from a word into the
+next one, words are counted apart and recent counts are remembered.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import ahocorasick
@@ -44,10 +45,12 @@ class WordCounts(dict):
         for piece, score in vocabulary:
             self.found.add_word(piece, (len(piece), score))
         self.found.make_automaton()
+        # No piece goes on from a word into the space behind it, in the usual vocabularies: words count apart from each other.
+        self.apart = not any(SPACE in piece.lstrip(SPACE) for piece, _ in vocabulary)
         self.unknown = min((score for _, score in vocabulary), default=0.0) - UNKNOWN_PENALTY
 
     def __missing__(self, word: str) -> int:
-        count = self.count(SPACE + word)
+        count = self.count((SPACE + word).replace(" ", SPACE))
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -56,7 +59,14 @@ class WordCounts(dict):
 
     def total(self, text: str | None) -> int:
         """The tokens of a text. One space that starts it is the space a tokenizer puts there."""
-        return sum(map(self.__getitem__, text.removeprefix(" ").split(" "))) if text else 0
+        if not text:
+            return 0
+        text = text.removeprefix(" ")
+        if not self.apart:
+            return self.count((SPACE + text).replace(" ", SPACE))
+        # A run of spaces belongs to the word after it, as pieces may hold several.
+        words = re.findall(" ( *[^ ]*)", " " + text) if text.startswith(" ") or "  " in text else text.split(" ")
+        return sum(map(self.__getitem__, words))
 
     def count(self, text: str) -> int:
         ends: list[list[tuple[int, float]]] = [[] for _ in text]

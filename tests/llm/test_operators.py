@@ -126,6 +126,34 @@ def test_embedding_links(spark):
     assert all(got[i] == (0, i, True) for i in (*range(900, 906), 950))
 
 
+def test_vectors_just_near_enough_are_linked(spark):
+    """A neighbour at a cosine of 0.931 for each of 1,500 random directions, and one at 0.929 for as many others."""
+    draw = np.random.default_rng(2)
+    base, away = draw.normal(size=(2, 3000, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    away -= (away * base).sum(1, keepdims=True) * base
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    cosine = np.where(np.arange(3000) < 1500, 0.931, 0.929)[:, None]
+    x = np.concatenate([base, cosine * base + np.sqrt(1 - cosine ** 2) * away])
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = by_id(embedding_dedup.link_vectors(rows, 0.93))
+    linked = [k for k in range(1500) if got[3000 + k] == (1, k, False) and got[k] == (1, k, True)]
+    assert len(linked) >= 0.99 * 1500
+    assert all(got[k] == (0, k, True) for k in (*range(1500, 3000), *range(4500, 6000)))
+
+
+def test_runs_of_spaces_count_as_in_the_whole_text():
+    """Random texts, split into words or not, with pieces of several spaces."""
+    pieces = [("\u2581" * k, -1.0 - k / 9) for k in range(1, 6)] + [("\u2581a", -1.5), ("a", -2.0), ("b", -2.5), ("\u2581\u2581ab", -2.2), ("ba", -2.1)]
+    words, draw = token_counts.WordCounts(pieces), random.Random(3)
+    assert words.total("a    b") == words.count("\u2581a\u2581\u2581\u2581\u2581b") == 3
+    for _ in range(500):
+        text = "".join(draw.choices("ab   ", k=draw.randint(1, 20)))
+        assert words.total(text) == words.count("\u2581" + text.removeprefix(" ").replace(" ", "\u2581")), repr(text)
+    crossing = token_counts.WordCounts([*pieces, ("a\u2581b", -0.1)])
+    assert crossing.total("a b") == crossing.count("\u2581a\u2581b") == 2
+
+
 def test_tiling_finds_reordered_passages(spark):
     a, b = prose(7, 12), prose(8, 12)
     leaks = decontamination.find_leaks(
