@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.llm import slots
+from alertlake.llm.saved import saved
 from alertlake.llm.texts import Rolling, grams, mix, pieces, powers, word_spans
 
 RUN = 4  # words of the shortest run that counts
@@ -152,5 +153,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, run: int = RUN, covered: f
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, run: int = RUN, covered: float = COVERED) -> DataFrame:
     """``docs`` without the documents that hold a benchmark text."""
-    leaks = find_leaks(docs, benchmark, run, covered).select("doc_id").distinct()
+    # Once written, the few leaks have a known size: Spark broadcasts them while they are small, and moves no text.
+    leaks = saved(find_leaks(docs, benchmark, run, covered).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import slots
-from alertlake.llm.saved import saved
+from alertlake.llm.saved import SavedTables
 from alertlake.llm.texts import Rolling, grams, mix, pieces, schema_with, word_spans
 from alertlake.operators.components import connected_components
 from alertlake.session import ensure_checkpoint_dir
@@ -132,6 +132,7 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    tables = SavedTables(spark)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +147,7 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                      _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead))),
                      _lists(_sketches(shingles, first), 4 * np.arange(len(first)))], ["doc_id", "n_shingles", "set", "prefix", "sketch"])
 
-    sets = saved(docs.select("doc_id", "text").mapInArrow(index, schema_with(
+    sets = tables.save(docs.select("doc_id", "text").mapInArrow(index, schema_with(
         docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>", sketch="array<long>")), "shingle-sets")
 
     def shared(postings: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
     # How many shingles the prefixes of a set and a similar one share, also if that is the smaller set.
     least = F.least(F.greatest(F.floor(F.col("size") * percent * percent / 10000), F.lit(1)), F.lit(SHARED))
-    singles = saved(shared(sets.select(F.explode("prefix").alias("key"), "set", F.col("n_shingles").alias("size"))), "shingles")
+    singles = tables.save(shared(sets.select(F.explode("prefix").alias("key"), "set", F.col("n_shingles").alias("size"))), "shingles")
     able = (singles.groupBy("set", "size").agg(F.count("*").alias("n"), F.max("sets").alias("most"))
             .where(F.col("n") >= least).select("set", "most").checkpoint())
     rare = (singles.where(F.col("sets") <= RARE).join(able.select("set"), "set", "left_semi")
@@ -177,17 +178,19 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
     # Combinations travel as one list a set until the filter's few false passes are out.
     combined = docs.select("text").mapInArrow(combine, "set long, keys array<long>").join(common, "set", "left_semi")
-    lists = saved(shared(combined.select(F.explode("keys").alias("key"), "set")), "combinations")
+    lists = tables.save(shared(combined.select(F.explode("keys").alias("key"), "set")), "combinations")
     # The central set of a list is the one that shares most with others, over all its lists.
     ties = lists.groupBy("set").agg(F.sum("sets").alias("ties"))
     hubs = lists.join(ties, "set").groupBy("key").agg(F.max(F.struct("ties", "set"))["set"].alias("hub"))
     stars = lists.join(hubs, "key").where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b"))
-    pairs = saved(near.select("a", "b", F.lit(False).alias("star")).unionAll(stars.select("*", F.lit(True)))
+    pairs = tables.save(near.select("a", "b", F.lit(False).alias("star")).unionAll(stars.select("*", F.lit(True)))
                   .groupBy("a", "b").agg(F.max("star").alias("star")), "pairs")
+    tables.drop("shingles", "combinations")
     sketches = sets.select("set", "n_shingles", "sketch").dropDuplicates(["set"])
     likely = (pairs.join(sketches.toDF("a", "a_size", "a_sketch"), "a").join(sketches.toDF("b", "b_size", "b_sketch"), "b")
               .where(_can_be_similar("a_sketch", "a_size", "b_sketch", "b_size", percent)).select("a", "b", F.lit(False).alias("star")))
-    links = saved(_compare(docs, saved(likely, "likely-pairs"), words, percent).where("similar").select("a", "b"), "links")
+    links = tables.save(_compare(docs, tables.save(likely, "likely-pairs"), words, percent).where("similar").select("a", "b"), "links")
+    tables.drop("likely-pairs")
     groups = connected_components(links)
 
     spokes = (pairs.where("star").join(links.withColumn("similar", F.lit(True)), ["a", "b"], "left")
@@ -196,9 +199,9 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     # Only a central set with members in several groups, one of them not similar to it, can hide a link.
     unsettled = (spokes.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("similar").alias("all_similar"))
                  .where("low != high AND NOT all_similar").select("hub"))
-    open_stars = saved(spokes.join(unsettled, "hub", "left_semi"), "open-stars")
+    open_stars = tables.save(spokes.join(unsettled, "hub", "left_semi"), "open-stars")
     differing = _compare(docs, open_stars.select(F.col("hub").alias("a"), F.col("set").alias("b"), F.lit(True).alias("star")), words, percent)
-    member = saved(differing.select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", "differ")
+    member = tables.save(differing.select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", "differ")
                    .join(open_stars.select("hub", "set", "component"), ["hub", "set"]).join(sketches.select("set", "sketch"), "set"), "differences")
     member = member.select("hub", F.explode("differ").alias("key"), "set", "similar", "size", "far", "component", "sketch")
     apart = member.where("NOT similar").select("hub", "key", *[F.col(c).alias(f"x_{c}") for c in ("set", "component", "size", "far", "sketch")])
@@ -216,8 +219,10 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     placed = (sets.select("doc_id", "n_shingles", "set").join(groups, F.col("set") == F.col("node"), "left")
               .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set")).alias("group")))
     least = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least")).withColumnRenamed("group", "of")
-    return (placed.join(least, F.col("group") == F.col("of"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
+    found = tables.save(placed.join(least, F.col("group") == F.col("of"), "left")
+                        .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")), "text-groups")
+    tables.drop(*(name for name in [*tables.paths] if name != "text-groups"))
+    return found
 
 
 def _wanted_sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
