@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import decontamination, language_id, line_dedup, mixing, ngram_join
+from alertlake.llm.saved import saved
 from alertlake.session import work_dir
 
 
@@ -33,7 +34,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of lowest doc_id of each group that shares four fifths of its five-word shingles."""
     copies = ngram_join.join_texts(docs, words=5, percent=80).where(F.col("component_id") != F.col("doc_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Once written, the copies have a known size: Spark broadcasts their ids while they are few, and moves no text.
+    return docs.join(saved(copies.select("doc_id"), "near-copies"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
