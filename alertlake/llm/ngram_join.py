@@ -8,7 +8,8 @@ ones, their prefixes; each one by which the prefixes are extended is one more th
 * Sets that share enough of their prefix with others, a frequent shingle among it, are indexed by combinations: all their shingles
   are dealt by hash into more groups than two similar sets can differ in, so at least one group is
   the same in both. A shared combination of several shingles is rare but between near copies,
-  however common each shingle is.
+  however common each shingle is. Similar sets of many shingles share many combinations. So a set that shares fewer with all others
+  together has no partner, and of the rest only the rarest are looked up: all but as many as must be shared, less one.
 
 In a combination's list every set is first compared with one central set only. Two sets of which one
 is not similar to the central set can only be similar if they share some of their differences from
@@ -71,14 +72,15 @@ def levels(percent: int, largest: int) -> np.ndarray:
     return np.array(found)
 
 
-def combinations(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the shingle combinations that index each set, and the first place of each set.
+def combinations(shingles: np.ndarray, first: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each set's own level and for the next one: hashes of the shingle combinations that index the sets, the first place
+    of each set, and how many of them a similar set on that level shares at least.
 
-    A set of n shingles differs from a similar one in at most n * (100 - percent) / percent. It is dealt out
-    for its own level and for the next one. Empty groups are left out if enough others remain."""
+    A set of n shingles differs from a similar one in at most n * (100 - percent) / percent, and each difference
+    changes one group. Empty groups are left out if enough others remain."""
     sizes = np.diff(first)
     steps = levels(percent, int(sizes.max(initial=1)))
-    of, parts, owners = np.repeat(np.arange(len(sizes)), sizes), [], []
+    of = np.repeat(np.arange(len(sizes)), sizes)
     for up in (0, 1):
         level = np.searchsorted(steps, sizes, side="right") - 1 + up
         differ = np.append(steps, steps[-1] * 100 // percent + 1)[level + 1] * (100 - percent) // percent
@@ -91,13 +93,10 @@ def combinations(shingles: np.ndarray, first: np.ndarray, percent: int) -> tuple
         held[at] = True
         owner = np.repeat(np.arange(len(sizes)), groups)
         place = np.arange(len(owner)) - base[owner]
-        enough = np.bincount(owner[held], minlength=len(sizes)) > differ
-        used = (held | ~enough[owner]) & (sizes[owner] > 0)
-        parts.append(mix(total + mix((level[owner] * 1_000_003 + place).astype(np.uint64)))[used])
-        owners.append(owner[used])
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(parts)[order], np.searchsorted(owner[order], np.arange(len(first)))
+        filled = np.bincount(owner[held], minlength=len(sizes))
+        used = (held | ~(filled > differ)[owner]) & (sizes[owner] > 0)
+        keys = mix(total + mix((level[owner] * 1_000_003 + place).astype(np.uint64)))[used]
+        yield keys, np.searchsorted(owner[used], np.arange(len(first))), np.maximum(filled - sizes * (100 - percent) // percent, 1)
 
 
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -173,12 +172,15 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shingles, first, prints in _wanted_sets(batches, words, wanted.value):
-            keys, of = combinations(shingles, first, percent)
-            yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), _lists(keys, of)], ["set", "keys"])
+            for up, (keys, of, least) in enumerate(combinations(shingles, first, percent)):
+                yield pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array([up] * len(prints), pa.int32()),
+                                                  pa.array(least, pa.int32()), _lists(keys, of)], ["set", "up", "least", "keys"])
 
     # Combinations travel as one list a set until the filter's few false passes are out.
-    combined = docs.select("text").mapInArrow(combine, "set long, keys array<long>").join(common, "set", "left_semi")
-    lists = tables.save(shared(combined.select(F.explode("keys").alias("key"), "set")), "combinations")
+    combined = docs.select("text").mapInArrow(combine, "set long, up int, least int, keys array<long>").join(common, "set", "left_semi")
+    most_common_first = Window.partitionBy("set", "up").orderBy(F.desc("sets"), "key")
+    lists = tables.save(shared(combined.select(F.explode("keys").alias("key"), "set", "up", "least"))
+                        .withColumn("place", F.row_number().over(most_common_first)).where("place >= least").select("key", "set", "sets"), "combinations")
     # The central set of a list is the one that shares most with others, over all its lists.
     ties = lists.groupBy("set").agg(F.sum("sets").alias("ties"))
     hubs = lists.join(ties, "set").groupBy("key").agg(F.max(F.struct("ties", "set"))["set"].alias("hub"))
