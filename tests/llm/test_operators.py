@@ -89,6 +89,24 @@ def test_ngram_join_equals_brute_force(spark, words, percent):
     assert by_id(ngram_join.join_texts(df, words, percent)) == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_as_many_combinations_as_the_join_asks_for(percent):
+    draw = np.random.default_rng(percent)
+    for _ in range(400):
+        union = draw.choice(1 << 40, draw.integers(1, 500), replace=False).astype(np.uint64)
+        apart = draw.integers(0, len(union) * (100 - percent) // 100 + 1)
+        left = draw.integers(0, apart + 1)  # shingles that only the first set lacks; the second lacks the others
+        first, second = union[left:], np.delete(union, np.arange(left, apart))
+        starts = np.cumsum([0, len(first), len(second)])
+        shared = False
+        levels = list(ngram_join.combinations(np.concatenate([first, second]), starts, percent))
+        for keys, of, least in levels:
+            for other_keys, other_of, other_least in levels:
+                both = np.intersect1d(keys[of[0]:of[1]], other_keys[other_of[1]:other_of[2]])
+                shared = shared or len(both) >= max(least[0], other_least[1])
+        assert shared, (len(first), len(second), apart)
+
+
 def test_pairs_grow_with_a_group_not_with_its_square(spark, monkeypatch):
     """Copies of one text made up for the test, with 1 to 12 of their 150 words changed: many are near no other one."""
     compare, compared = ngram_join._compare, []
