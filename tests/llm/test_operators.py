@@ -201,6 +201,25 @@ def test_url_blocks_pass_to_aliases(spark):
                    4: ("", "", None, "allow"), 5: ("", "", None, "allow")}
 
 
+def test_url_verdicts_equal_brute_force(spark):
+    """An allowed member protects its aliases without a rule, but not those that a rule blocks themselves."""
+    draw = random.Random(11)
+    urls = [f"http://{host}/{i}" for i in range(40) for host in ("bad.org", "good.org", "x.org", "y.org", "z.org")]
+    links = [(draw.choice(urls), draw.choice(urls)) for _ in range(110)]
+    group = {u: u for u in urls}
+    for a, b in links:
+        old, new = group[a], group[b]
+        group = {u: new if g == old else g for u, g in group.items()}
+    own = {u: {"bad.org": "block", "good.org": "allow"}.get(u.split("/")[2]) for u in urls}
+    members = {g: {own[u] for u in urls if group[u] == g} for g in group.values()}
+    wanted = {u: own[u] or ("block" if "block" in members[group[u]] and "allow" not in members[group[u]] else "allow") for u in urls}
+    assert any(own[u] is None and {"block", "allow"} <= members[group[u]] for u in urls)
+    assert any(own[u] is None and wanted[u] == "block" for u in urls)
+    rules = (url_filter.Rule("block", "bad.org", "/"), url_filter.Rule("allow", "good.org", "/"))
+    got = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), spark.createDataFrame(links, "url string, to string"), rules)
+    assert {r.url: r.verdict for r in got.collect()} == wanted
+
+
 def test_mix_keeps_to_targets(spark):
     draw = random.Random(3)
     rows = [(i, "w " * draw.randint(0, 40), ("a", "b", "c", None)[min(i % 7, 3)]) for i in range(4000)]
