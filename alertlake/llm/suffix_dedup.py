@@ -1,11 +1,10 @@
 """Remove every byte of a text that belongs to a long string which occurs earlier.
 
-A longest-previous-factor array says for each place how long a string starts there that also
-starts at an earlier place. It follows from the suffix order: among suffixes in order, the
-nearest ones before and after with a smaller place hold the longest earlier match. Bytes covered
-by a previous factor of the given width or more go; the first copy stays.
+Only whether an earlier match reaches the given width decides what goes, not how long it is. So suffixes are
+ordered up to the width only: those that agree so far form a class, and all of a class but the
+first in the texts have an earlier match. Bytes covered by one go; the first copy stays.
 
-The array is built for all texts together, in parts that share no long string. Every window of
+All texts are compared with each other, in parts that share no long string. Every window of
 the width is assigned to one short sequence of bytes in it, the one of lowest hash, so equal windows
 always meet. Windows whose sequence occurs once have no earlier match and are left out before any
 text is moved. So are later copies of whole texts, which go as a whole.
