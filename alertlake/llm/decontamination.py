@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.llm import slots
-from alertlake.llm.saved import saved
+from alertlake.operators.saved import saved
 from alertlake.llm.texts import Rolling, grams, mix, pieces, powers, word_spans
 
 RUN = 4  # words of the shortest run that counts

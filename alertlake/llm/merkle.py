@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from alertlake.llm.saved import saved
+from alertlake.operators.saved import saved
 
 BLOCK_LEVELS = 11  # levels of a tree that one task builds at once: 2048 leaves
 

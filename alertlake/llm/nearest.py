@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.llm.saved import saved
+from alertlake.operators.saved import saved
 from alertlake.llm.vectors import is_sound, matrix, sound_vectors
 
 CENTROIDS = 128  # for each half, at most

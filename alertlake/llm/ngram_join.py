@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import slots
-from alertlake.llm.saved import SavedTables
+from alertlake.operators.saved import SavedTables
 from alertlake.llm.texts import Rolling, grams, mix, pieces, schema_with, word_spans
 from alertlake.operators.components import connected_components
 from alertlake.session import ensure_checkpoint_dir

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alertlake.llm.saved import saved
+from alertlake.operators.saved import saved
 from alertlake.llm.texts import Rolling, mix, pieces
 
 WIDTH = 100  # bytes of the shortest string that is removed

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from alertlake.functions import wallclock_micros
 from alertlake.operators.components import connected_components
-from alertlake.session import ensure_checkpoint_dir
+from alertlake.operators.saved import SavedTables
 
 EARTH_RADIUS = 6_371_000.0  # metres
 SLACK = 0.01  # metres by which cells reach farther than asked, so that rounding loses no pair
 AXES = ("_x", "_y", "_z")
+WIDE = {"_x": 2, "_y": 2, "_z": 2, "_t": 4}  # width of a cell in stretches that a row reaches over; wider ones need fewer copies of rows
 PARTS = 8  # small cells along each side of the reach, for grouping
 
 
@@ -110,7 +111,9 @@ def group_nearby(df: DataFrame, key: str, metres: float, seconds: int, *, time:
     micros = seconds * 1_000_000
     small = {a: metres / PARTS for a in AXES} | {"_t": max(micros / PARTS, 1.0)}
     reach = {a: metres + SLACK for a in AXES} | {"_t": micros}
-    wide = {name: 2.0 * max(r, 1) for name, r in reach.items()}
+    wide = {name: 2.0 * max(r, 1) * WIDE[name] for name, r in reach.items()}
+    tables = SavedTables(df.sparkSession)
+    df = tables.save(df.select(key, time, latitude, longitude), "places")  # read several times below
     rows = _in_space(df.select(F.col(key).alias("_key"), F.col(time).alias("_time"), F.col(latitude).alias("_lat"), F.col(longitude).alias("_lon")),
                      "_time", "_lat", "_lon").withColumns({f"_in{n}": _cell(F.col(n), size) for n, size in small.items()})
     own = [f"_in{n}" for n in small]
@@ -125,8 +128,7 @@ def group_nearby(df: DataFrame, key: str, metres: float, seconds: int, *, time:
     chord = metres - metres ** 3 / (24 * EARTH_RADIUS ** 2) - SLACK  # below the straight way between places so far apart
     sure = (_length(*[_span(a) for a in AXES]) <= chord) & (_span("_t") <= micros)
     maybe = (_length(*[F.greatest(_gap(a), F.lit(0.0)) for a in AXES]) <= metres + SLACK) & (_gap("_t") <= micros)
-    ensure_checkpoint_dir(df.sparkSession)
-    pairs = one.join(two, own).where((F.col("cell") < F.col("other")) & maybe).select("cell", "other", sure.alias("sure")).checkpoint()
+    pairs = tables.save(one.join(two, own).where((F.col("cell") < F.col("other")) & maybe).select("cell", "other", sure.alias("sure")), "near-cells")
 
     first = connected_components(pairs.where("sure").select("cell", "other"))
 
@@ -140,5 +142,6 @@ def group_nearby(df: DataFrame, key: str, metres: float, seconds: int, *, time:
             .where((F.abs(F.col("_t") - F.col("other_t")) <= micros)
                    & (metres_between(F.col("_lat"), F.col("_lon"), F.col("other_lat"), F.col("other_lon")) <= metres)))
     second = connected_components(near.select("_one", "_two").distinct())
+    tables.drop("near-cells")
     found = label(label(members, "cell", "_group", first), "_group", "_all", second).select(F.col("_key").alias(key), F.col("_all").alias("group"))
     return df.select(key).join(found, key, "left").select(key, F.coalesce("group", key).alias("group"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from alertlake.llm import decontamination, language_id, line_dedup, mixing, ngram_join
-from alertlake.llm.saved import saved
+from alertlake.operators.saved import saved
 from alertlake.session import work_dir
 
 

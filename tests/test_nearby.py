@@ -102,3 +102,10 @@ def test_shootings_of_the_raw_table(spark):
         times.setdefault(want[a[0]], []).append(a[1])
     got = {r["unique_id"]: tuple(r)[1:] for r in ep.alerts_to_shootings(spark, data_dir("sf0.001")).collect()}
     assert got == {a[0]: (want[a[0]], len(t := times[want[a[0]]]), min((x for x in t if x), default=None), max((x for x in t if x), default=None)) for a in alerts}
+
+
+def test_shootings_read_the_raw_table_no_more_than_twice(spark, capsys):
+    """A plan that takes the latest loads anew for each of its steps outgrows the driver."""
+    ep.alerts_to_shootings(spark, data_dir("sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert 1 <= plan.count("raw_alerts.parquet") <= 2
