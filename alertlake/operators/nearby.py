@@ -9,6 +9,7 @@ exact times then decide.
 from __future__ import annotations
 
 from functools import reduce
+from math import degrees
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,21 +65,29 @@ def join_nearby(left: DataFrame, right: DataFrame, metres: float, before: int, a
 
     Both frames name their time (wall-clock) and coordinates alike. Returns the columns of the left row as ``one``, those of the
     right one as ``two``, and ``distance`` in metres. Rows without a time or a place match nothing. Each left row is
-    copied to the 16 cells that it may reach, each right row stays in one, so no pair is found twice. A busy cell is
+    copied to the cells that it may reach, about four, each right row stays in one, so no pair is found twice. A busy cell is
     split by adaptive execution like any other large join key.
     """
-    sizes = {a: 2 * metres + 2 * SLACK for a in AXES} | {"_t": max(before + after, 1) * 1e6}
-    one = _in_space(left.select(F.struct("*").alias("one"), time, latitude, longitude), time, latitude, longitude)
-    two = _in_space(right.select(F.struct("*").alias("two"), time, latitude, longitude), time, latitude, longitude)
-    one = _reaching(one, {a: F.col(a) - metres - SLACK for a in AXES} | {"_t": F.col("_t") - before * 1_000_000},
-                    {a: F.col(a) + metres + SLACK for a in AXES} | {"_t": F.col("_t") + after * 1_000_000}, sizes)
+    reach = {a: 2 * metres + 2 * SLACK for a in AXES} | {"_t": max(before + after, 1) * 1e6}
+    sizes = {name: r * WIDE[name] for name, r in reach.items()}
     cells = [f"_in{name}" for name in sizes]
-    one = one.select("one", F.col("_t").alias("_from"), *cells)
-    two = two.select("two", "_t", *[_cell(F.col(name), size).alias(f"_in{name}") for name, size in sizes.items()])
-    apart = metres_between(F.col(f"one.{latitude}"), F.col(f"one.{longitude}"), F.col(f"two.{latitude}"), F.col(f"two.{longitude}"))
+
+    def flat(df: DataFrame, side: str) -> tuple[DataFrame, list[str], list[str]]:
+        """The rows in space with plain columns of new names, all those names, and those of time and place."""
+        names = [f"_{side}{k}" for k in range(len(df.columns))]
+        used = [names[df.columns.index(c)] for c in (time, latitude, longitude)]
+        return _in_space(df.toDF(*names), *used), names, used
+
+    (one, ones, (_, lat1, lon1)), (two, twos, (_, lat2, lon2)) = flat(left, "one"), flat(right, "two")
+    one = _reaching(one, {a: F.col(a) - metres - SLACK for a in AXES} | {"_t": F.col("_t") - before * 1_000_000},
+                    {a: F.col(a) + metres + SLACK for a in AXES} | {"_t": F.col("_t") + after * 1_000_000}, sizes).select(*ones, F.col("_t").alias("_from"), *cells)
+    two = two.select(*twos, "_t", *[_cell(F.col(name), size).alias(f"_in{name}") for name, size in sizes.items()])
+    apart = metres_between(F.col(lat1), F.col(lon1), F.col(lat2), F.col(lon2))
     later = F.col("_t") - F.col("_from")
-    return (one.join(two, cells).where(later.between(-before * 1_000_000, after * 1_000_000))
-            .select("one", "two", apart.alias("distance")).where(F.col("distance") <= metres))
+    level = F.abs(F.col(lat1) - F.col(lat2)) <= degrees((metres + SLACK) / EARTH_RADIUS)  # rules out most at little cost
+    return (one.join(two, cells).where(later.between(-before * 1_000_000, after * 1_000_000) & level & (apart <= metres))
+            .select(F.struct(*[F.col(n).alias(c) for n, c in zip(ones, left.columns)]).alias("one"),
+                    F.struct(*[F.col(n).alias(c) for n, c in zip(twos, right.columns)]).alias("two"), apart.alias("distance")))
 
 
 def _box(sizes: dict[str, float], prefix: str = "") -> list[str]:

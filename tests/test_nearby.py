@@ -7,6 +7,7 @@ import random
 import pytest
 
 from alertlake import entrypoints as ep
+from alertlake.operators import nearby
 from alertlake.operators.nearby import group_nearby, join_nearby
 from alertlake.plans import incidents
 from tests.conftest import data_dir
@@ -54,6 +55,15 @@ def test_join_finds_what_a_double_loop_finds(spark, place):
     assert all(abs(got[k] - want[k]) < 1e-6 for k in want)
 
 
+def test_join_copies_rows_to_few_cells_and_can_be_counted(spark, monkeypatch):
+    copies, reaching = [], nearby._reaching
+    monkeypatch.setattr(nearby, "_reaching", lambda *a: copies.append(reaching(*a)) or copies[-1])
+    rows = spark.createDataFrame(around(41.8, -87.6, 2000, 0.15, 4), SCHEMA)
+    found = join_nearby(rows, rows, 500, before=0, after=3600)
+    assert found.count() == len(found.collect()) >= 2000
+    assert 2000 <= copies[0].count() < 6 * 2000
+
+
 def groups_by_double_loop(rows, limit, seconds):
     group = {r[0]: r[0] for r in rows}
     links = [(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and usable(a) and usable(b)
