@@ -12,9 +12,9 @@ ones, their prefixes; each one by which the prefixes are extended is one more th
   together has no partner, and of the rest only the rarest are looked up: all but as many as must be shared, less one.
 
 In a combination's list every set is first compared with one central set only. Two sets of which one
-is not similar to the central set can only be similar if they share some of their differences from
-it. So those differences are indexed, prefixes of them again, rarer kind first, and only sets that share one
-and are still apart can be compared.
+is not similar to the central set can only be similar if they share most of their differences from
+it. So those differences are indexed, prefixes of them again, those that fewest sets of the list have first, and only sets
+that share one and are still apart can be compared. Differences that only one set has rule out most pairs of a large list.
 
 Each set also has a sketch: how many of its shingles fall on each of 256 places, odd or even. Two sketches differ in no more places than
 the sets do in shingles, so most pairs are ruled out without looking at the sets. Thousands of near copies thus cost
@@ -39,6 +39,7 @@ from alertlake.session import ensure_checkpoint_dir
 
 RARE = 8  # sets that a shingle indexed singly may stand for
 SHARED = 16  # shingles that the prefixes of similar sets share, if they have so many
+BAND = 16  # sets are looked up together if their numbers of differences from the central set fall within so many
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,9 +190,13 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                   .groupBy("a", "b").agg(F.max("star").alias("star")), "pairs")
     tables.drop("shingles", "combinations")
     sketches = sets.select("set", "n_shingles", "sketch").dropDuplicates(["set"])
-    likely = (pairs.join(sketches.toDF("a", "a_size", "a_sketch"), "a").join(sketches.toDF("b", "b_size", "b_sketch"), "b")
-              .where(_can_be_similar("a_sketch", "a_size", "b_sketch", "b_size", percent)).select("a", "b", F.lit(False).alias("star")))
-    links = tables.save(_compare(docs, tables.save(likely, "likely-pairs"), words, percent).where("similar").select("a", "b"), "links")
+
+    def likely(pairs: DataFrame) -> DataFrame:
+        """The pairs that their sketches do not rule out."""
+        return (pairs.join(sketches.toDF("a", "a_size", "a_sketch"), "a").join(sketches.toDF("b", "b_size", "b_sketch"), "b")
+                .where(_can_be_similar("a_sketch", "a_size", "b_sketch", "b_size", percent)).select("a", "b", F.lit(False).alias("star")))
+
+    links = tables.save(_compare(docs, tables.save(likely(pairs), "likely-pairs"), words, percent).where("similar").select("a", "b"), "links")
     tables.drop("likely-pairs")
     groups = connected_components(links)
 
@@ -203,17 +208,9 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                  .where("low != high AND NOT all_similar").select("hub"))
     open_stars = tables.save(spokes.join(unsettled, "hub", "left_semi"), "open-stars")
     differing = _compare(docs, open_stars.select(F.col("hub").alias("a"), F.col("set").alias("b"), F.lit(True).alias("star")), words, percent)
-    member = tables.save(differing.select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", "differ")
-                   .join(open_stars.select("hub", "set", "component"), ["hub", "set"]).join(sketches.select("set", "sketch"), "set"), "differences")
-    member = member.select("hub", F.explode("differ").alias("key"), "set", "similar", "size", "far", "component", "sketch")
-    apart = member.where("NOT similar").select("hub", "key", *[F.col(c).alias(f"x_{c}") for c in ("set", "component", "size", "far", "sketch")])
-    # Similar sets differ little in size, and about as much as each other from any third set.
-    sizes = F.col("size") + F.col("x_size")
-    close = ((F.abs(F.col("size") - F.col("x_size")) * (100 + percent) <= sizes * (100 - percent))
-             & (F.abs(F.col("far") - F.col("x_far")) * (100 + percent) <= sizes * (100 - percent)))
-    left = (apart.join(member, ["hub", "key"]).where((F.col("component") != F.col("x_component")) & close
-                                                     & _can_be_similar("sketch", "size", "x_sketch", "x_size", percent))
-            .select(F.least("x_set", "set").alias("a"), F.greatest("x_set", "set").alias("b"), F.lit(False).alias("star")).distinct())
+    members = (differing.select(F.col("a").alias("hub"), F.col("b").alias("set"), "similar", "size", "far", "differ")
+               .join(open_stars.select("hub", "set", "component"), ["hub", "set"]))
+    left = likely(_sharing_differences(*_lookups(tables.save(_rarest_differences(members, percent), "differences")), percent))
     late = _compare(docs, left.checkpoint(), words, percent).where("similar").select("a", "b").checkpoint()
     if not late.isEmpty():
         groups = connected_components(links.unionAll(late))
@@ -239,19 +236,46 @@ def _wanted_sets(batches: Iterator[pa.RecordBatch], words: int, wanted: np.ndarr
             yield np.concatenate([shingles[:0], *held]), np.cumsum([0, *map(len, held)]), prints[once]
 
 
-def _differences(hub: np.ndarray, other: np.ndarray, similar: bool, percent: int) -> np.ndarray:
-    """The first of the shingles in which ``other`` differs from ``hub``: enough of them to share one with every
-    set that is similar to ``other``, if one of the two is not similar to ``hub``. What ``other`` has
-    of its own comes first, as few sets share it."""
-    own, missing = np.setdiff1d(other, hub, assume_unique=True), np.setdiff1d(hub, other, assume_unique=True)
-    count = len(own) + len(missing)
-    share = count * percent // (100 + percent) + 1 if similar else max(1, count - len(other) * (100 - percent) // percent)
-    return np.concatenate([own, missing])[:count - share + 1]
+def _rarest_differences(members: DataFrame, percent: int) -> DataFrame:
+    """Index the members of stars by their differences from the central set.
+
+    ``members`` has ``hub``, ``set``, ``similar`` (to the hub), ``size``, ``far`` (the number of differences), ``differ`` and ``component``.
+    A set's differences are ordered by how many sets of the star have them, the rarest first, and ``place`` counts from 0. Up to the first one that
+    two sets share, each differs from the other in all; similar sets differ in ``reach`` shingles at most. So those
+    further back are left out, and those of one set only just count."""
+    of_set = Window.partitionBy("hub", "set")
+    return (members.select("hub", F.explode("differ").alias("key"), "set", "similar", "size", "far", "component")
+            .withColumn("sets", F.count("*").over(Window.partitionBy("hub", "key"))).where("sets > 1")
+            .withColumn("place", F.col("far") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("sets", "key")) - 1)
+            .withColumn("reach", F.expr(f"size * {100 - percent} div {percent}")).where("place <= reach").drop("sets"))
+
+
+def _lookups(differences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sets that look for others, and those that are found, by ``hub``, ``key`` and ``band``.
+
+    The set with fewer differences looks for the other one. It lacks at most half of ``reach`` in the other, less by half of what
+    the other has more, which bounds how many that has. Sets that are both similar to the central set are linked already."""
+    apart = (~F.col("similar")).cast("long")
+    first, last = F.expr(f"far div {BAND}"), F.expr(f"(far + reach - 2 * place) div {BAND}")
+    bands = F.sequence(2 * first, 2 * last + apart, 2 - apart)
+    columns = ["set", "size", "far", "component", "place"]
+    return (differences.where("2 * place <= reach").select("hub", "key", F.explode(bands).alias("band"), *[F.col(c).alias(f"x_{c}") for c in columns]),
+            differences.select("hub", "key", (2 * first + 1 - apart).alias("band"), *columns))
+
+
+def _sharing_differences(seekers: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) in different components that share a difference early enough to be similar."""
+    most = (F.col("size") + F.col("x_size")) * (100 - percent)
+    more = F.col("far") - F.col("x_far")
+    return (seekers.join(found, ["hub", "key", "band"])
+            .where((F.col("component") != F.col("x_component")) & (F.abs(F.col("size") - F.col("x_size")) * (100 + percent) <= most)
+                   & ((2 * F.col("x_place") + more) * (100 + percent) <= most) & ((2 * F.col("place") - more) * (100 + percent) <= most))
+            .select(F.least("x_set", "set").alias("a"), F.greatest("x_set", "set").alias("b")).distinct())
 
 
 def _compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Add ``similar`` to pairs of sets (``a``, ``b``, ``star``), the ``size`` of b, in how many shingles they differ
-    (``far``) and, where a is the central set of a star, those differences that are indexed (``differ``)."""
+    (``far``) and, where a is the central set of a star, those shingles (``differ``)."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set"))
     shared = docs.sparkSession.sparkContext.broadcast(slots.build(ends))
 
@@ -274,7 +298,7 @@ def _compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Dat
                 similar.append(both * 100 >= (len(x) + len(y) - both) * percent)
                 size.append(len(y))
                 far.append(len(x) + len(y) - 2 * both)
-                differ.append(_differences(x, y, similar[-1], percent).view(np.int64) if star else [])
+                differ.append(np.setxor1d(x, y, assume_unique=True).view(np.int64) if star else [])
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(similar, pa.bool_()),
                                               pa.array(size, pa.int64()), pa.array(far, pa.int64()), pa.array(differ, pa.list_(pa.int64()))],
                                              ["a", "b", "star", "similar", "size", "far", "differ"])

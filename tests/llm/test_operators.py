@@ -130,6 +130,30 @@ def test_pairs_grow_with_a_group_not_with_its_square(spark, monkeypatch):
     assert totals[1] < 2.6 * totals[0] and totals[2] < 2.6 * totals[1], totals
 
 
+def test_differences_that_many_sets_share_bring_few_of_them_together(spark):
+    """Made-up sets around a central one: all lack its first shingles and one of six passages, and have shingles of their own. Every tenth has a near copy."""
+    hub, joined = set(range(300)), []
+    for count in (120, 240, 480):
+        sets = [hub - set(range(40)), hub - set(range(70))]  # near each other, but only the first is near the central set
+        for k in range(count):
+            sets.append(hub - set(range(60)) - set(range(60 + k % 6 * 40, 100 + k % 6 * 40)) | set(range(1000 * k + 1000, 1000 * k + 1060)))
+            if k % 10 == 0:
+                sets.append(sets[-1] - {1000 * k + 1000, 299 - k % 7} | {1000 * k + 1100})
+
+        def near(a, b):
+            return 100 * len(a & b) >= 80 * len(a | b)
+
+        members = spark.createDataFrame([(-1, i, near(hub, x), len(x), len(hub ^ x), sorted(hub ^ x), -1 if near(hub, x) else i) for i, x in enumerate(sets)],
+                                        "hub long, set long, similar boolean, size long, far long, differ array<long>, component long")
+        seekers, found = ngram_join._lookups(ngram_join._rarest_differences(members, 80))
+        joined.append(seekers.join(found, ["hub", "key", "band"]).count())
+        pairs = {tuple(r) for r in ngram_join._sharing_differences(seekers, found, 80).collect()}
+        links = {(i, j) for j, y in enumerate(sets) for i, x in enumerate(sets[:j]) if near(x, y)}
+        assert len(links) > count // 10 and links <= pairs
+        assert len(pairs) < 2 * len(links)
+    assert joined[1] < 2.6 * joined[0] and joined[2] < 2.6 * joined[1], joined
+
+
 def test_embedding_links(spark):
     draw = np.random.default_rng(1)
     base = draw.normal(size=(20, 16))
