@@ -16,7 +16,7 @@ is not similar to the central set can only be similar if they share most of thei
 it. So those differences are indexed, prefixes of them again, those that fewest sets of the list have first, and only sets
 that share one and are still apart can be compared. Differences that only one set has rule out most pairs of a large list.
 
-Each set also has a sketch: how many of its shingles fall on each of 256 places, odd or even. Two sketches differ in no more places than
+Each set also has a sketch: how many of its shingles fall on each of 1024 places, odd or even. Two sketches differ in no more places than
 the sets do in shingles, so most pairs are ruled out without looking at the sets. Thousands of near copies thus cost
 little more than one comparison each, and no link between groups is lost.
 """
@@ -39,7 +39,7 @@ from alertlake.session import ensure_checkpoint_dir
 
 RARE = 8  # sets that a shingle indexed singly may stand for
 SHARED = 16  # shingles that the prefixes of similar sets share, if they have so many
-BAND = 16  # sets are looked up together if their numbers of differences from the central set fall within so many
+PLACES = 1024  # of a sketch; enough to tell apart sets of about 2000 shingles
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,16 +110,16 @@ def _set_prints(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set the parity of its shingles' number on each of 256 places, as four 64-bit numbers."""
+    """For each set the parity of its shingles' number on each of the places, as 64-bit numbers."""
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    place = (mix(shingles + np.uint64(3)) >> np.uint64(56)).astype(np.int64)
-    odd = np.bincount(owner * 256 + place, minlength=256 * (len(first) - 1)) & 1
+    place = (mix(shingles + np.uint64(3)) % np.uint64(PLACES)).astype(np.int64)
+    odd = np.bincount(owner * PLACES + place, minlength=PLACES * (len(first) - 1)) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def _can_be_similar(sketch: str, size: str, other_sketch: str, other_size: str, percent: int) -> Column:
     """False for sets that differ in too many shingles for their sizes, as their sketches show."""
-    apart = reduce(lambda a, b: a + b, [F.bit_count(F.get(sketch, F.lit(k)).bitwiseXOR(F.get(other_sketch, F.lit(k)))) for k in range(4)])
+    apart = reduce(lambda a, b: a + b, [F.bit_count(F.get(sketch, F.lit(k)).bitwiseXOR(F.get(other_sketch, F.lit(k)))) for k in range(PLACES // 64)])
     return apart * (100 + percent) <= (F.col(size) + F.col(other_size)) * (100 - percent)
 
 
@@ -145,7 +145,7 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(_set_prints(shingles, first).view(np.int64)),
                      _lists(shingles[place < np.repeat(ahead, sizes)], np.append(0, np.cumsum(ahead))),
-                     _lists(_sketches(shingles, first), 4 * np.arange(len(first)))], ["doc_id", "n_shingles", "set", "prefix", "sketch"])
+                     _lists(_sketches(shingles, first), PLACES // 64 * np.arange(len(first)))], ["doc_id", "n_shingles", "set", "prefix", "sketch"])
 
     sets = tables.save(docs.select("doc_id", "text").mapInArrow(index, schema_with(
         docs.select("doc_id"), n_shingles="long", set="long", prefix="array<long>", sketch="array<long>")), "shingle-sets")
@@ -158,8 +158,9 @@ def join_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     # How many shingles the prefixes of a set and a similar one share, also if that is the smaller set.
     least = F.least(F.greatest(F.floor(F.col("size") * percent * percent / 10000), F.lit(1)), F.lit(SHARED))
     singles = tables.save(shared(sets.select(F.explode("prefix").alias("key"), "set", F.col("n_shingles").alias("size"))), "shingles")
-    able = (singles.groupBy("set", "size").agg(F.count("*").alias("n"), F.max("sets").alias("most"))
-            .where(F.col("n") >= least).select("set", "most").checkpoint())
+    # Once written, these sets have a known size: Spark broadcasts them while they are few, and moves no shingles to find theirs.
+    able = tables.save(singles.groupBy("set", "size").agg(F.count("*").alias("n"), F.max("sets").alias("most"))
+                       .where(F.col("n") >= least).select("set", "most"), "sets-with-partners")
     rare = (singles.where(F.col("sets") <= RARE).join(able.select("set"), "set", "left_semi")
             .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("size", "set"))).alias("s")))
     # In order of size, so a pair's first set is the smaller one.
@@ -254,9 +255,10 @@ def _lookups(differences: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sets that look for others, and those that are found, by ``hub``, ``key`` and ``band``.
 
     The set with fewer differences looks for the other one. It lacks at most half of ``reach`` in the other, less by half of what
-    the other has more, which bounds how many that has. Sets that are both similar to the central set are linked already."""
+    the other has more, which bounds how many that has. A band ends at twice the differences it starts from, so large sets are looked up
+    in as few bands as small ones. Sets that are both similar to the central set are linked already."""
     apart = (~F.col("similar")).cast("long")
-    first, last = F.expr(f"far div {BAND}"), F.expr(f"(far + reach - 2 * place) div {BAND}")
+    first, last = F.floor(F.log2("far")), F.floor(F.log2(F.expr("far + reach - 2 * place")))
     bands = F.sequence(2 * first, 2 * last + apart, 2 - apart)
     columns = ["set", "size", "far", "component", "place"]
     return (differences.where("2 * place <= reach").select("hub", "key", F.explode(bands).alias("band"), *[F.col(c).alias(f"x_{c}") for c in columns]),

@@ -130,6 +130,23 @@ def test_pairs_grow_with_a_group_not_with_its_square(spark, monkeypatch):
     assert totals[1] < 2.6 * totals[0] and totals[2] < 2.6 * totals[1], totals
 
 
+def test_large_sets_are_looked_up_in_few_bands(spark):
+    """Made-up sets of 8000 shingles, each with 3000 differences from a central set."""
+    rows = [(1, key, s, False, 8000, 3000, s, key, 2000) for s in (1, 2) for key in range(20)]
+    differences = spark.createDataFrame(rows, "hub long, key long, set long, similar boolean, size long, far long, component long, place long, reach long")
+    seekers, found = ngram_join._lookups(differences)
+    assert seekers.count() <= 4 * len(rows)  # two bands, each for sets near the central set and for others
+    assert {tuple(r) for r in ngram_join._sharing_differences(seekers, found, 80).collect()} == {(1, 2)}
+
+
+def test_sketches_tell_sets_of_a_thousand_shingles_apart(spark):
+    shingles = np.arange(1500, dtype=np.uint64)
+    sets = [shingles[:1000], shingles[50:1050], shingles[500:]]  # the second is similar to the first, the third is not
+    sketches = ngram_join._sketches(np.concatenate(sets), np.array([0, 1000, 2000, 3000])).reshape(3, -1).tolist()
+    pairs = spark.createDataFrame([(sketches[0], 1000, s, 1000) for s in sketches], "a array<long>, m long, b array<long>, n long")
+    assert [r[0] for r in pairs.select(ngram_join._can_be_similar("a", "m", "b", "n", 80)).collect()] == [True, True, False]
+
+
 def test_differences_that_many_sets_share_bring_few_of_them_together(spark):
     """Made-up sets around a central one: all lack its first shingles and one of six passages, and have shingles of their own. Every tenth has a near copy."""
     hub, joined = set(range(300)), []
